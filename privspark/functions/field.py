@@ -37,12 +37,12 @@ def powmod(base: Column | int, exponent: Column | int, p: Column | int) -> Colum
     b0 = F.pmod(_c(base), _c(p))
     e = _c(exponent)
     p = _c(p)
-    init = F.struct(F.lit(1).cast("long").alias("r"), b0.alias("b"))
+    init = F.struct(F.lit(1).cast("long").alias("r"), b0.alias("b"), e.alias("e"))
 
-    def step(acc: Column, i: Column) -> Column:
-        bit = F.shiftright(e, i).bitwiseAND(F.lit(1))
+    def step(acc: Column, _: Column) -> Column:
+        bit = acc["e"].bitwiseAND(F.lit(1))
         r = F.when(bit == 1, mulmod(acc["r"], acc["b"], p)).otherwise(acc["r"])
-        return F.struct(r.alias("r"), mulmod(acc["b"], acc["b"], p).alias("b"))
+        return F.struct(r.alias("r"), mulmod(acc["b"], acc["b"], p).alias("b"), F.shiftright(acc["e"], 1).alias("e"))
 
     out = F.aggregate(F.sequence(F.lit(0), F.lit(62)), init, step)
     return F.pmod(out["r"], p)
@@ -53,29 +53,30 @@ def invmod(a: Column | int, p: Column | int) -> Column:
     return powmod(a, _c(p) - F.lit(2), p)
 
 
-def lagrange_at_zero(points: Column, p: Column | int) -> Column:
-    """Interpolate at 0 through ``points``, an array of struct(x, y) with distinct x.
+def lagrange_weight(xi: Column, xs: Column, p: Column | int) -> Column:
+    """Weight of the point at ``xi`` when interpolating at 0 through the distinct points ``xs``.
 
-    Returns sum_i y_i * prod_{j != i} x_j / (x_j - x_i) mod p.
+    prod over x_j in xs, x_j != xi, of x_j / (x_j - xi), mod p.
     """
     p = _c(p)
 
-    def weight_term(pt: Column, i: Column) -> Column:
-        def fold(acc: Column, other_j: Column) -> Column:
-            other, j = other_j["o"], other_j["j"]
-            keep = j != i
-            num = F.when(keep, mulmod(acc["n"], F.pmod(other["x"], p), p)).otherwise(acc["n"])
-            den = F.when(keep, mulmod(acc["d"], F.pmod(other["x"] - pt["x"], p), p)).otherwise(acc["d"])
-            return F.struct(num.alias("n"), den.alias("d"))
-
-        indexed = F.transform(points, lambda o, j: F.struct(o.alias("o"), j.alias("j")))
-        nd = F.aggregate(indexed, F.struct(F.lit(1).cast("long").alias("n"), F.lit(1).cast("long").alias("d")), fold)
-        lam = mulmod(nd["n"], invmod(nd["d"], p), p)
-        return mulmod(F.pmod(pt["y"], p), lam, p)
-
-    terms = F.transform(points, weight_term)
-    total = F.aggregate(terms, F.lit(0).cast("long"), lambda acc, t: addmod(acc, t, p))
-    return total
+    def fold(acc: Column, xj: Column) -> Column:
+        keep = xj != xi
+        num = F.when(keep, mulmod(acc["n"], F.pmod(xj, p), p)).otherwise(acc["n"])
+        den = F.when(keep, mulmod(acc["d"], F.pmod(xj - xi, p), p)).otherwise(acc["d"])
+        return F.struct(num.alias("n"), den.alias("d"))
+
+    one = F.lit(1).cast("long")
+    nd = F.aggregate(xs, F.struct(one.alias("n"), one.alias("d")), fold)
+    return mulmod(nd["n"], invmod(nd["d"], p), p)
+
+
+def lagrange_at_zero(points: Column, p: Column | int) -> Column:
+    """Interpolate at 0 through ``points``, an array of struct(x, y) with distinct x."""
+    p = _c(p)
+    xs = F.transform(points, lambda pt: pt["x"])
+    terms = F.transform(points, lambda pt: mulmod(F.pmod(pt["y"], p), lagrange_weight(pt["x"], xs, p), p))
+    return F.aggregate(terms, F.lit(0).cast("long"), lambda acc, t: addmod(acc, t, p))
 
 
 def poly_eval(coeffs: Column, x: Column | int, p: Column | int) -> Column:
