@@ -174,8 +174,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read one table of ``root`` as a file stream with its declared schema."""
+    """Read one table of ``root`` as a file stream with its declared schema.
+
+    A table stored as a folder of Parquet files is streamed as that folder (new files are new
+    input). A table stored as one file is streamed from its parent folder, filtered to it.
+    """
+    import os
+
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(root, name))
+    path = table_path(root, name)
+    local = path.replace("file:", "")
+    if os.path.isfile(local):
+        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(path) or ".")
+    return reader.parquet(path)
