@@ -22,7 +22,8 @@ LN2 = math.log(2.0)
 def _lse_array(terms: Column) -> Column:
     """log(sum(exp(terms))) of a non-empty array, stable."""
     m = F.array_max(terms)
-    s = F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + F.exp(t - m))
+    shifted = F.zip_with(terms, F.array_repeat(m, F.size(terms)), lambda t, mm: F.exp(t - mm))
+    s = F.aggregate(shifted, F.lit(0.0), lambda acc, t: acc + t)
     return F.when(m == float("-inf"), F.lit(float("-inf"))).otherwise(m + F.log(s))
 
 
@@ -33,8 +34,10 @@ def _lse2(a: Column, b: Column) -> Column:
 
 def _others(votes: Column) -> Column:
     """The counts of every class but one holder of the top count (the lowest index)."""
-    win = F.array_position(votes, F.array_max(votes))
-    return F.filter(votes, lambda n, j: j != (win - 1))
+    win = F.array_position(votes, F.array_max(votes)) - 1
+    pairs = F.zip_with(votes, F.array_repeat(win, F.size(votes)), lambda n, w: F.struct(n.alias("n"), w.alias("w")))
+    kept = F.filter(pairs, lambda p, j: j != p["w"])
+    return F.transform(kept, lambda p: p["n"])
 
 
 def gnmax_logq(votes: Column, sigma: Column | float, classes: int = 10) -> Column:
@@ -43,8 +46,11 @@ def gnmax_logq(votes: Column, sigma: Column | float, classes: int = 10) -> Colum
     ln(sum_j 0.5*erfc((n* - n_j) / (2 sigma))), capped at ln(1 - 1/m).
     """
     s = sigma if isinstance(sigma, Column) else F.lit(float(sigma))
-    top = F.array_max(votes)
-    terms = F.transform(_others(votes), lambda n: log_erfc((top - n).cast("double") / (F.lit(2.0) * s)) - F.lit(LN2))
+    rest = _others(votes)
+    scale = F.lit(2.0) * s
+    gaps = F.zip_with(rest, F.array_repeat(F.array_max(votes), F.size(rest)), lambda n, t: (t - n).cast("double"))
+    scaled = F.zip_with(gaps, F.array_repeat(scale, F.size(gaps)), lambda g, sc: g / sc)
+    terms = F.transform(scaled, lambda z: log_erfc(z) - F.lit(LN2))
     return F.least(_lse_array(terms), F.lit(math.log(1.0 - 1.0 / classes)))
 
 
@@ -98,11 +104,9 @@ def bround_half_even(c: Column) -> Column:
 
 def lnmax_logq(votes: Column, lam: float, classes: int = 10) -> Column:
     """ln of the bound on Pr[LNMax answer != plurality winner] for Laplace scale ``lam``."""
-    top = F.array_max(votes)
-    terms = F.transform(
-        _others(votes),
-        lambda n: F.log(F.lit(2.0) + (top - n).cast("double") / F.lit(lam)) - F.lit(math.log(4.0)) - (top - n).cast("double") / F.lit(lam),
-    )
+    rest = _others(votes)
+    gaps = F.zip_with(rest, F.array_repeat(F.array_max(votes), F.size(rest)), lambda n, t: (t - n).cast("double") / F.lit(lam))
+    terms = F.transform(gaps, lambda g: F.log(F.lit(2.0) + g) - F.lit(math.log(4.0)) - g)
     return F.least(_lse_array(terms), F.lit(math.log(1.0 - 1.0 / classes)))
 
 

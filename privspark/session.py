@@ -56,3 +56,30 @@ def fresh_output_dir(spark: SparkSession, job: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session).
+
+    Jobs that run Python on executors (``mapInPandas``) pickle references to this package's
+    functions. The package is zipped into the shared work folder and added with ``addPyFile``,
+    so every executor, including replacements for lost ones, fetches the same code.
+    """
+    import privspark
+
+    if spark.conf.get("privspark.shipped", "false") == "true":
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(privspark.__file__))
+    target = fresh_output_dir(spark, "code")
+    local = target.replace("file:", "")
+    archive = os.path.join(local, "privspark.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("privspark.shipped", "true")
