@@ -40,18 +40,33 @@ def _others(votes: Column) -> Column:
     return F.transform(kept, lambda p: p["n"])
 
 
-def gnmax_logq(votes: Column, sigma: Column | float, classes: int = 10) -> Column:
-    """ln of the bound on Pr[GNMax answer != plurality winner].
+def _lse_columns(terms: list[Column]) -> Column:
+    """log(sum(exp(t))) over a fixed list of columns, stable."""
+    m = F.greatest(*terms) if len(terms) > 1 else terms[0]
+    total = terms[0] - m
+    s = F.exp(total)
+    for t in terms[1:]:
+        s = s + F.exp(t - m)
+    return F.when(m == float("-inf"), F.lit(float("-inf"))).otherwise(m + F.log(s))
+
+
+def with_gnmax_logq(df: DataFrame, votes: Column, sigma: Column | float, out: str, classes: int = 10) -> DataFrame:
+    """Add ``out`` = ln of the bound on Pr[GNMax answer != plurality winner].
 
-    ln(sum_j 0.5*erfc((n* - n_j) / (2 sigma))), capped at ln(1 - 1/m).
+    ln(sum_j 0.5*erfc((n* - n_j) / (2 sigma))), capped at ln(1 - 1/m). On the histogram sorted
+    in descending order the winner is position 0 and the others positions 1..m-1, so the sum is
+    unrolled over fixed positions. Gaps, tail terms and the log-sum-exp are projected in
+    separate steps, which keeps each generated expression small.
     """
     s = sigma if isinstance(sigma, Column) else F.lit(float(sigma))
-    rest = _others(votes)
-    scale = F.lit(2.0) * s
-    gaps = F.zip_with(rest, F.array_repeat(F.array_max(votes), F.size(rest)), lambda n, t: (t - n).cast("double"))
-    scaled = F.zip_with(gaps, F.array_repeat(scale, F.size(gaps)), lambda g, sc: g / sc)
-    terms = F.transform(scaled, lambda z: log_erfc(z) - F.lit(LN2))
-    return F.least(_lse_array(terms), F.lit(math.log(1.0 - 1.0 / classes)))
+    srt = f"_{out}_sorted"
+    gaps = [f"_{out}_g{j}" for j in range(1, classes)]
+    terms = [f"_{out}_t{j}" for j in range(1, classes)]
+    staged = df.withColumn(srt, F.sort_array(votes, asc=False))
+    staged = staged.select("*", *[((F.col(srt)[0] - F.col(srt)[j]).cast("double") / (F.lit(2.0) * s)).alias(g) for j, g in zip(range(1, classes), gaps)])
+    staged = staged.select("*", *[(log_erfc(F.col(g)) - F.lit(LN2)).alias(t) for g, t in zip(gaps, terms)])
+    value = F.least(_lse_columns([F.col(t) for t in terms]), F.lit(math.log(1.0 - 1.0 / classes)))
+    return staged.withColumn(out, value).drop(srt, *gaps, *terms)
 
 
 def gnmax_rdp(logq: Column, sigma: Column | float, order: Column) -> Column:
@@ -104,10 +119,13 @@ def bround_half_even(c: Column) -> Column:
 
 def lnmax_logq(votes: Column, lam: float, classes: int = 10) -> Column:
     """ln of the bound on Pr[LNMax answer != plurality winner] for Laplace scale ``lam``."""
-    rest = _others(votes)
-    gaps = F.zip_with(rest, F.array_repeat(F.array_max(votes), F.size(rest)), lambda n, t: (t - n).cast("double") / F.lit(lam))
-    terms = F.transform(gaps, lambda g: F.log(F.lit(2.0) + g) - F.lit(math.log(4.0)) - g)
-    return F.least(_lse_array(terms), F.lit(math.log(1.0 - 1.0 / classes)))
+    ordered = F.sort_array(votes, asc=False)
+    top = ordered[0].cast("double")
+    terms = []
+    for j in range(1, classes):
+        g = (top - ordered[j].cast("double")) / F.lit(lam)
+        terms.append(F.log(F.lit(2.0) + g) - F.lit(math.log(4.0)) - g)
+    return F.least(_lse_columns(terms), F.lit(math.log(1.0 - 1.0 / classes)))
 
 
 def pure_eps_rdp(logq: Column, pure_eps: float, order: Column) -> Column:

@@ -217,15 +217,24 @@ def per_element(values: Column, scalar: Column, fn) -> Column:
     return F.zip_with(values, F.array_repeat(scalar, F.size(values)), fn)
 
 
-def clipped_logistic_gradients(df: DataFrame, weights: list[float], clip: float) -> DataFrame:
-    """Per example: g = -y x / (1 + exp(y w.x)), scaled by min(1, C/|g|); y in {-1, +1}."""
+def clipped_logistic_gradients(df: DataFrame, weights: list[float], clip: float, with_loss: bool = False) -> DataFrame:
+    """Per example: g = -y x / (1 + exp(y w.x)), scaled by min(1, C/|g|); y in {-1, +1}.
+
+    With ``with_loss`` the example's logistic loss log(1 + exp(-y w.x)) is appended as a last
+    element, so one summing pass yields both the gradient and the loss.
+    """
     y = F.col("y").cast("double")
     margin = logistic_margin(F.col("features"), weights)
-    staged = df.select("features", (-y / (F.lit(1.0) + F.exp(y * margin))).alias("coef"))
-    grads = staged.select(per_element(F.col("features"), F.col("coef"), lambda v, c: v * c).alias("g"))
+    z = -y * margin
+    loss = F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
+    staged = df.select("features", (-y / (F.lit(1.0) + F.exp(y * margin))).alias("coef"), loss.alias("loss"))
+    grads = staged.select(per_element(F.col("features"), F.col("coef"), lambda v, c: v * c).alias("g"), "loss")
     norm = F.sqrt(F.aggregate("g", F.lit(0.0), lambda acc, v: acc + v * v))
     scale = F.when(norm > clip, F.lit(float(clip)) / norm).otherwise(F.lit(1.0))
-    return grads.select(per_element(F.col("g"), scale, lambda v, s: v * s).alias("g"))
+    clipped = per_element(F.col("g"), scale, lambda v, s: v * s)
+    if with_loss:
+        clipped = F.concat(clipped, F.array(F.col("loss")))
+    return grads.select(clipped.alias("g"))
 
 
 def sum_positions(grads: DataFrame) -> DataFrame:

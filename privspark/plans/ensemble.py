@@ -145,7 +145,7 @@ FROM t LEFT JOIN s USING (ensemble_id, teacher_id)
 def gnmax_logq(spark: SparkSession, root: str, sigma: float = GNMAX_SIGMA) -> DataFrame:
     """Per query, the log bound on the probability that Gaussian noise changes the winner."""
     hist = histograms(predictions(spark, root))
-    return hist.select("ensemble_id", "query_id", accounting.gnmax_logq(F.col("votes"), sigma).alias("logq"))
+    return accounting.with_gnmax_logq(hist, F.col("votes"), sigma, "logq").select("ensemble_id", "query_id", "logq")
 
 
 def gnmax_rdp(spark: SparkSession, root: str, sigma: float = GNMAX_SIGMA) -> DataFrame:
@@ -155,7 +155,7 @@ def gnmax_rdp(spark: SparkSession, root: str, sigma: float = GNMAX_SIGMA) -> Dat
     the queries holding that histogram.
     """
     hist = histograms(predictions(spark, root)).withColumn("sorted", F.sort_array("votes", asc=False))
-    shapes = hist.select("ensemble_id", "sorted").distinct().withColumn("logq", accounting.gnmax_logq(F.col("sorted"), sigma))
+    shapes = accounting.with_gnmax_logq(hist.select("ensemble_id", "sorted").distinct(), F.col("sorted"), sigma, "logq")
     costs = accounting.with_gnmax_rdp(accounting.with_orders(shapes), F.col("logq"), sigma, "rdp_order", "cost")
     out = hist.select("ensemble_id", "query_id", "sorted").join(costs, ["ensemble_id", "sorted"])
     return out.select("ensemble_id", "query_id", F.col("order_idx").cast("int"), "rdp_order", "cost")
@@ -164,7 +164,7 @@ def gnmax_rdp(spark: SparkSession, root: str, sigma: float = GNMAX_SIGMA) -> Dat
 def gnmax_curve(hist: DataFrame, sigma_col, keys: list[str]) -> DataFrame:
     """Summed data-dependent and data-independent cost per key and order."""
     shapes = accounting.distinct_histograms(hist, keys)
-    shapes = shapes.withColumn("logq", accounting.gnmax_logq(F.col("votes"), sigma_col))
+    shapes = accounting.with_gnmax_logq(shapes, F.col("votes"), sigma_col, "logq").select(*keys, "mult", "logq")
     expanded = accounting.with_gnmax_rdp(accounting.with_orders(shapes), F.col("logq"), sigma_col, "rdp_order", "cost")
     ind = F.col("rdp_order") / (sigma_col * sigma_col) if not isinstance(sigma_col, float) else F.col("rdp_order") / (sigma_col**2)
     return expanded.groupBy(*keys, "order_idx").agg(
@@ -254,8 +254,8 @@ FROM o
 def lnmax_rdp(spark: SparkSession, root: str, lam: float = LNMAX_SCALE) -> DataFrame:
     """Renyi cost per order of Laplace noisy max, summed over each ensemble's queries."""
     hist = histograms(predictions(spark, root))
-    shapes = accounting.distinct_histograms(hist, ["ensemble_id"]).withColumn("logq", accounting.lnmax_logq(F.col("votes"), lam))
-    expanded = accounting.with_orders(shapes)
+    shapes = accounting.distinct_histograms(hist, ["ensemble_id"])
+    expanded = accounting.with_orders(shapes.select("ensemble_id", "mult", accounting.lnmax_logq(F.col("votes"), lam).alias("logq")))
     cost = accounting.pure_eps_rdp(F.col("logq"), 2.0 / lam, F.col("rdp_order"))
     out = expanded.groupBy("ensemble_id", "order_idx").agg(F.max("rdp_order").alias("rdp_order"), F.sum(cost * F.col("mult")).alias("cost"))
     return out.select("ensemble_id", F.col("order_idx").cast("int"), "rdp_order", "cost")
@@ -270,8 +270,8 @@ def sigma_sweep_of(hist: DataFrame, sigmas: list[float], delta: float = DELTA) -
     """GNMax epsilon of each ensemble at each noise level, over distinct sorted histograms."""
     shapes = accounting.distinct_histograms(hist, ["ensemble_id"])
     grid = F.explode(F.array(*[F.lit(float(s)) for s in sigmas])).alias("sigma")
-    expanded = shapes.select("*", grid)
-    expanded = expanded.withColumn("logq", accounting.gnmax_logq(F.col("votes"), F.col("sigma")))
+    expanded = shapes.select("ensemble_id", "votes", "mult", grid)
+    expanded = accounting.with_gnmax_logq(expanded, F.col("votes"), F.col("sigma"), "logq").select("ensemble_id", "mult", "sigma", "logq")
     expanded = accounting.with_gnmax_rdp(accounting.with_orders(expanded), F.col("logq"), F.col("sigma"), "rdp_order", "cost")
     curve = expanded.groupBy("ensemble_id", "sigma", "order_idx").agg(
         F.max("rdp_order").alias("rdp_order"), F.sum(F.col("cost") * F.col("mult")).alias("rdp")

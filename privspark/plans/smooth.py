@@ -147,7 +147,7 @@ def data_independent_sigma(queries: int, target: float, delta: float = DELTA) ->
     return hi / 100
 
 
-def calibrate_sigma_of(spark: SparkSession, root: str, hist: DataFrame, targets=TARGETS, checks: int = 3) -> DataFrame:
+def calibrate_sigma_of(spark: SparkSession, root: str, hist: DataFrame, targets=TARGETS, checks: int = 2) -> DataFrame:
     """Per ensemble and target: the noise level meeting the target with release cost included.
 
     The data-independent sigma always meets the target. Smaller grid values whose
@@ -155,6 +155,7 @@ def calibrate_sigma_of(spark: SparkSession, root: str, hist: DataFrame, targets=
     checked with the release cost, smallest first, a few at a time; the smallest that passes
     wins. A larger target therefore never gets a larger sigma.
     """
+    hist = hist.persist()
     sweep = {(r["ensemble_id"], r["sigma"]): r["epsilon"] for r in ensemble.sigma_sweep_of(hist, ensemble.sigma_grid()).collect()}
     queries = {r["ensemble_id"]: r["n"] for r in hist.groupBy("ensemble_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     checked: dict[tuple[int, float], float] = {}
@@ -170,7 +171,8 @@ def calibrate_sigma_of(spark: SparkSession, root: str, hist: DataFrame, targets=
     for ens, nq in sorted(queries.items()):
         for target in sorted(targets):
             di = min(max(data_independent_sigma(nq, target), SIGMA_RANGE[0]), SIGMA_RANGE[1])
-            chosen, eps = di, min(data_independent_epsilon(nq, di), total_eps(ens, di))
+            # the data-independent bound needs no release, so it always meets the target
+            chosen, eps = di, data_independent_epsilon(nq, di)
             cands = sorted(s for (e, s), v in sweep.items() if e == ens and s < di and v <= target)
             for s in cands[:checks]:
                 e = total_eps(ens, s)
@@ -178,6 +180,7 @@ def calibrate_sigma_of(spark: SparkSession, root: str, hist: DataFrame, targets=
                     chosen, eps = s, e
                     break
             out.append((ens, float(target), round(float(chosen), 2), float(eps), "data_dependent" if chosen != di else "data_independent"))
+    hist.unpersist()
     return spark.createDataFrame(out, "ensemble_id long, target_eps double, sigma double, achieved_eps double, method string")
 
 

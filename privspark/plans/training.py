@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from privspark.functions import noise
 from privspark.operators import features, training
 from privspark.plans import ensemble
 from privspark.plans import examples as ex
@@ -73,18 +74,26 @@ def train_rdp_gd(
     rng = np.random.default_rng(_seed() if seed is None else seed)
     rows = glyph_rows(spark, root).select("features", F.when(F.col("label") == 1, 1).otherwise(-1).alias("y")).persist()
     sigma = clip * math.sqrt(alpha * steps / (2.0 * epsilon_bar))
-    w = np.zeros(256)
+    dim = 256
+    w = np.zeros(dim)
     out = []
-    for step in range(1, steps + 1):
-        sums = training.sum_positions(training.clipped_logistic_gradients(rows, list(w), clip)).collect()
-        n = max((r["n"] for r in sums), default=0)
-        g = np.zeros(256)
+
+    def pass_over(weights: np.ndarray) -> tuple[np.ndarray, float, int]:
+        # one job: clipped gradient sums at positions 0..dim-1, summed loss at position dim
+        sums = training.sum_positions(training.clipped_logistic_gradients(rows, list(weights), clip, with_loss=True)).collect()
+        vec = np.zeros(dim + 1)
+        n = 0
         for r in sums:
-            g[r["pos"]] = r["grad"]
-        noisy = (g + rng.normal(0.0, sigma, 256)) / max(n, 1)
+            vec[r["pos"]] = r["grad"]
+            n = max(n, r["n"])
+        return vec[:dim], vec[dim], n
+
+    g, _, n = pass_over(w)
+    for step in range(1, steps + 1):
+        noisy = (g + rng.normal(0.0, sigma, dim)) / max(n, 1)
         w = w - lr * noisy
-        loss = training.logistic_loss(rows, list(w))
-        out.append((step, sigma, step * epsilon_bar / steps, loss))
+        g, loss_sum, n = pass_over(w)
+        out.append((step, float(sigma), float(step * epsilon_bar / steps), float(loss_sum / max(n, 1))))
     rows.unpersist()
     schema = "step int, noise_sd double, rdp_spent double, loss double"
     return spark.createDataFrame(out, schema)
@@ -186,64 +195,58 @@ def teacher_ensemble_training(
     return spark.createDataFrame(out, "teacher_id int, shard_rows long, test_accuracy double")
 
 
-def _student_data(spark: SparkSession, root: str, sigma: float, seed: str):
-    preds = ensemble.predictions(spark, root)
-    sizes = ensemble.ensemble_sizes(preds)
-    split = ensemble.student_split(ensemble.histograms(preds)).join(sizes, "ensemble_id")
-    from privspark.operators import voting
-
-    labeled = split.select(
-        "ensemble_id",
-        "query_id",
-        "student",
-        "votes",
-        "nb_teachers",
-        "dataset",
-        voting.noisy_max(F.col("votes"), sigma, seed, "ensemble_id", "query_id").alias("noisy_label"),
-    )
-    base = ex.valid_examples(spark, root)
-    images = normalized(spark, root, ex.scaled(base)).select(F.col("example_id").alias("query_id"), "features", F.col("label").alias("truth"))
-    return split, labeled.join(images, "query_id")
-
-
 def train_students(
-    spark: SparkSession, root: str, sigmas: dict[int, list[float]], steps: int = 80, lr: float = 0.1, seed: int | None = None, noise_seed: str | None = None
+    spark: SparkSession, root: str, sigmas: dict[int, list[float]], steps: int = 60, lr: float = 0.1, seed: int | None = None, noise_seed: str | None = None
 ):
     """Train one student per (ensemble, sigma) on noisy GNMax labels of its student queries.
 
-    Returns per (ensemble, sigma): label accuracy, student accuracy, and the query counts.
+    All students train together: each query row is expanded once per configuration of its
+    ensemble (a small broadcast table of (ensemble, sigma) pairs), labeled with that sigma's
+    noisy arg-max, and every training step is one scan for all students.
+    Returns per (ensemble, sigma): (label accuracy, student accuracy, model).
     """
+    from privspark.operators import voting
+
     seed = _seed() if seed is None else seed
     noise_seed = noise_seed or secrets.token_hex(16)
-    results = {}
-    flat = [(e, s) for e, ss in sigmas.items() for s in sorted(set(ss))]
-    for i, (ens, sigma) in enumerate(flat):
-        _, data = _student_data(spark, root, sigma, f"{noise_seed}:{sigma}")
-        data = data.where(F.col("ensemble_id") == ens).persist()
-        students = data.where("student")
-        lab = students.where(F.col("truth").isNotNull()).agg(
+    configs = [(i, e, float(s)) for i, (e, s) in enumerate((e, s) for e, ss in sorted(sigmas.items()) for s in sorted(set(ss)))]
+    if not configs:
+        return {}
+    conf = spark.createDataFrame(configs, "student long, ensemble_id long, sigma double")
+    preds = ensemble.predictions(spark, root)
+    split = ensemble.student_split(ensemble.histograms(preds)).withColumnRenamed("student", "is_student")
+    split = split.join(F.broadcast(conf), "ensemble_id")
+    noisy = F.transform(
+        "votes", lambda n, j: n.cast("double") + noise.gaussian(noise_seed, "student", F.col("sigma"), "ensemble_id", "query_id", "sigma", j)
+    )
+    labeled = split.select("ensemble_id", "query_id", "is_student", "student", "sigma", voting.argmax(noisy).alias("noisy_label"))
+    images = normalized(spark, root, ex.scaled(ex.valid_examples(spark, root))).select(F.col("example_id").alias("query_id"), "features", F.col("label").alias("truth"))
+    data = labeled.join(images, "query_id").persist()
+    students = data.where("is_student")
+    label_acc = {
+        r["student"]: (r["ok"] / r["n"]) if r["n"] else None
+        for r in students.where(F.col("truth").isNotNull()).groupBy("student").agg(
             F.count(F.lit(1)).alias("n"), F.count_if(F.col("noisy_label") == F.col("truth")).alias("ok")
-        ).first()
-        first = students.select("features").first()
-        if first is None:
-            results[(ens, sigma)] = (None, None, 0)
-            data.unpersist()
-            continue
-        dim = len(first["features"])
-        model = training.Model(i, ens, dim, lr=lr, steps=steps, seed=seed)
-        train_rows = students.select(F.col("query_id").alias("example_id"), F.col("ensemble_id").alias("group"), "features", F.col("noisy_label").alias("label"))
-        training.train(train_rows, [model], "group", seed)
-        evals = data.where(~F.col("student") & F.col("truth").isNotNull()).select(
-            F.col("query_id").alias("example_id"), F.col("ensemble_id").alias("group"), "features", F.col("truth").alias("label")
-        )
-        scored, correct = training.evaluate(evals, [model], "group").get(i, (0, 0))
-        results[(ens, sigma)] = (
-            (lab["ok"] / lab["n"]) if lab["n"] else None,
-            (correct / scored) if scored else None,
-            model,
+        ).collect()
+    }
+    dims = {r["student"]: len(r["f"]) for r in students.groupBy("student").agg(F.first("features").alias("f")).collect()}
+    models = [training.Model(i, i, dims[i], lr=lr, steps=steps, seed=seed) for i, _, _ in configs if i in dims]
+    if models:
+        rows = students.select(F.col("query_id").alias("example_id"), F.col("student").alias("group"), "features", F.col("noisy_label").alias("label"))
+        training.train(rows, models, "group", seed)
+        evals = data.where(~F.col("is_student") & F.col("truth").isNotNull()).select(
+            F.col("query_id").alias("example_id"), F.col("student").alias("group"), "features", F.col("truth").alias("label")
         )
-        data.unpersist()
-    return results
+        scores = training.evaluate(evals, models, "group")
+    else:
+        scores = {}
+    data.unpersist()
+    by_id = {m.model_id: m for m in models}
+    out = {}
+    for i, e, sgm in configs:
+        scored, correct = scores.get(i, (0, 0))
+        out[(e, sgm)] = (label_acc.get(i), (correct / scored) if scored else None, by_id.get(i))
+    return out
 
 
 def pate_student(
