@@ -31,7 +31,14 @@ def predictions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def histograms(preds: DataFrame) -> DataFrame:
-    """(ensemble_id, query_id, votes, voters) for every query with at least one prediction row."""
+    """(ensemble_id, query_id, votes, voters) for every query with at least one prediction row.
+
+    Predictions are hash-partitioned once by (ensemble, query): de-duplicating by (ensemble,
+    teacher, query), counting votes per query and joining back to the query list all reuse that
+    partitioning, so the whole histogram costs one shuffle. A query's rows number at most its
+    ensemble's teachers, so no partition key is hot.
+    """
+    preds = preds.select("ensemble_id", "teacher_id", "query_id", "probs").repartition("ensemble_id", "query_id")
     labels = voting.teacher_labels(preds)
     hist = voting.vote_histogram(labels, ["ensemble_id", "query_id"])
     queries = preds.select("ensemble_id", "query_id").distinct()
