@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from privspark.session import ship_package
 
-_MASK64 = np.uint64(0xFFFFFFFFFFFFFFFF)
+ROWS_PER_PARTITION = 20_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -186,7 +186,22 @@ def train(
     steps_per_epoch: dict[int, int] | None = None,
     on_epoch=None,
 ) -> None:
-    """Train all models for their number of steps; optionally evaluate at each epoch end."""
+    """Train all models for their number of steps; optionally evaluate at each epoch end.
+
+    The training rows are persisted once, in partitions of about ``ROWS_PER_PARTITION`` rows
+    (never more partitions than the input had), so every step scans cached data with a task
+    count proportional to the data rather than a fixed fan-out.
+    """
+    rows = data.count()
+    parts = max(1, min(data.rdd.getNumPartitions(), math.ceil(rows / ROWS_PER_PARTITION)))
+    data = data.coalesce(parts).persist()
+    try:
+        _train_loop(data, models, group_col, noise_seed, test, steps_per_epoch, on_epoch)
+    finally:
+        data.unpersist()
+
+
+def _train_loop(data, models, group_col, noise_seed, test, steps_per_epoch, on_epoch) -> None:
     rng = np.random.default_rng(noise_seed)
     horizon = max(m.steps for m in models)
     for step in range(horizon):

@@ -266,6 +266,17 @@ def lnmax_rdp(spark: SparkSession, root: str, lam: float = LNMAX_SCALE) -> DataF
     return out.select("ensemble_id", F.col("order_idx").cast("int"), "rdp_order", "cost")
 
 
+def lnmax_epsilon(spark: SparkSession, root: str, lam: float = LNMAX_SCALE, delta: float = DELTA) -> DataFrame:
+    """Epsilon at delta 1e-5 of answering all of each ensemble's queries by Laplace noisy max.
+
+    Composes the per-order costs of ``lnmax_rdp`` and converts at the best order.
+    """
+    curve = lnmax_rdp(spark, root, lam).withColumnRenamed("cost", "rdp")
+    eps = best_epsilon(curve, ["ensemble_id"], delta)
+    queries = histograms(predictions(spark, root)).groupBy("ensemble_id").agg(F.count(F.lit(1)).cast("long").alias("queries"))
+    return queries.join(eps, "ensemble_id").select("ensemble_id", "queries", "epsilon", F.col("best_order").alias("optimal_order"))
+
+
 def sigma_grid() -> list[float]:
     """82 noise levels: 5..29 by 1, 30..78 by 2, 80..155 by 5, 160..310 by 10."""
     return [float(s) for s in [*range(5, 30), *range(30, 80, 2), *range(80, 160, 5), *range(160, 311, 10)]]

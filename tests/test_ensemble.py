@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from privspark.plans import ensemble
-from tests import pate_reference as ref
+from tests import pate_formulas as ref
 from tests.frames import assert_same, sql_frame
 
 SQL_CASES = [
@@ -144,3 +144,17 @@ def test_student_label_preparation(spark, sf001):
     q = min(1000, len(qs) // 2)
     assert sorted(r["query_id"] for r in out) == qs[:q]
     assert all(r["sigma"] == 40.0 for r in out)
+
+
+def test_lnmax_epsilon(spark, sf001):
+    hist = hist_of(sf001)
+    got = {r["ensemble_id"]: r for r in ensemble.lnmax_epsilon(spark, sf001).collect()}
+    by_e = defaultdict(list)
+    for (e, _), v in hist.items():
+        by_e[e].append(v)
+    for e, hs in by_e.items():
+        curve = [sum(ref.pure_eps_rdp(ref.lnmax_logq(v, 20.0), 0.1, a) for v in hs) for a in ref.orders()]
+        want, order = ref.best_eps(curve)
+        assert got[e]["queries"] == len(hs)
+        assert got[e]["epsilon"] == pytest.approx(want, rel=1e-9)
+        assert got[e]["optimal_order"] == pytest.approx(order)

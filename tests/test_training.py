@@ -1,4 +1,4 @@
-"""Training, accounting of DP-SGD, sharding and smooth-sensitivity jobs: laws and references."""
+"""Training, accounting of DP-SGD, sharding and smooth-sensitivity jobs: laws and independent checks."""
 
 from __future__ import annotations
 
