@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from privspark.session import ship_package
 
 ROWS_PER_PARTITION = 20_000
+# Up to this many input partitions, per-partition partial sums are added without a shuffle.
+DIRECT_SUM_PARTITIONS = 4
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -114,8 +116,13 @@ def _frames(batches, group_col: str):
             yield pdf
 
 
-def gradient_step(data: DataFrame, models: list[Model], step: int, group_col: str) -> dict[int, tuple[np.ndarray, float, int]]:
-    """One distributed pass: per model, the summed gradient over its sampled rows."""
+def gradient_step(
+    data: DataFrame, models: list[Model], step: int, group_col: str, partitions: int | None = None
+) -> dict[int, tuple[np.ndarray, float, int]]:
+    """One distributed pass: per model, the summed gradient over its sampled rows.
+
+    Each task emits one partial sum per model and pandas batch; Spark adds them per model.
+    """
     active = [m for m in models if step < m.steps]
     spec = {m.model_id: (m.group, m.weights, m.classes, m.clip, m.sample_rate, m.seed) for m in active}
 
@@ -136,6 +143,14 @@ def gradient_step(data: DataFrame, models: list[Model], step: int, group_col: st
 
     ship_package(data.sparkSession)
     parts = data.mapInPandas(grads, "model_id long, grad array<double>, loss double, n long")
+    if partitions is not None and partitions <= DIRECT_SUM_PARTITIONS:
+        # a handful of partitions yields a handful of model-sized partial sums: add them here
+        # instead of paying a shuffle stage per step
+        out: dict[int, tuple[np.ndarray, float, int]] = {}
+        for r in parts.collect():
+            g, loss, n = out.get(r["model_id"], (0.0, 0.0, 0))
+            out[r["model_id"]] = (np.asarray(r["grad"]) + g, loss + r["loss"], n + r["n"])
+        return out
     summed = parts.groupBy("model_id").agg(
         Summarizer.sum(array_to_vector("grad")).alias("g"), F.sum("loss").alias("loss"), F.sum("n").alias("n")
     )
@@ -196,16 +211,16 @@ def train(
     parts = max(1, min(data.rdd.getNumPartitions(), math.ceil(rows / ROWS_PER_PARTITION)))
     data = data.coalesce(parts).persist()
     try:
-        _train_loop(data, models, group_col, noise_seed, test, steps_per_epoch, on_epoch)
+        _train_loop(data, models, group_col, noise_seed, test, steps_per_epoch, on_epoch, parts)
     finally:
         data.unpersist()
 
 
-def _train_loop(data, models, group_col, noise_seed, test, steps_per_epoch, on_epoch) -> None:
+def _train_loop(data, models, group_col, noise_seed, test, steps_per_epoch, on_epoch, partitions) -> None:
     rng = np.random.default_rng(noise_seed)
     horizon = max(m.steps for m in models)
     for step in range(horizon):
-        sums = gradient_step(data, models, step, group_col)
+        sums = gradient_step(data, models, step, group_col, partitions)
         for m in models:
             if step < m.steps:
                 g, _, n = sums.get(m.model_id, (None, 0.0, 0))
