@@ -192,6 +192,27 @@ def evaluate(data: DataFrame, models: list[Model], group_col: str) -> dict[int,
     return {r["model_id"]: (r["n"], r["correct"]) for r in out.collect()}
 
 
+def predict_proba(data: DataFrame, models: list[Model], group_col: str) -> DataFrame:
+    """Class probabilities of every model of a row's group: (model_id, example_id, probs).
+
+    Weights travel with the task (their size is the model's); rows are scored in Arrow batches.
+    """
+    spec = {m.model_id: (m.group, m.weights, m.classes) for m in models}
+
+    def score(batches):
+        for pdf in _frames(batches, group_col):
+            for group, part in pdf.groupby(group_col):
+                x = np.stack(part["features"].to_numpy()).astype(np.float64)
+                for mid, (g, w, k) in spec.items():
+                    if g == group:
+                        wm, b = _unpack(w, k, x.shape[1])
+                        p = _softmax(x @ wm.T + b)
+                        yield pd.DataFrame({"model_id": mid, "example_id": part["example_id"].to_numpy(), "probs": list(p)})
+
+    ship_package(data.sparkSession)
+    return data.mapInPandas(score, "model_id long, example_id long, probs array<double>")
+
+
 def train(
     data: DataFrame,
     models: list[Model],
