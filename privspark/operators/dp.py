@@ -147,3 +147,32 @@ def threshold_and_mean(
         F.struct(F.lit("mean_wage").alias("release"), mean.alias("value"), F.lit(float(epsilon_each)).alias("epsilon"), mean_scale.alias("noise_scale"))
     )
     return stats.select(F.inline(F.array(*entries)))
+
+
+def dp_mean(
+    df: DataFrame, value: Column, lo: float, hi: float, epsilon: float, seed: str, method: str = "sum_count"
+) -> DataFrame:
+    """Differentially private mean of ``value`` clipped to [lo, hi]; NULL values are left out.
+
+    ``sum_count`` (default) splits epsilon between a noisy clipped sum (sensitivity
+    max(|lo|, |hi|)) and a noisy count (sensitivity 1) and divides them. ``mean`` adds Laplace
+    noise of scale (hi - lo) / (epsilon * n) to the clipped mean; it reveals n exactly, so use
+    it only where the row count is public. An empty input gives 0.
+    """
+    check_epsilon(epsilon)
+    if hi < lo:
+        raise ValueError("need lo <= hi")
+    clipped = F.least(F.greatest(value.cast("double"), F.lit(float(lo))), F.lit(float(hi)))
+    stats = df.where(value.isNotNull()).agg(F.count(F.lit(1)).cast("double").alias("n"), F.sum(clipped).alias("s"))
+    n, s = F.col("n"), F.coalesce(F.col("s"), F.lit(0.0))
+    if method == "sum_count":
+        half = epsilon / 2.0
+        noisy_s = s + noise.laplace(seed, "mean_sum", max(abs(lo), abs(hi)) / half)
+        noisy_n = n + noise.laplace(seed, "mean_count", 1.0 / half)
+        mean = F.when(noisy_n > 1.0, F.least(F.greatest(noisy_s / noisy_n, F.lit(float(lo))), F.lit(float(hi)))).otherwise(F.lit(0.0))
+    elif method == "mean":
+        scale = F.lit(float(hi - lo)) / (F.lit(float(epsilon)) * n)
+        mean = F.when(n > 0, s / n + noise.laplace(seed, "mean", scale)).otherwise(F.lit(0.0))
+    else:
+        raise ValueError("method must be 'sum_count' or 'mean'")
+    return stats.select(mean.alias("mean"), F.lit(float(epsilon)).alias("epsilon"))

@@ -96,3 +96,15 @@ def test_laplace_variance(spark):
 def test_gaussian_rejects_large_epsilon():
     with pytest.raises(ValueError):
         dp.gaussian_sd(990, 2.0, 1e-5)
+
+
+@pytest.mark.parametrize("method", ["sum_count", "mean"])
+def test_dp_mean_large_epsilon(spark, method):
+    rows = [(float(v),) for v in [10, 20, 30, 40, 50, 500]] + [(None,)]
+    df = spark.createDataFrame(rows, "v double")
+    out = dp.dp_mean(df, F.col("v"), 0.0, 100.0, 1e6, "m", method).first()
+    assert out["mean"] == pytest.approx((10 + 20 + 30 + 40 + 50 + 100) / 6, abs=1e-2)
+    empty = dp.dp_mean(df.where("false"), F.col("v"), 0.0, 100.0, 1.0, "m", "mean").first()
+    assert empty["mean"] == 0.0
+    with pytest.raises(ValueError):
+        dp.dp_mean(df, F.col("v"), 0.0, 100.0, 0.0, "m", method)
