@@ -63,3 +63,20 @@ def gaussian(seed: str, tag: str, sd: Column | float, *keys: Column | str) -> Co
     u2 = uniform(seed, tag + ".a", *keys)
     s = sd if isinstance(sd, Column) else F.lit(float(sd))
     return s * F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
+
+
+# Uniforms carved out of one SHA-512 digest: nine disjoint 52-bit fields of its 128 hex digits.
+UNIFORMS_PER_BLOCK = 9
+
+
+def hash_block(seed: str, tag: str, *keys: Column | str) -> Column:
+    """SHA-512 digest (hex) of (seed, tag, keys): the source of ``UNIFORMS_PER_BLOCK`` uniforms."""
+    return F.sha2(_key_string(seed, tag, list(keys)), 512)
+
+
+def uniform_from_block(block: Column, i: int) -> Column:
+    """The i-th U(0,1) of a digest, strictly inside the interval."""
+    if not 0 <= i < UNIFORMS_PER_BLOCK:
+        raise ValueError("index out of the digest")
+    bits = F.conv(F.substring(block, 13 * i + 1, 13), 16, 10).cast("double")
+    return (bits + F.lit(0.5)) / F.lit(_TWO_52)

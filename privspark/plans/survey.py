@@ -122,15 +122,21 @@ def occupation_ldp_survey(spark: SparkSession, root: str, alpha: float = 0.05, s
 
     Each row is a respondent; exact copies are numbered so every copy draws its own bits
     (rows are first grouped by record and value, which partially aggregates, then expanded).
-    Bits, sums and exact counts all come out of one wide aggregation.
+    Each bit flips when a keyed uniform falls below alpha; nine uniforms come from one SHA-512
+    digest. Bits, sums and exact counts all come out of one wide aggregation.
     """
     seed = seed or noise.fresh_seed()
     value = F.coalesce(F.col("noc_43"), F.lit(0))
     copies = survey(spark, root).groupBy("rec_num", value.alias("v")).agg(F.count(F.lit(1)).alias("c"))
     resp = copies.select("rec_num", "v", F.explode(F.sequence(F.lit(1), F.col("c").cast("int"))).alias("copy"))
+    # one digest per nine slots, projected once per respondent before the aggregation
+    per = noise.UNIFORMS_PER_BLOCK
+    blocks = [f"h{b}" for b in range((OCCUPATION_SLOTS + per - 1) // per)]
+    resp = resp.select("v", *[noise.hash_block(seed, f"ldp{b}", "rec_num", "copy").alias(h) for b, h in enumerate(blocks)])
 
     def bit(s: int):
-        return local_dp.unary_bit(F.col("v"), s, alpha, seed, "rec_num", "copy")
+        u = noise.uniform_from_block(F.col(blocks[s // per]), s % per)
+        return ((F.col("v") == s) != (u < F.lit(float(alpha)))).cast("int")
 
     aggs = [F.count(F.lit(1)).alias("n")]
     for s in range(OCCUPATION_SLOTS):
