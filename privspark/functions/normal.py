@@ -54,6 +54,11 @@ def _log_erfc_nonneg(y: Column) -> Column:
     return F.when(y <= 0.46875, small).when(y <= 4.0, mid).otherwise(large)
 
 
+def log_erfc_nonneg(x: Column) -> Column:
+    """ln(erfc(x)) for finite x >= 0 (half the expression of ``log_erfc``)."""
+    return _log_erfc_nonneg(x)
+
+
 def log_erfc(x: Column) -> Column:
     """ln(erfc(x)) for any finite x; +Infinity gives -Infinity."""
     y = F.abs(x)

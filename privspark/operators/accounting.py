@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from privspark.functions.normal import log_erfc, log_normal_sf
+from privspark.functions.normal import log_erfc_nonneg, log_normal_sf
 from privspark.functions.orders import standard_orders
 
 LN2 = math.log(2.0)
@@ -64,7 +64,9 @@ def with_gnmax_logq(df: DataFrame, votes: Column, sigma: Column | float, out: st
     terms = [f"_{out}_t{j}" for j in range(1, classes)]
     staged = df.withColumn(srt, F.sort_array(votes, asc=False))
     staged = staged.select("*", *[((F.col(srt)[0] - F.col(srt)[j]).cast("double") / (F.lit(2.0) * s)).alias(g) for j, g in zip(range(1, classes), gaps)])
-    staged = staged.select("*", *[(log_erfc(F.col(g)) - F.lit(LN2)).alias(t) for g, t in zip(gaps, terms)])
+    for start in range(0, len(terms), 3):
+        chunk = list(zip(gaps, terms))[start : start + 3]
+        staged = staged.select("*", *[(log_erfc_nonneg(F.col(g)) - F.lit(LN2)).alias(t) for g, t in chunk])
     value = F.least(_lse_columns([F.col(t) for t in terms]), F.lit(math.log(1.0 - 1.0 / classes)))
     return staged.withColumn(out, value).drop(srt, *gaps, *terms)
 
