@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -305,28 +306,35 @@ def logistic_loss(df: DataFrame, weights: list[float]) -> float:
     return float(df.agg(F.avg(softplus)).first()[0] or 0.0)
 
 
+@lru_cache(maxsize=64)
+def _binomial_part(q: float, orders: tuple[float, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """ln(C(a, k) (1-q)^(a-k) q^k) for every order a (rows) and k = 0..max(a) (columns), with
+    -inf beyond k = a, and the k^2 - k factors; independent of the noise multiplier."""
+    a = np.array(orders, dtype=np.int64)
+    top = int(a.max())
+    k = np.arange(top + 1)
+    logfact = np.concatenate([[0.0], np.cumsum(np.log(np.arange(1, top + 1)))])
+    valid = k[None, :] <= a[:, None]
+    ak = np.where(valid, a[:, None] - k[None, :], 0)
+    logc = logfact[a][:, None] - logfact[k][None, :] - logfact[ak]
+    base = logc + ak * math.log1p(-q) + k[None, :] * math.log(q)
+    return np.where(valid, base, -np.inf), (k * k - k).astype(np.float64)
+
+
 def sampled_gaussian_rdp(q: float, z: float, orders: np.ndarray) -> np.ndarray:
     """Per-step Renyi DP of the sampled Gaussian mechanism at integer orders (Mironov et al. 2019).
 
     ln(sum_k C(a, k) (1-q)^(a-k) q^k exp((k^2 - k) / (2 z^2))) / (a - 1); q = 1 is the plain
-    Gaussian mechanism, a / (2 z^2).
+    Gaussian mechanism, a / (2 z^2). All orders are evaluated at once as one matrix.
     """
     if z <= 0:
         return np.full(len(orders), math.inf)
     if q >= 1.0:
         return orders / (2 * z * z)
-    out = np.empty(len(orders))
-    lq, l1q = math.log(q), math.log1p(-q)
-    top = int(max(orders))
-    logfact = np.concatenate([[0.0], np.cumsum(np.log(np.arange(1, top + 1)))])
-    for i, a in enumerate(orders):
-        a = int(a)
-        k = np.arange(a + 1)
-        logc = logfact[a] - logfact[k] - logfact[a - k]
-        terms = logc + (a - k) * l1q + k * lq + (k * k - k) / (2 * z * z)
-        m = terms.max()
-        out[i] = (m + math.log(np.exp(terms - m).sum())) / (a - 1)
-    return out
+    base, kk = _binomial_part(float(q), tuple(float(a) for a in orders))
+    terms = base + kk[None, :] / (2 * z * z)
+    m = terms.max(axis=1)
+    return (m + np.log(np.exp(terms - m[:, None]).sum(axis=1))) / (orders - 1)
 
 
 def dpsgd_epsilon(q: float, z: float, steps: int, delta: float, orders: np.ndarray) -> tuple[float, float]:
