@@ -96,3 +96,35 @@ def log_erfc_py(x: float) -> float:
             top, bot = (top + _P[i]) * z, (bot + _Q[i]) * z
         v = -y * y - math.log(y) + math.log(_INV_SQRT_PI - z * (top + _P[4]) / (bot + _Q[4]))
     return v if x >= 0 else math.log(2.0 - math.exp(v))
+
+
+def log_erfc_np(x):
+    """The same approximation vectorized over a NumPy array of finite x >= 0."""
+    import numpy as np
+
+    y = np.abs(np.asarray(x, dtype=np.float64))
+    out = np.empty_like(y)
+    small = y <= 0.46875
+    mid = (y > 0.46875) & (y <= 4.0)
+    large = y > 4.0
+    if small.any():
+        v = y[small]
+        z = v * v
+        top, bot = _A[4] * z, z.copy()
+        for i in range(3):
+            top, bot = (top + _A[i]) * z, (bot + _B[i]) * z
+        out[small] = np.log1p(-(v * (top + _A[3]) / (bot + _B[3])))
+    if mid.any():
+        v = y[mid]
+        top, bot = _C[8] * v, v.copy()
+        for i in range(7):
+            top, bot = (top + _C[i]) * v, (bot + _D[i]) * v
+        out[mid] = -v * v + np.log((top + _C[7]) / (bot + _D[7]))
+    if large.any():
+        v = y[large]
+        z = 1.0 / (v * v)
+        top, bot = _P[5] * z, z.copy()
+        for i in range(4):
+            top, bot = (top + _P[i]) * z, (bot + _Q[i]) * z
+        out[large] = -v * v - np.log(v) + np.log(_INV_SQRT_PI - z * (top + _P[4]) / (bot + _Q[4]))
+    return out

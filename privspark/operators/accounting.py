@@ -3,18 +3,22 @@
 The data-dependent bounds depend on a query only through its sorted histogram, so jobs group
 queries by (ensemble, sorted votes) with a multiplicity before expanding by orders or noise
 levels; a million queries with a hundred distinct histograms cost a hundred evaluations.
-All formulas are built-in column expressions, evaluated in log space.
+Costs are built-in column expressions in log space; only the GNMax error bound (nine normal
+tails per histogram) runs as a vectorized pandas UDF over Arrow batches.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from privspark.functions.normal import log_erfc_nonneg, log_normal_sf
+from privspark.functions.normal import log_erfc_np, log_normal_sf
 from privspark.functions.orders import standard_orders
+from privspark.session import ship_package
 
 LN2 = math.log(2.0)
 
@@ -50,25 +54,43 @@ def _lse_columns(terms: list[Column]) -> Column:
     return F.when(m == float("-inf"), F.lit(float("-inf"))).otherwise(m + F.log(s))
 
 
+def gnmax_logq_batch(votes: np.ndarray, sigma: np.ndarray, classes: int = 10) -> np.ndarray:
+    """ln of the GNMax error bound for a batch of histograms (rows of ``votes``)."""
+    v = -np.sort(-votes, axis=1)
+    gaps = (v[:, :1] - v[:, 1:classes]).astype(np.float64) / (2.0 * sigma[:, None])
+    terms = log_erfc_np(gaps.ravel()).reshape(gaps.shape) - LN2
+    m = terms.max(axis=1)
+    lse = m + np.log(np.exp(terms - m[:, None]).sum(axis=1))
+    return np.minimum(lse, math.log(1.0 - 1.0 / classes))
+
+
+def _gnmax_logq_kernel(votes: pd.Series, sigma: pd.Series) -> pd.Series:
+    mat = np.stack(votes.to_numpy()).astype(np.float64)
+    return pd.Series(gnmax_logq_batch(mat, sigma.to_numpy(dtype=np.float64)))
+
+
+_UDFS: dict[str, object] = {}
+
+
+def _gnmax_logq_udf():
+    if "gnmax_logq" not in _UDFS:
+        _UDFS["gnmax_logq"] = F.pandas_udf(_gnmax_logq_kernel, "double")
+    return _UDFS["gnmax_logq"]
+
+
 def with_gnmax_logq(df: DataFrame, votes: Column, sigma: Column | float, out: str, classes: int = 10) -> DataFrame:
     """Add ``out`` = ln of the bound on Pr[GNMax answer != plurality winner].
 
-    ln(sum_j 0.5*erfc((n* - n_j) / (2 sigma))), capped at ln(1 - 1/m). On the histogram sorted
-    in descending order the winner is position 0 and the others positions 1..m-1, so the sum is
-    unrolled over fixed positions. Gaps, tail terms and the log-sum-exp are projected in
-    separate steps, which keeps each generated expression small.
+    ln(sum_j 0.5*erfc((n* - n_j) / (2 sigma))) over the classes other than one holder of the
+    top count n*, capped at ln(1 - 1/m). The nine normal tails per row are a fixed numeric
+    kernel, evaluated over whole Arrow batches with NumPy (a vectorized pandas UDF): as one
+    generated-code expression they are too large for the JVM to compile efficiently.
     """
+    if classes != 10:
+        raise ValueError("vote histograms have 10 classes")
     s = sigma if isinstance(sigma, Column) else F.lit(float(sigma))
-    srt = f"_{out}_sorted"
-    gaps = [f"_{out}_g{j}" for j in range(1, classes)]
-    terms = [f"_{out}_t{j}" for j in range(1, classes)]
-    staged = df.withColumn(srt, F.sort_array(votes, asc=False))
-    staged = staged.select("*", *[((F.col(srt)[0] - F.col(srt)[j]).cast("double") / (F.lit(2.0) * s)).alias(g) for j, g in zip(range(1, classes), gaps)])
-    for start in range(0, len(terms), 3):
-        chunk = list(zip(gaps, terms))[start : start + 3]
-        staged = staged.select("*", *[(log_erfc_nonneg(F.col(g)) - F.lit(LN2)).alias(t) for g, t in chunk])
-    value = F.least(_lse_columns([F.col(t) for t in terms]), F.lit(math.log(1.0 - 1.0 / classes)))
-    return staged.withColumn(out, value).drop(srt, *gaps, *terms)
+    ship_package(df.sparkSession)
+    return df.withColumn(out, _gnmax_logq_udf()(votes, s.cast("double")))
 
 
 def gnmax_rdp(logq: Column, sigma: Column | float, order: Column) -> Column:

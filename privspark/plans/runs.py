@@ -146,6 +146,24 @@ def compare_methods(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+COMPARE_METHODS_SQL = """
+WITH r AS (SELECT * FROM (SELECT DISTINCT ON (run_id) * FROM run_log) WHERE status = 'OK' AND final_accuracy IS NOT NULL),
+d AS (SELECT dataset, epochs, epsilon_target, avg(final_accuracy) AS a FROM r WHERE method = 'dpsgd' GROUP BY ALL),
+p AS (SELECT dataset, epochs, epsilon_target, avg(final_accuracy) AS a FROM r WHERE method = 'pate' AND nb_teachers = 100 GROUP BY ALL),
+s AS (SELECT dataset, epochs, avg(final_accuracy) AS a FROM r WHERE method = 'sgd' GROUP BY ALL),
+x AS (SELECT DISTINCT ON (example_id) * FROM examples),
+e AS (SELECT dataset, floor(count(*) / 100)::BIGINT AS ept FROM x
+      WHERE split = 'train' AND pixels IS NOT NULL AND len(pixels) = channels * height * width
+        AND list_bool_and(list_transform(pixels, lambda v: v BETWEEN 0 AND 255)) AND (label IS NULL OR label BETWEEN 0 AND 9)
+      GROUP BY dataset),
+b AS (SELECT * FROM d FULL JOIN p USING (dataset, epochs, epsilon_target))
+SELECT b.dataset, b.epochs, b.epsilon_target, b.a AS dpsgd_accuracy, b.a_1 AS pate_accuracy, s.a AS sgd_ceiling,
+       100.0 * (b.a - b.a_1) AS gap_points, b.a_1 <= 0.20 AS pate_weak, coalesce(e.ept, 0)::BIGINT AS examples_per_teacher
+FROM b LEFT JOIN s USING (dataset, epochs) LEFT JOIN e USING (dataset)
+WHERE b.epsilon_target IS NOT NULL
+"""
+
+
 def _samples(lo: float, hi: float) -> list[float]:
     return [lo + (hi - lo) * i / (CURVE_SAMPLES - 1) for i in range(CURVE_SAMPLES)]
 

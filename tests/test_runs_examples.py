@@ -17,8 +17,9 @@ from tests.frames import assert_same, sql_frame
         (runs.learning_curve, runs.LEARNING_CURVE_SQL),
         (examples.examples_ingest, examples.EXAMPLES_INGEST_SQL),
         (examples.channel_stats, examples.CHANNEL_STATS_SQL),
+        (runs.compare_methods, runs.COMPARE_METHODS_SQL),
     ],
-    ids=["run_log_summary", "learning_curve", "examples_ingest", "channel_stats"],
+    ids=["run_log_summary", "learning_curve", "examples_ingest", "channel_stats", "compare_methods"],
 )
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_sql(spark, request, folder, job, sql):
