@@ -365,7 +365,7 @@ def sgd_dpsgd_grid(
         training.train(train, models, "group", seed + 7, test=test, steps_per_epoch={m.model_id: meta[m.model_id]["per_epoch"] for m in models}, on_epoch=on_epoch)
     train.unpersist()
     test.unpersist()
-    rows, epoch_rows = [], []
+    rows, epoch_rows, records = [], [], []
     for run_id, info in meta.items():
         hist = info.get("history", [])
         accs = [h[3] for h in hist if h[3] is not None]
@@ -379,7 +379,10 @@ def sgd_dpsgd_grid(
         summary.append("\t".join(_fmt(v) for v in (info["dataset"], info["epochs"], info["epsilon_target"], eps, final, best, round(time.time() - started, 2), status)))
         record = {"run_id": run_id, **{k: info[k] for k in ("dataset", "private", "epochs", "epsilon_target")}, "epsilon_achieved": eps,
                   "final_accuracy": final, "best_accuracy": best, "status": status}
-        spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/metrics/run={run_id}")
+        records.append((run_id, json.dumps(record)))
+    # one JSON metrics file per run, written by a single job
+    metrics = spark.createDataFrame(records, "run long, value string").repartition("run")
+    metrics.write.mode("append").partitionBy("run").text(f"{path}/metrics")
     spark.createDataFrame(epoch_rows, "run_id long, epoch int, loss double, accuracy double, epsilon double").write.mode("append").parquet(f"{path}/epochs")
     spark.createDataFrame([(s,) for s in summary], "value string").coalesce(1).write.mode("append").text(f"{path}/summary_tsv")
     schema = (
