@@ -156,9 +156,13 @@ def teacher_ensemble_training(
     lr: float = 0.1,
     model_dir: str | None = None,
     seed: int | None = None,
+    sharding: str = "contiguous",
 ) -> DataFrame:
     """Train one non-private teacher per contiguous shard and score each on the test split.
 
+    ``sharding="hash"`` assigns rows by a keyed hash of example_id instead, so inserting a row
+    does not move every later row to another teacher (all rows are kept).
+
     Models are stored one row per teacher; a rerun with the same ``model_dir`` trains only the
     teachers without a stored model (an anti-join on teacher_id). All missing teachers are
     trained together: each step is one scan in which every row updates its shard's teacher.
@@ -167,7 +171,12 @@ def teacher_ensemble_training(
     base = ex.valid_examples(spark, root).where((F.col("dataset") == dataset) & F.col("label").isNotNull())
     scaled = normalized(spark, root, ex.scaled(base))
     train = scaled.where(F.col("split") == "train")
-    sharded = features.contiguous_shards(train, "example_id", teachers).persist()
+    if sharding == "hash":
+        sharded = features.hash_shards(train, "example_id", teachers, str(seed)).persist()
+    elif sharding == "contiguous":
+        sharded = features.contiguous_shards(train, "example_id", teachers).persist()
+    else:
+        raise ValueError("sharding must be 'contiguous' or 'hash'")
     sizes = sharded.groupBy("shard").agg(F.count(F.lit(1)).alias("shard_rows"))
     store = model_dir or fresh_output_dir(spark, "teachers")
     try:

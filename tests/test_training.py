@@ -108,3 +108,12 @@ def test_data_independent_sigma_golden():
     assert smooth.data_independent_sigma(1000, 1.0) == pytest.approx(219.17, abs=0.02)
     assert smooth.data_independent_sigma(1000, 4.0) == pytest.approx(58.0, abs=0.02)
     assert smooth.data_independent_sigma(1000, 8.0) == pytest.approx(30.91, abs=0.02)
+
+
+def test_hash_shards_keep_every_row(spark):
+    df = spark.range(0, 103).select(F.col("id").alias("k"))
+    out = features.hash_shards(df, "k", 10, "s").collect()
+    assert len(out) == 103
+    assert all(0 <= r["shard"] < 10 for r in out)
+    again = {r["k"]: r["shard"] for r in features.hash_shards(df.repartition(5), "k", 10, "s").collect()}
+    assert all(again[r["k"]] == r["shard"] for r in out)
