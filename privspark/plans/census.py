@@ -177,11 +177,15 @@ def generalized_release(df: DataFrame, n_zip: int = 2, n_age: int = 1, masked: s
 
 
 def census_generalized_release(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write the de-identified census release as a Parquet table and return it as read back."""
+    """Write the de-identified census release as a Parquet table and return it as read back.
+
+    The table goes to ``release`` under ``out_dir`` (or a fresh folder); existing output there is
+    never replaced.
+    """
     release = generalized_release(census(spark, root))
     path = out_dir or fresh_output_dir(spark, "census_release")
-    release.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    release.write.mode("errorifexists").parquet(f"{path}/release")
+    return spark.read.parquet(f"{path}/release")
 
 
 CENSUS_GENERALIZED_RELEASE_SQL = """

@@ -339,8 +339,8 @@ def student_label_preparation(
         F.col("nb_teachers").alias("teachers"),
     )
     path = out_dir or fresh_output_dir(spark, "student_labels")
-    labeled.write.mode("overwrite").partitionBy("dataset", "teachers", "sigma").parquet(f"{path}/labels")
-    split.where(~F.col("student")).select("ensemble_id", "query_id", "dataset").write.mode("overwrite").parquet(f"{path}/evaluation")
+    labeled.write.mode("errorifexists").partitionBy("dataset", "teachers", "sigma").parquet(f"{path}/labels")
+    split.where(~F.col("student")).select("ensemble_id", "query_id", "dataset").write.mode("errorifexists").parquet(f"{path}/evaluation")
     saved = spark.read.parquet(f"{path}/labels")
     return saved.select(
         "ensemble_id", "query_id", "dataset", "votes", "clean_label", "noisy_label", F.col("sigma").cast("double").alias("sigma")

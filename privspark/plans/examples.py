@@ -48,8 +48,8 @@ def examples_ingest(spark: SparkSession, root: str, out_dir: str | None = None)
     raw = read_table(spark, root, "examples").dropDuplicates(["example_id"])
     ok, reason = validity(raw)
     path = out_dir or fresh_output_dir(spark, "examples_ingest")
-    raw.where(~ok).withColumn("reason", reason).write.mode("overwrite").parquet(f"{path}/quarantine")
-    scaled(raw.where(ok)).write.mode("overwrite").partitionBy("dataset", "split").parquet(f"{path}/clean")
+    raw.where(~ok).withColumn("reason", reason).write.mode("errorifexists").parquet(f"{path}/quarantine")
+    scaled(raw.where(ok)).write.mode("errorifexists").partitionBy("dataset", "split").parquet(f"{path}/clean")
     back = spark.read.parquet(f"{path}/clean")
     return back.select("example_id", "dataset", "split", "label", "features")
 
@@ -100,8 +100,8 @@ def channel_stats(spark: SparkSession, root: str, out_dir: str | None = None) ->
     train = valid_examples(spark, root).where(F.col("split") == "train")
     stats = channel_stats_of(train)
     path = out_dir or fresh_output_dir(spark, "channel_stats")
-    stats.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    stats.write.mode("errorifexists").parquet(f"{path}/stats")
+    return spark.read.parquet(f"{path}/stats")
 
 
 CHANNEL_STATS_SQL = """

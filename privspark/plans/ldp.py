@@ -43,9 +43,9 @@ def ldp_report_decode(spark: SparkSession, root: str, out_dir: str | None = None
     raw = read_table(spark, root, "ldp_reports")
     valid, bad = split_reports(raw)
     path = out_dir or fresh_output_dir(spark, "ldp_report_decode")
-    bad.write.mode("overwrite").parquet(f"{path}/quarantine")
+    bad.write.mode("errorifexists").parquet(f"{path}/quarantine")
     decoded = decode_reports(valid.select("campaign", "alpha", "bits"), ["campaign"])
-    decoded.write.mode("overwrite").parquet(f"{path}/decoded")
+    decoded.write.mode("errorifexists").parquet(f"{path}/decoded")
     return spark.read.parquet(f"{path}/decoded")
 
 

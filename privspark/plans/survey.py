@@ -67,12 +67,12 @@ def hours_cdf_releases(
     )
     errors = dp.release_error(exact, release, "bucket", "n", ["laplace_count", "gaussian_count"])
     path = report_dir or fresh_output_dir(spark, "hours_cdf_releases")
-    release.write.mode("overwrite").parquet(f"{path}/release")
+    release.write.mode("errorifexists").parquet(f"{path}/release")
     report = {
         r["release"]: {"total_abs_error": r["total_abs_error"], "mean_abs_error": r["mean_abs_error"]} for r in errors.collect()
     }
     report.update({"epsilon": epsilon, "delta": delta, "laplace_scale": lap_scale, "gaussian_sd": sd})
-    spark.createDataFrame([(json.dumps(report),)], "value string").write.mode("overwrite").text(f"{path}/error_report")
+    spark.createDataFrame([(json.dumps(report),)], "value string").write.mode("errorifexists").text(f"{path}/error_report")
     exact.unpersist()
     return spark.read.parquet(f"{path}/release")
 

@@ -295,8 +295,8 @@ def pate_student(
         )
         if isinstance(model, training.Model):
             models.append((r["ensemble_id"], float(sigma), [float(v) for v in model.weights]))
-    spark.createDataFrame([(s,) for s in records], "value string").write.mode("overwrite").text(f"{path}/metrics")
-    spark.createDataFrame(models, "ensemble_id long, sigma double, weights array<double>").write.mode("overwrite").parquet(f"{path}/students")
+    spark.createDataFrame([(s,) for s in records], "value string").write.mode("errorifexists").text(f"{path}/metrics")
+    spark.createDataFrame(models, "ensemble_id long, sigma double, weights array<double>").write.mode("errorifexists").parquet(f"{path}/students")
     schema = (
         "ensemble_id long, nb_teachers long, sigma double, queries long, label_accuracy double, "
         "student_accuracy double, epsilon double, optimal_order double"
