@@ -62,9 +62,10 @@ def fresh_output_dir(spark: SparkSession, job: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per session).
 
-    Jobs that run Python on executors (``mapInPandas``) pickle references to this package's
-    functions. The package is zipped into the shared work folder and added with ``addPyFile``,
-    so every executor, including replacements for lost ones, fetches the same code.
+    Jobs that run Python on executors pickle references to this package's functions. The package
+    is zipped into a temporary folder of the driver and handed to ``addPyFile``: Spark's own file
+    server distributes it, so every executor, including replacements for lost ones, fetches the
+    same code wherever ``spark.checkpoint.dir`` lies.
     """
     import privspark
 
@@ -73,13 +74,11 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(privspark.__file__))
-    target = fresh_output_dir(spark, "code")
-    local = target.replace("file:", "")
-    archive = os.path.join(local, "privspark.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="privspark-code-"), "privspark.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg_dir):
             for name in files:
-                if name.endswith(".py"):
+                if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     spark.sparkContext.addPyFile(archive)
