@@ -79,7 +79,8 @@ def peel(cells: Column) -> Column:
     def take(state: Column, _: Column) -> Column:
         cleared = _put(state["cells"], state["pure"])
         found = F.concat(state["found"], state["pure"])
-        return uncover(F.struct(found.alias("found"), cleared.alias("cells")))
+        more = uncover(F.struct(found.alias("found"), cleared.alias("cells")))
+        return F.when(F.size(state["pure"]) > 0, more).otherwise(state)
 
     start = uncover(F.struct(none.alias("found"), cells.alias("cells")))
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, take)
@@ -156,13 +157,17 @@ def version_fingerprints(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     order = staged(next_documents(texts.select("doc_id", F.length("text").alias("n_chars"))), "next-documents")
     donors = order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("to"), F.floor(F.col("n_chars") / 4).cast("int").alias("take"))
-    heads = texts.join(donors, "doc_id").groupBy("to").agg(
+    # Both joins need the texts dealt by doc_id; with the same filter they share that exchange.
+    known = texts.filter("doc_id is not null")
+    heads = known.join(donors, "doc_id").groupBy("to").agg(
         F.min(F.struct(F.substring("text", F.lit(1), F.col("take")).alias("head"), digests(F.col("text")).alias("after"))).alias("next")
     )
     n = F.length("text")
     edited = F.concat(F.substring("text", F.lit(1), n - F.floor(n / 4).cast("int")), F.coalesce("next.head", F.lit("")))
     rows = staged(
-        texts.join(heads, texts["doc_id"] == heads["to"], "left")
+        known.join(heads, known["doc_id"] == heads["to"], "left")
+        .select("doc_id", "text", "next")
+        .unionByName(texts.filter("doc_id is null"), allowMissingColumns=True)
         .select("doc_id", n.cast("long").alias("n_chars"), "text", edited.alias("edited"), "next.after")
         .select(
             F.monotonically_increasing_id().alias("row"), "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),

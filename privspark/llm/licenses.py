@@ -3,7 +3,7 @@
 A rule is a regular expression with a label and a rank. Rules come from the families below, each
 in several phrasings: identifier tags first, then grants ("licensed under the ..."), then the name
 with a version, then the bare name. A document is only scanned if it has a word that every rule
-needs, and a rule only runs if the document has the keyword of its family.
+needs, and a rule only runs if the document has the keyword or identifier of its family.
 
 Detections may overlap. One that lies inside a detection of another label with a better rank, or
 with the same rank and more text, is suppressed: "GNU Lesser General Public License" does not also
@@ -80,7 +80,7 @@ PHRASINGS = [
 def signature_rules() -> list[tuple[int, str, str, str, float]]:
     """(rank, label, keyword, pattern, confidence) of every family in every phrasing."""
     return [
-        (rank, label, keyword, f"(?<= )(?:{phrasing.format(name=name, id=tag)})(?= )", confidence)
+        (rank, label, tag if "{id}" in phrasing else keyword, f"(?<= )(?:{phrasing.format(name=name, id=tag)})(?= )", confidence)
         for rank, (phrasing, confidence) in enumerate(PHRASINGS)
         for label, keyword, name, tag in FAMILIES
     ]
