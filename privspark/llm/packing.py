@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,31 +46,35 @@ SCHEMA = (
 
 
 class WordTokens(dict):
-    """Token ids of the UTF-8 words of a text, as separated by ASCII white space.
+    """Token ids, as unsigned 32-bit little-endian bytes, of words separated by ASCII white space.
 
     The tokenizer drops white space and never joins across it, so words can be tokenized one by
-    one and remembered; most words of a text have been seen before.
+    one and remembered; most words of a text have been seen before. When ``limit`` words are held,
+    further ones are tokenized each time: the frequent ones came first.
     """
 
-    limit = 400_000
+    limit = 1_000_000
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, vocabulary: str):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer = Tokenizer.from_str(vocabulary)
 
-    def __missing__(self, word: bytes) -> list[int]:
-        if len(self) >= self.limit:
-            self.clear()
-        self[word] = ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+    def __missing__(self, word: bytes) -> bytes:
+        ids = b"".join(i.to_bytes(4, "little") for i in self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+        if len(self) < self.limit:
+            self[word] = ids
         return ids
 
 
+@lru_cache(maxsize=1)
+def word_tokens(vocabulary: str) -> WordTokens:
+    """The words remembered by this process, which serves many tasks."""
+    return WordTokens(vocabulary)
+
+
 def encode(tokens: WordTokens, text: bytes | None, end: int) -> np.ndarray:
-    ids: list[int] = []
-    for word in map(tokens.__getitem__, (text or b"").split()):
-        ids += word
-    ids.append(end)
-    return np.array(ids, "<u4")
+    ids = b"".join(map(tokens.__getitem__, (text or b"").split()))
+    return np.frombuffer(ids + end.to_bytes(4, "little"), "<u4")
 
 
 class Packer:
@@ -156,7 +161,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end: int = 2) -> DataFr
         vocabulary = f.read()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(Tokenizer.from_str(vocabulary))
+        tokens = word_tokens(vocabulary)
         packer = Packer(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
