@@ -1,4 +1,4 @@
-"""Feature preparation: global row order, contiguous shards and the student/evaluation split."""
+"""Feature preparation: contiguous shards and the student/evaluation split."""
 
 from __future__ import annotations
 
@@ -6,34 +6,42 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_index(df: DataFrame, order_col: str, partitions: int | None = None) -> DataFrame:
-    """Add a 0-based position in ``order_col`` order without a single-task window.
+#: Key ranges counted to find shard boundaries.
+RANGES = 4096
 
-    Rows are range-partitioned by the key, numbered within their partition, and shifted by the
-    row count of all earlier partitions (a table with one row per partition, broadcast).
+
+def shard_boundaries(df: DataFrame, order_col: str, size: int) -> list[int]:
+    """The keys at positions size, 2*size, ... of ``df`` ordered by its unique integer ``order_col``.
+
+    Rows are counted per range of keys. Running counts show which ranges hold a boundary, and only
+    the keys of those are ordered.
     """
-    n_parts = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    ranged = df.repartitionByRange(n_parts, order_col).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_part").orderBy(order_col)))
-    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn("_off", F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-    offsets = offsets.select("_part", F.coalesce("_off", F.lit(0)).alias("_off"))
-    out = local.join(F.broadcast(offsets), "_part")
-    return out.withColumn("row_index", (F.col("_off") + F.col("_rn") - 1).cast("long")).drop("_part", "_rn", "_off")
+    keys = df.select(F.col(order_col).alias("key"))
+    low, high = keys.agg(F.min("key"), F.max("key")).first()
+    ranged = keys.withColumn("range", F.floor((F.col("key") - low) / ((high - low) // RANGES + 1)))
+    counts = ranged.groupBy("range").agg(F.count(F.lit(1)).alias("n"))
+    upto = F.sum("n").over(Window.orderBy("range"))
+    holding = counts.withColumn("before", upto - F.col("n")).where(
+        F.floor((F.col("before") + F.col("n") - 1) / size) > F.floor((F.col("before") - 1) / size)
+    )
+    position = F.col("before") + F.row_number().over(Window.partitionBy("range").orderBy("key")) - 1
+    found = ranged.join(F.broadcast(holding), "range").select("key", position.alias("position"))
+    return sorted(r["key"] for r in found.where((F.col("position") % size == 0) & (F.col("position") > 0)).collect())
 
 
 def contiguous_shards(df: DataFrame, order_col: str, shards: int) -> DataFrame:
-    """Cut rows ordered by ``order_col`` into ``shards`` contiguous shards of floor(N/shards) rows.
+    """Cut rows ordered by the unique integer ``order_col`` into contiguous shards of floor(N/shards) rows.
 
-    The remainder is dropped. Inserting one row shifts every later shard; use ``hash_shards``
-    when shards must stay stable.
+    The remainder is dropped; with fewer rows than shards all shards are empty. Rows find their
+    shard by comparing keys with the boundaries, so they are neither sorted nor moved. Inserting
+    one row shifts every later shard; use ``hash_shards`` when shards must stay stable.
     """
-    n = df.count()
-    size = n // shards
+    size = df.count() // shards
     if size == 0:
         return df.where(F.lit(False)).withColumn("shard", F.lit(0))
-    idx = global_index(df, order_col)
-    return idx.where(F.col("row_index") < size * shards).withColumn("shard", (F.col("row_index") / size).cast("int")).drop("row_index")
+    bounds = F.array(*[F.lit(b).cast("long") for b in shard_boundaries(df, order_col, size)]).cast("array<bigint>")
+    shard = F.size(F.filter(bounds, lambda b: b <= F.col(order_col))).cast("int")
+    return df.withColumn("shard", shard).where(F.col("shard") < shards)
 
 
 def hash_shards(df: DataFrame, key: str, shards: int, seed: str) -> DataFrame:

@@ -19,14 +19,12 @@ def argmax(values: Column) -> Column:
     return (F.array_position(values, F.array_max(values)) - F.lit(1)).cast("int")
 
 
-def distinct_predictions(preds: DataFrame) -> DataFrame:
-    """One row per (ensemble, teacher, query) with non-NULL probabilities."""
-    return preds.where(F.col("probs").isNotNull()).dropDuplicates(["ensemble_id", "teacher_id", "query_id"])
-
-
 def teacher_labels(preds: DataFrame) -> DataFrame:
     """Each teacher's predicted class for each query."""
-    return distinct_predictions(preds).select("ensemble_id", "teacher_id", "query_id", argmax(F.col("probs")).alias("label"))
+    labels = preds.where(F.col("probs").isNotNull()).select(
+        "ensemble_id", "teacher_id", "query_id", argmax(F.col("probs")).alias("label")
+    )
+    return labels.dropDuplicates(["ensemble_id", "teacher_id", "query_id"])
 
 
 def vote_histogram(labels: DataFrame, keys: list[str], classes: int = CLASSES) -> DataFrame:

@@ -164,16 +164,20 @@ FROM cls GROUP BY k, n_zip
 def generalized_release(df: DataFrame, n_zip: int = 2, n_age: int = 1, masked: str = "sex") -> DataFrame:
     """Drop identifiers, generalize zip and age by digits, mask one column, trim text QIs."""
     released = anonymity.drop_identifiers(df, IDENTIFIERS)
-    return released.select(
-        generalize_numeric("zip", n_zip).alias("zip"),
-        generalize_numeric("age", n_age).alias("age"),
-        (mask_column(masked) if masked == "sex" else F.col("sex")).alias("sex"),
-        clean_text("education").alias("education"),
-        "education_num",
-        clean_text("marital_status").alias("marital_status"),
-        "hours_per_week",
-        "income_class",
-    )
+    columns = {
+        "zip": generalize_numeric("zip", n_zip),
+        "age": generalize_numeric("age", n_age),
+        "sex": F.col("sex"),
+        "education": clean_text("education"),
+        "education_num": F.col("education_num"),
+        "marital_status": clean_text("marital_status"),
+        "hours_per_week": F.col("hours_per_week"),
+        "income_class": F.col("income_class"),
+    }
+    if masked not in columns:
+        raise ValueError(f"masked must be one of {', '.join(columns)}")
+    columns[masked] = mask_column(masked)
+    return released.select(*[c.alias(name) for name, c in columns.items()])
 
 
 def census_generalized_release(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -194,6 +198,42 @@ SELECT zip - (zip % 100) AS zip, age - (age % 10) AS age, '*' AS sex, trim(educa
 FROM census_people
 """
 
+def census_k_anonymous_release(spark: SparkSession, root: str, k: int = 3, out_dir: str | None = None) -> DataFrame:
+    """Publish a k-anonymous census: zip and age generalized, persons in small classes withheld.
+
+    Each person_id counts once. The release and a one-row report of the persons published and
+    withheld are written as tables under ``out_dir`` (or a fresh folder).
+    """
+    people = census(spark, root).dropDuplicates(["person_id"]).select(
+        generalize_numeric("zip", 2).alias("zip"),
+        generalize_numeric("age", 1).alias("age"),
+        clean_text("sex").alias("sex"),
+        clean_text("education").alias("education"),
+        "education_num",
+        clean_text("marital_status").alias("marital_status"),
+        "hours_per_week",
+        "income_class",
+    )
+    classes = people.groupBy("zip", "sex", "age").agg(F.count(F.lit(1)).alias("persons"))
+    released = people.join(classes.where(F.col("persons") >= k).drop("persons"), ["zip", "sex", "age"], "left_semi").select(people.columns)
+    path = out_dir or fresh_output_dir(spark, "census_k_anonymous_release")
+    released.write.mode("errorifexists").parquet(f"{path}/release")
+    complete = F.col("zip").isNotNull() & F.col("sex").isNotNull() & F.col("age").isNotNull()
+    published = F.coalesce(F.sum(F.when(complete & (F.col("persons") >= k), F.col("persons"))), F.lit(0))
+    report = classes.agg(published.alias("published"), (F.coalesce(F.sum("persons"), F.lit(0)) - published).alias("withheld"))
+    report.write.mode("errorifexists").parquet(f"{path}/report")
+    return spark.read.parquet(f"{path}/release")
+
+
+CENSUS_K_ANONYMOUS_RELEASE_SQL = """
+WITH p AS (SELECT DISTINCT ON (person_id) zip - (zip % 100) AS zip, age - (age % 10) AS age, trim(sex) AS sex,
+                  trim(education) AS education, education_num, trim(marital_status) AS marital_status,
+                  hours_per_week, income_class
+           FROM census_people)
+SELECT * FROM p WHERE zip IS NOT NULL AND age IS NOT NULL AND sex IS NOT NULL
+QUALIFY count(*) OVER (PARTITION BY zip, sex, age) >= 3
+"""
+
 DOB_QI_SETS = {
     "education,marital_status,sex": ["education", "marital_status", "sex"],
     "education,sex": ["education", "sex"],

@@ -33,15 +33,15 @@ def predictions(spark: SparkSession, root: str) -> DataFrame:
 def histograms(preds: DataFrame) -> DataFrame:
     """(ensemble_id, query_id, votes, voters) for every query with at least one prediction row.
 
-    Predictions are hash-partitioned once by (ensemble, query); de-duplicating by (ensemble,
+    Labels, not probabilities, are hash-partitioned once by (ensemble, query); de-duplicating by (ensemble,
     teacher, query) and counting votes per query both reuse that partitioning, so the whole
     histogram costs one scan and one shuffle. A query has at most one row per teacher, so no
     partition key is hot. A teacher with NULL probabilities casts no vote, but its query still
     appears (with zero votes if no teacher voted).
     """
-    preds = preds.select("ensemble_id", "teacher_id", "query_id", "probs").repartition("ensemble_id", "query_id")
-    distinct = preds.dropDuplicates(["ensemble_id", "teacher_id", "query_id"])
-    labels = distinct.select("ensemble_id", "query_id", F.when(F.col("probs").isNotNull(), voting.argmax(F.col("probs"))).alias("label"))
+    label = F.when(F.col("probs").isNotNull(), voting.argmax(F.col("probs"))).alias("label")
+    preds = preds.select("ensemble_id", "teacher_id", "query_id", label).repartition("ensemble_id", "query_id")
+    labels = preds.dropDuplicates(["ensemble_id", "teacher_id", "query_id"])
     counts = [F.count_if(F.col("label") == j).cast("int") for j in range(voting.CLASSES)]
     return labels.groupBy("ensemble_id", "query_id").agg(F.array(*counts).alias("votes"), F.count("label").cast("long").alias("voters"))
 

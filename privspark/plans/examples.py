@@ -29,11 +29,16 @@ def validity(df: DataFrame) -> tuple[Column, Column]:
     return F.coalesce(ok, F.lit(False)), reason
 
 
-def valid_examples(spark: SparkSession, root: str) -> DataFrame:
-    """Valid raw examples, one row per example_id."""
-    raw = read_table(spark, root, "examples").dropDuplicates(["example_id"])
+def valid_examples(spark: SparkSession, root: str, wanted: Column | None = None) -> DataFrame:
+    """Valid raw examples, one row per example_id; ``wanted`` picks rows at the scan.
+
+    Repeated rows are copies, so filtering before the de-duplication keeps the result and lets
+    the filters reach Parquet and the shuffle carry wanted rows only.
+    """
+    raw = read_table(spark, root, "examples")
+    raw = raw if wanted is None else raw.where(wanted)
     ok, _ = validity(raw)
-    return raw.where(ok)
+    return raw.where(ok).dropDuplicates(["example_id"])
 
 
 def scaled(df: DataFrame) -> DataFrame:
@@ -97,7 +102,7 @@ def channel_stats(spark: SparkSession, root: str, out_dir: str | None = None) ->
 
     The constants are written as a table so both splits are normalized with the same values.
     """
-    train = valid_examples(spark, root).where(F.col("split") == "train")
+    train = valid_examples(spark, root, F.col("split") == "train")
     stats = channel_stats_of(train)
     path = out_dir or fresh_output_dir(spark, "channel_stats")
     stats.write.mode("errorifexists").parquet(f"{path}/stats")
@@ -117,6 +122,8 @@ SELECT dataset, channel, count(*)::BIGINT AS pixels, avg(v) AS mean, stddev_pop(
 def normalize(df: DataFrame, stats: DataFrame) -> DataFrame:
     """(x - mean) / std per channel, with the training constants of the example's dataset.
 
+    A channel that is constant in training carries no information and becomes 0.
+
     The constants table has one row per dataset and channel, so it is broadcast; each
     example's features are normalized with an indexed transform.
     """
@@ -125,8 +132,10 @@ def normalize(df: DataFrame, stats: DataFrame) -> DataFrame:
     )
     j = df.join(F.broadcast(consts), "dataset")
     hw = F.size("features") / F.size("c")
-    feats = F.transform(
-        "features",
-        lambda v, i: ((v - F.col("c")[F.floor(i / hw).cast("int")]["mean"]) / F.col("c")[F.floor(i / hw).cast("int")]["std"]).cast("float"),
-    )
+
+    def centred(v: Column, i: Column) -> Column:
+        const = F.col("c")[F.floor(i / hw).cast("int")]
+        return F.when(const["std"] > 0, (v - const["mean"]) / const["std"]).otherwise(0.0).cast("float")
+
+    feats = F.transform("features", centred)
     return j.withColumn("features", feats).drop("c")

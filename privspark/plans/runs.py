@@ -130,7 +130,7 @@ def compare_methods(spark: SparkSession, root: str) -> DataFrame:
     pate = df.where((F.col("method") == "pate") & (F.col("nb_teachers") == 100)).groupBy(*keys).agg(F.avg("final_accuracy").alias("pate_accuracy"))
     sgd = df.where(F.col("method") == "sgd").groupBy("dataset", "epochs").agg(F.avg("final_accuracy").alias("sgd_ceiling"))
     both = dpsgd.join(pate, keys, "full_outer").where(F.col("epsilon_target").isNotNull())
-    train = examples_plan.valid_examples(spark, root).where(F.col("split") == "train")
+    train = examples_plan.valid_examples(spark, root, F.col("split") == "train")
     sizes = train.groupBy("dataset").agg(F.floor(F.count(F.lit(1)) / 100).cast("long").alias("examples_per_teacher"))
     out = both.join(sgd, ["dataset", "epochs"], "left").join(sizes, "dataset", "left")
     return out.select(

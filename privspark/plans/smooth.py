@@ -17,7 +17,6 @@ from privspark.plans import ensemble
 SIGMA = ensemble.GNMAX_SIGMA
 DELTA = 1e-5
 TARGETS = (1.0, 4.0, 8.0)
-SIGMA_RANGE = (5.0, 310.0)
 
 
 def _shapes(spark: SparkSession, root: str, hist: DataFrame | None = None) -> DataFrame:
@@ -147,39 +146,42 @@ def data_independent_sigma(queries: int, target: float, delta: float = DELTA) ->
     return hi / 100
 
 
-def calibrate_sigma_of(spark: SparkSession, root: str, hist: DataFrame, targets=TARGETS, checks: int = 2) -> DataFrame:
+def calibrate_sigma_of(spark: SparkSession, root: str, hist: DataFrame, targets=TARGETS) -> DataFrame:
     """Per ensemble and target: the noise level meeting the target with release cost included.
 
-    The data-independent sigma always meets the target. Smaller grid values whose
-    data-dependent epsilon (one sweep job over all 82 levels) is within the target are then
-    checked with the release cost, smallest first, a few at a time; the smallest that passes
-    wins. A larger target therefore never gets a larger sigma.
+    The data-independent sigma needs no release and always meets the target, however large it has
+    to be. Below it, every grid level whose data-dependent epsilon is within the target is a
+    candidate; a binary search with the full release cost finds the smallest that passes. One job
+    evaluates a level for all ensembles, and targets share the results. A level that meets a target
+    also meets every larger one, so a larger target never gets a larger sigma.
     """
     hist = hist.persist()
     sweep = {(r["ensemble_id"], r["sigma"]): r["epsilon"] for r in ensemble.sigma_sweep_of(hist, ensemble.sigma_grid()).collect()}
     queries = {r["ensemble_id"]: r["n"] for r in hist.groupBy("ensemble_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-    checked: dict[tuple[int, float], float] = {}
+    checked: dict[float, dict[int, float]] = {}
 
     def total_eps(ens: int, sigma: float) -> float:
-        key = (ens, sigma)
-        if key not in checked:
-            row = epsilon_with_release_cost_of(spark, root, hist.where(F.col("ensemble_id") == ens), sigma).first()
-            checked[key] = row["epsilon"] if row is not None else math.inf
-        return checked[key]
+        if sigma not in checked:
+            rows = epsilon_with_release_cost_of(spark, root, hist, sigma).select("ensemble_id", "epsilon").collect()
+            checked[sigma] = {r["ensemble_id"]: r["epsilon"] for r in rows}
+        return checked[sigma].get(ens, math.inf)
 
     out = []
     for ens, nq in sorted(queries.items()):
+        best = (math.inf, math.inf, "")
         for target in sorted(targets):
-            di = min(max(data_independent_sigma(nq, target), SIGMA_RANGE[0]), SIGMA_RANGE[1])
-            # the data-independent bound needs no release, so it always meets the target
-            chosen, eps = di, data_independent_epsilon(nq, di)
-            cands = sorted(s for (e, s), v in sweep.items() if e == ens and s < di and v <= target)
-            for s in cands[:checks]:
-                e = total_eps(ens, s)
-                if e <= target:
-                    chosen, eps = s, e
-                    break
-            out.append((ens, float(target), round(float(chosen), 2), float(eps), "data_dependent" if chosen != di else "data_independent"))
+            independent = data_independent_sigma(nq, target)
+            best = min(best, (independent, data_independent_epsilon(nq, independent), "data_independent"))
+            levels = sorted(s for (e, s), v in sweep.items() if e == ens and s < best[0] and v <= target)
+            low, high = 0, len(levels)
+            while low < high:
+                middle = (low + high) // 2
+                if total_eps(ens, levels[middle]) <= target:
+                    high = middle
+                    best = min(best, (levels[middle], total_eps(ens, levels[middle]), "data_dependent"))
+                else:
+                    low = middle + 1
+            out.append((ens, float(target), float(best[0]), float(best[1]), best[2]))
     hist.unpersist()
     return spark.createDataFrame(out, "ensemble_id long, target_eps double, sigma double, achieved_eps double, method string")
 

@@ -96,6 +96,30 @@ def hours_rdp_release(
     )
 
 
+def hours_release_error(
+    spark: SparkSession, root: str, epsilon: float = 1.0, alpha: float = 5.0, epsilon_bar: float = 0.001, seed: str | None = None
+) -> DataFrame:
+    """Total and mean absolute error of the Laplace, Gaussian and Renyi-DP releases of the hours count.
+
+    Only for choosing a mechanism: errors against the exact counts are not private themselves.
+    """
+    seed = seed or noise.fresh_seed()
+    n_rows = survey(spark, root).count()
+    scale = dp.laplace_scale(HOURS_BUCKETS, epsilon)
+    sd = dp.gaussian_sd(HOURS_BUCKETS, epsilon, 0.9 / max(n_rows, 1) ** 2)
+    rdp_sd = dp.rdp_gaussian_sd(math.sqrt(HOURS_BUCKETS), alpha, epsilon_bar)
+    errors = {
+        "laplace": noise.laplace(seed, "lap", scale, "bucket"),
+        "gaussian": noise.gaussian(seed, "gauss", sd, "bucket"),
+        "rdp_gaussian": noise.gaussian(seed, "rdp", rdp_sd, "bucket"),
+    }
+    exact = hours_cumulative(spark, root).select("bucket", F.col("n").alias("exact"))
+    noisy = exact.select("bucket", *[(F.col("exact") + e).alias(name) for name, e in errors.items()])
+    return dp.release_error(exact, noisy, "bucket", "exact", list(errors)).select(
+        "release", F.col("total_abs_error").alias("total_error"), F.col("mean_abs_error").alias("mean_error")
+    )
+
+
 def coarse_cumulative_counts(spark: SparkSession, root: str) -> DataFrame:
     """Exact 99-bucket cumulative count of whole hours: bucket i counts floor(tenths/10) < i."""
     hours = F.floor(F.col("atothrs") / F.lit(10))

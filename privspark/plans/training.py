@@ -10,6 +10,7 @@ import secrets
 import time
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +33,7 @@ def _seed() -> int:
 
 def glyph_rows(spark: SparkSession, root: str, split: str = "train") -> DataFrame:
     """Valid, distinct, labeled glyph examples of one split with features = pixels / 255."""
-    df = ex.valid_examples(spark, root).where((F.col("dataset") == GLYPHS) & (F.col("split") == split) & F.col("label").isNotNull())
+    df = ex.valid_examples(spark, root, (F.col("dataset") == GLYPHS) & (F.col("split") == split) & F.col("label").isNotNull())
     return ex.scaled(df)
 
 
@@ -133,7 +134,7 @@ def dpsgd_training(
 
 def normalized(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
     """Normalize scaled examples with the training split's per-channel constants."""
-    train = ex.valid_examples(spark, root).where(F.col("split") == "train")
+    train = ex.valid_examples(spark, root, F.col("split") == "train")
     return ex.normalize(df, ex.channel_stats_of(train))
 
 
@@ -168,7 +169,7 @@ def teacher_ensemble_training(
     trained together: each step is one scan in which every row updates its shard's teacher.
     """
     seed = _seed() if seed is None else seed
-    base = ex.valid_examples(spark, root).where((F.col("dataset") == dataset) & F.col("label").isNotNull())
+    base = ex.valid_examples(spark, root, (F.col("dataset") == dataset) & F.col("label").isNotNull())
     scaled = normalized(spark, root, ex.scaled(base))
     train = scaled.where(F.col("split") == "train")
     if sharding == "hash":
@@ -182,7 +183,9 @@ def teacher_ensemble_training(
     try:
         stored = spark.read.schema(MODEL_SCHEMA).parquet(store).where(F.col("dataset") == dataset)
         done = {r["teacher_id"] for r in stored.select("teacher_id").distinct().collect()}
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         done = set()
     sizes_d = {r["shard"]: r["shard_rows"] for r in sizes.collect()}
     missing = [t for t in range(teachers) if t not in done and t in sizes_d]
@@ -193,7 +196,10 @@ def teacher_ensemble_training(
         new = [(m.model_id, dataset, int(sizes_d[m.model_id]), [float(v) for v in m.weights]) for m in models]
         spark.createDataFrame(new, MODEL_SCHEMA).write.mode("append").parquet(store)
     sharded.unpersist()
-    all_models = spark.read.schema(MODEL_SCHEMA).parquet(store).where(F.col("dataset") == dataset).dropDuplicates(["teacher_id"]).collect()
+    all_models = []
+    if done or models:
+        stored = spark.read.schema(MODEL_SCHEMA).parquet(store).where(F.col("dataset") == dataset)
+        all_models = stored.dropDuplicates(["teacher_id"]).collect()
     test = scaled.where(F.col("split") == "test").select("example_id", F.lit(0).alias("group"), "features", "label")
     eval_models = [training.Model(r["teacher_id"], 0, dim, weights=np.array(r["weights"])) for r in all_models]
     scores = training.evaluate(test, eval_models, "group") if eval_models else {}
@@ -201,6 +207,7 @@ def teacher_ensemble_training(
         (r["teacher_id"], r["shard_rows"], (scores[r["teacher_id"]][1] / scores[r["teacher_id"]][0]) if scores.get(r["teacher_id"], (0, 0))[0] else None)
         for r in all_models
     ]
+    out += [(t, 0, None) for t in sorted(set(range(teachers)) - {r["teacher_id"] for r in all_models})]
     return spark.createDataFrame(out, "teacher_id int, shard_rows long, test_accuracy double")
 
 
@@ -323,7 +330,7 @@ def sgd_dpsgd_grid(
     values) and writes a JSON metrics file. A run that fails to calibrate becomes a FAIL row.
     """
     seed = _seed() if seed is None else seed
-    base = ex.valid_examples(spark, root).where(F.col("label").isNotNull() & F.col("dataset").isin(*GRID_DATASETS))
+    base = ex.valid_examples(spark, root, F.col("label").isNotNull() & F.col("dataset").isin(*GRID_DATASETS))
     data = normalized(spark, root, ex.scaled(base))
     train = data.where(F.col("split") == "train").select("example_id", F.col("dataset").alias("group"), "features", "label").persist()
     test = data.where(F.col("split") == "test").select("example_id", F.col("dataset").alias("group"), "features", "label").persist()

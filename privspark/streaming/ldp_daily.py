@@ -19,7 +19,9 @@ def daily_sums(reports: DataFrame) -> DataFrame:
     row of 44 running sums per campaign and day, so a late report lands in its own day.
     """
     valid = reports.where(local_dp.valid_report(F.col("bits"), WIDTH)).dropDuplicates(["report_id"])
-    day = F.to_date("received_at").alias("day")
+    # Counted from the epoch, so that the session's time zone does not move reports to another day.
+    days = F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), days).alias("day")
     aggs = [F.count(F.lit(1)).alias("reports"), F.max("alpha").alias("alpha")]
     aggs += [F.sum(F.col("bits")[s].cast("long")).alias(f"s{s}") for s in range(WIDTH)]
     return valid.groupBy("campaign", day).agg(*aggs)

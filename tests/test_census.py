@@ -25,6 +25,7 @@ CASES = [
     (census.group_mean, census.GROUP_MEAN_SQL),
     (census.differencing_audit, census.DIFFERENCING_AUDIT_SQL),
     (census.census_generalized_release, census.CENSUS_GENERALIZED_RELEASE_SQL),
+    (census.census_k_anonymous_release, census.CENSUS_K_ANONYMOUS_RELEASE_SQL),
 ]
 
 
