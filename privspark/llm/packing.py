@@ -53,7 +53,7 @@ class WordTokens(dict):
     further ones are tokenized each time: the frequent ones came first.
     """
 
-    limit = 1_000_000
+    limit = 300_000
 
     def __init__(self, vocabulary: str):
         super().__init__()

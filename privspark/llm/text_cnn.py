@@ -20,7 +20,7 @@ OUTER = " \t\n\r\f\v.,;:!?\"'()[]{}<>*%$#&|=+-_/\\"
 class WordIds(dict):
     """Words to embedding rows, remembered for up to ``limit`` spellings."""
 
-    limit = 400_000
+    limit = 100_000
 
     def __missing__(self, word: str) -> int:
         if len(self) >= self.limit:
