@@ -44,19 +44,15 @@ def digests(text: Column) -> Column:
     return F.array_distinct(F.transform(F.when(F.size(blocks) > 0, blocks).otherwise(F.array(F.lit(""))), checked))
 
 
-def _cell(digest: Column, table: int) -> Column:
-    """The digest's cell in the numbering of all tables."""
-    return F.shiftrightunsigned(digest, 61 - 3 * table).bitwiseAND(F.lit(CELLS - 1)) + table * CELLS
-
-
 def _put(cells: Column, items: Column) -> Column:
-    """XOR every item into its cells."""
-    def cell(value: Column, i: Column) -> Column:
-        table = F.floor(i / CELLS)
-        own = lambda x: F.when(table == 0, _cell(x, 0)).when(table == 1, _cell(x, 1)).otherwise(_cell(x, 2)) == i
-        return F.aggregate(items, value, lambda done, x: F.when(own(x), done.bitwiseXOR(x)).otherwise(done))
+    """XOR every item into its cell of each table."""
+
+    def filled(table: int) -> Column:
+        own = lambda x: F.shiftrightunsigned(x, 61 - 3 * table).bitwiseAND(F.lit(CELLS - 1))
+        put = lambda i: lambda done, x: F.when(own(x) == i, done.bitwiseXOR(x)).otherwise(done)
+        return F.transform(F.slice(cells, table * CELLS + 1, CELLS), lambda value, i: F.aggregate(items, value, put(i)))
 
-    return F.when(F.size(items) > 0, F.transform(cells, cell)).otherwise(cells)
+    return F.when(F.size(items) > 0, F.concat(*map(filled, range(TABLES)))).otherwise(cells)
 
 
 def sketch(items: Column) -> Column:
