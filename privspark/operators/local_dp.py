@@ -40,7 +40,7 @@ def invalid_reason(bits: Column, width: int) -> Column:
     return (
         F.when(bits.isNull(), F.lit("null_bits"))
         .when(F.size(bits) != width, F.lit("wrong_length"))
-        .when(~F.forall(bits, lambda b: b.isin(0, 1)), F.lit("bad_value"))
+        .when(~F.coalesce(F.forall(bits, lambda b: b.isin(0, 1)), F.lit(False)), F.lit("bad_value"))
     )
 
 

@@ -156,7 +156,8 @@ def party_totals(shares: DataFrame, parties_per_set: DataFrame) -> DataFrame:
     """Each party's sum of shares over the keys complete in its set, then reconstructed once.
 
     A key is complete when it has a share at every party of its set. Parties sum locally (a
-    partially aggregated group by (set, x)); only one total per party is interpolated.
+    partially aggregated group by (set, x)); only one total per party is interpolated. A set without
+    a complete key has 0 keys and a total of 0.
     """
     per_key = shares.groupBy("share_set", "key").agg(F.count(F.lit(1)).alias("held"))
     complete = per_key.join(F.broadcast(parties_per_set), "share_set").where(F.col("held") == F.col("parties"))
@@ -167,5 +168,6 @@ def party_totals(shares: DataFrame, parties_per_set: DataFrame) -> DataFrame:
         F.max("degree").alias("degree"),
     )
     totals = reconstruct(sums.withColumn("key", F.lit(0).cast("long")), ["share_set"])
-    keys = complete.groupBy("share_set").agg(F.count(F.lit(1)).cast("long").alias("keys"))
-    return keys.join(totals, "share_set", "left").select("share_set", "keys", F.col("secret").alias("total"))
+    keys = complete.groupBy("share_set").agg(F.count(F.lit(1)).alias("keys"))
+    out = parties_per_set.join(keys, "share_set", "left").join(totals, "share_set", "left")
+    return out.select("share_set", F.coalesce("keys", F.lit(0)).cast("long").alias("keys"), F.coalesce("secret", F.lit(0)).cast("long").alias("total"))

@@ -17,7 +17,7 @@ def validity(df: DataFrame) -> tuple[Column, Column]:
     """(is_valid, reason) of a raw example row."""
     px = F.col("pixels")
     right_len = F.size(px) == _expected_len()
-    in_range = F.forall(px, lambda p: (p >= 0) & (p <= 255))
+    in_range = F.coalesce(F.forall(px, lambda p: (p >= 0) & (p <= 255)), F.lit(False))
     label_ok = F.col("label").isNull() | F.col("label").between(0, 9)
     ok = px.isNotNull() & right_len & in_range & label_ok
     reason = (

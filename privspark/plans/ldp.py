@@ -58,3 +58,24 @@ SELECT b.campaign, b.slot::INT AS slot, s.n::BIGINT AS reports, b.bit_sum::BIGIN
        (b.bit_sum - s.n * s.alpha) / (1 - 2 * s.alpha) AS estimate
 FROM b JOIN s USING (campaign)
 """
+
+
+def respondent_privacy_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Privacy each respondent gave up by answering repeatedly, over all campaigns.
+
+    Two one-hot answers differ in two bits, so a report with flip probability alpha costs
+    2*|ln((1 - alpha)/alpha)|: nothing at 0.5, everything at 0 or 1. Malformed reports count, since
+    they were sent; copies of a report do not.
+    """
+    alpha = F.col("alpha")
+    certain = (alpha <= 0) | (alpha >= 1)
+    cost = F.when(certain, float("inf")).otherwise(2.0 * F.abs(F.log(1.0 - alpha) - F.log(alpha)))
+    sent = read_table(spark, root, "ldp_reports").select("report_id", "respondent_id", "alpha").dropDuplicates(["report_id"])
+    return sent.groupBy("respondent_id").agg(F.count(F.lit(1)).alias("reports"), F.sum(cost).alias("epsilon"))
+
+
+RESPONDENT_PRIVACY_LOSS_SQL = """
+SELECT respondent_id, count(*) AS reports,
+       sum(CASE WHEN alpha > 0 AND alpha < 1 THEN 2 * abs(ln((1 - alpha) / alpha)) ELSE 'Infinity'::DOUBLE END) AS epsilon
+FROM (SELECT DISTINCT ON (report_id) * FROM ldp_reports) GROUP BY respondent_id
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from privspark.functions import noise
@@ -25,6 +25,7 @@ WAGE_CLIP = 230.0
 PROVINCES = (10, 11, 12, 13, 24, 35, 46, 47, 48, 59)
 MONTHS = tuple(range(1, 13))
 OCCUPATION_SLOTS = 44
+QUARTILES = (0.25, 0.5, 0.75)
 
 
 def survey(spark: SparkSession, root: str) -> DataFrame:
@@ -174,3 +175,31 @@ def occupation_ldp_survey(spark: SparkSession, root: str, alpha: float = 0.05, s
     return out.select(F.col("slot").cast("int"), "exact", est.alias("estimate")).withColumn(
         "error", F.col("estimate") - F.col("exact")
     )
+
+
+def hours_private_quartiles(spark: SparkSession, root: str, epsilon: float = 1.0, seed: str | None = None) -> DataFrame:
+    """Quartiles of weekly hours worked (in tenths), epsilon-DP together.
+
+    Each quartile takes a third of epsilon and is drawn by the exponential mechanism: a value's
+    score is the number of rows by which it misses the quartile, which one row changes by at most
+    max(q, 1 - q). The draw adds Gumbel noise to the scores of all 991 values and takes the best.
+    Sorting the three draws costs no privacy.
+    """
+    dp.check_epsilon(epsilon)
+    seed = seed or noise.fresh_seed()
+    hours = F.greatest(F.least("atothrs", F.lit(HOURS_BUCKETS)), F.lit(0)).cast("long").alias("v")
+    counts = survey(spark, root).where(F.col("atothrs").isNotNull()).groupBy(hours).agg(F.count(F.lit(1)).alias("n"))
+    domain = spark.range(HOURS_BUCKETS + 1).withColumnRenamed("id", "v")
+    # windows over the fixed domain of 991 values
+    upto = F.sum("n").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = domain.join(counts, "v", "left").fillna(0, ["n"]).select("v", "n", upto.alias("upto"), F.sum("n").over(Window.partitionBy()).alias("total"))
+
+    quartile = F.explode(F.array(*[F.lit(q) for q in QUARTILES])).alias("q")
+    scored = ranked.select("*", quartile).withColumn("rank", F.col("q") * F.col("total"))
+    missed = F.greatest(F.col("upto") - F.col("n") - F.col("rank"), F.col("rank") - F.col("upto"), F.lit(0.0))
+    gumbel = -F.log(-F.log(noise.uniform(seed, "quartile", "q", "v")))
+    sensitivity = F.greatest("q", 1.0 - F.col("q"))
+    score = gumbel - missed * F.lit(epsilon / len(QUARTILES)) / (2.0 * sensitivity)
+    drawn = scored.groupBy("q").agg(F.max_by("v", score).alias("v")).agg(F.sort_array(F.collect_list("v")).alias("values"))
+    rows = F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in QUARTILES]).alias("quartile"), F.col("values").alias("atothrs")))
+    return drawn.select(rows).select("quartile", F.col("atothrs").cast("int").alias("atothrs"), F.lit(float(epsilon)).alias("epsilon"))

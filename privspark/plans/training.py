@@ -111,7 +111,7 @@ def dpsgd_training(
 ) -> DataFrame:
     """Train a glyph classifier with DP-SGD to a target epsilon at delta 1e-5.
 
-    Poisson sampling at rate q = batch/N, per-example clipping to 1.0, Gaussian noise z*C per
+    Poisson sampling at rate q = min(1, batch/N), per-example clipping to 1.0, Gaussian noise z*C per
     coordinate, division by the expected batch; z is the smallest multiplier (to 0.01) whose
     sampled-Gaussian RDP over ceil(epochs/q) steps gives epsilon <= target.
     """
@@ -119,12 +119,11 @@ def dpsgd_training(
     train = normalized(spark, root, glyph_rows(spark, root)).select("example_id", F.lit(GLYPHS).alias("group"), "features", "label").persist()
     test = normalized(spark, root, glyph_rows(spark, root, "test")).select("example_id", F.lit(GLYPHS).alias("group"), "features", "label")
     n = train.count()
-    q_nominal = batch / max(n, 1)
-    steps = math.ceil(epochs / q_nominal)
-    q = min(q_nominal, 1.0)
+    q = min(1.0, batch / max(n, 1))
+    steps = math.ceil(epochs / q)
     z = training.calibrate_noise(q, steps, target, DELTA, DPSGD_ORDERS)
     eps, _ = training.dpsgd_epsilon(q, z, steps, DELTA, DPSGD_ORDERS)
-    model = training.Model(0, GLYPHS, 256, lr=lr, sample_rate=q, clip=CLIP, noise_multiplier=z, expected_batch=float(batch), steps=steps, seed=seed)
+    model = training.Model(0, GLYPHS, 256, lr=lr, sample_rate=q, clip=CLIP, noise_multiplier=z, expected_batch=q * max(n, 1), steps=steps, seed=seed)
     training.train(train, [model], "group", seed + 1)
     scored, correct = training.evaluate(test, [model], "group").get(0, (0, 0))
     train.unpersist()

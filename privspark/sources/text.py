@@ -7,14 +7,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",") -> DataFrame:
-    """Read delimited text with a header. Blank fields are NULL.
+#: Doubled quotes inside quoted fields, line breaks inside fields, outer spaces kept.
+EXACT_TEXT = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "lineSep": "\n",
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",", missing: str = "") -> DataFrame:
+    """Read delimited text with a header. Fields equal to ``missing`` are NULL, other text is kept as it is.
 
     Pass ``schema`` in production: inference reads the data twice and can change a column's
-    type from one file to the next.
+    type from one file to the next. With a schema, a value of another type stops the job instead
+    of becoming NULL. Fields may hold line breaks, so one task reads a whole file: export large
+    tables as many files.
     """
-    reader = spark.read.option("header", True).option("sep", sep).option("nullValue", "")
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    reader = spark.read.options(**EXACT_TEXT, sep=sep, nullValue=missing)
+    reader = reader.schema(schema).option("mode", "FAILFAST") if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
 

@@ -24,7 +24,7 @@ def latest_state(metrics: DataFrame) -> DataFrame:
 
 def latest_epoch_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Latest logged state of every run, from epoch metrics read as a stream."""
-    stream = stream_table(spark, root, "epoch_metrics", max_files=1)
+    stream = stream_table(spark, root, "epoch_metrics")
     path = run_to_table(spark, latest_state(stream), "latest_epoch_stream", folder)
     return spark.read.parquet(path).select(*COLUMNS)
 

@@ -29,7 +29,7 @@ def daily_sums(reports: DataFrame) -> DataFrame:
 
 def ldp_daily_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Daily unbiased occupation counts per campaign from the streamed reports."""
-    stream = stream_table(spark, root, "ldp_reports", max_files=1)
+    stream = stream_table(spark, root, "ldp_reports")
     path = run_to_table(spark, daily_sums(stream), "ldp_daily_stream", folder)
     wide = spark.read.parquet(path)
     slots = F.array(*[F.struct(F.lit(s).alias("slot"), F.col(f"s{s}").alias("bit_sum")) for s in range(WIDTH)])
