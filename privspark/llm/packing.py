@@ -18,17 +18,21 @@ rows are packed once each. An empty table gives no sequences.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from privspark.llm.tables import read_corpus_table
 from privspark.session import ship_package
@@ -45,6 +49,49 @@ SCHEMA = (
 )
 
 
+class PartTokens(dict):
+    """Token ids, as unsigned 32-bit little-endian bytes, of the parts that the tokenizer splits words into.
+
+    ``split`` gives a word's parts, or None where only the tokenizer itself can. Words of Latin
+    letters, digits and signs are normalized character by character, with a table made by the
+    tokenizer's own normalizer. That spares most of the cost of tokenizing a word. Tokenizers that
+    do not split by one pattern and then spell parts in bytes have no such words.
+    """
+
+    limit = 200_000
+    latin = range(0x21, 0x250)
+
+    def __init__(self, vocabulary: str, tokenizer: Tokenizer):
+        super().__init__()
+        layout = json.loads(vocabulary)
+        steps = (layout["pre_tokenizer"] or {}).get("pretokenizers", [])
+        self.known = None
+        if [s["type"] for s in steps] != ["Split", "ByteLevel"] or steps[1]["use_regex"] or steps[1]["add_prefix_space"]:
+            return
+        if not (steps[0]["invert"] and steps[0]["behavior"] == "Removed" and "Regex" in steps[0]["pattern"]):
+            return
+        self.model = tokenizer.model
+        self.parts = regex.compile(steps[0]["pattern"]["Regex"]).findall
+        self.known = re.compile("[!-~\u00a1-\u024f]+").fullmatch
+        self.special = [t["content"] for t in layout["added_tokens"]]
+        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self.normal = {c: normalize(chr(c)) for c in self.latin}
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelled = {ord(c): spell(c)[0][0] for c in {*"".join(self.normal.values())}}
+
+    def split(self, word: str) -> list[str] | None:
+        if self.known is None or not self.known(word) or any(s in word for s in self.special):
+            return None
+        return self.parts(word.translate(self.normal))
+
+    def __missing__(self, part: str) -> bytes:
+        spelled = part if part.isascii() else part.translate(self.spelled)
+        ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(spelled)])
+        if len(self) < self.limit:
+            self[part] = ids
+        return ids
+
+
 class WordTokens(dict):
     """Token ids, as unsigned 32-bit little-endian bytes, of words separated by ASCII white space.
 
@@ -53,14 +100,20 @@ class WordTokens(dict):
     further ones are tokenized each time: the frequent ones came first.
     """
 
-    limit = 300_000
+    limit = 400_000
 
     def __init__(self, vocabulary: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.parts = PartTokens(vocabulary, self.tokenizer)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = b"".join(i.to_bytes(4, "little") for i in self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+        text = word.decode()
+        parts = self.parts.split(text)
+        if parts is None:
+            ids = b"".join([i.to_bytes(4, "little") for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
+        else:
+            ids = b"".join(map(self.parts.__getitem__, parts))
         if len(self) < self.limit:
             self[word] = ids
         return ids
