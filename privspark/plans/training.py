@@ -5,6 +5,7 @@ students labeled by noisy votes, and the SGD / DP-SGD experiment grid.
 from __future__ import annotations
 
 import json
+import logging
 import math
 import secrets
 import time
@@ -428,9 +429,10 @@ def pate_sigma_sweep(spark: SparkSession, root: str, targets=(1.0, 4.0, 8.0), ou
     try:
         students = train_students(spark, root, sigmas, seed=seed)
     except Exception:
+        logging.getLogger(__name__).exception("No student could be trained; all configurations are reported as FAIL")
         students = {}
     path = out_dir or fresh_output_dir(spark, "pate_sigma_sweep")
-    rows, tsv, records = [], [], []
+    rows, tsv, records = [], [], {}
     for r in chosen:
         ens, sigma = r["ensemble_id"], r["sigma"]
         label_acc, student_acc, _ = students.get((ens, sigma), (None, None, None))
@@ -439,10 +441,11 @@ def pate_sigma_sweep(spark: SparkSession, root: str, targets=(1.0, 4.0, 8.0), ou
         eps = r["achieved_eps"] if status == "OK" else None
         rows.append((ens, r["target_eps"], sizes.get(ens), sigma, eps, acc, status))
         tsv.append("\t".join(_fmt(v) for v in (ens, sizes.get(ens), r["target_eps"], sigma, eps, acc, status)))
-        records.append(json.dumps({"ensemble_id": ens, "nb_teachers": sizes.get(ens), "target_eps": r["target_eps"], "noise_scale": sigma,
-                                   "epsilon": eps, "label_accuracy": label_acc, "student_accuracy": acc, "delta": DELTA}))
+        record = records.setdefault((ens, sigma), {"ensemble_id": ens, "nb_teachers": sizes.get(ens), "targets": [], "noise_scale": sigma,
+                                                   "epsilon": eps, "label_accuracy": label_acc, "student_accuracy": acc, "delta": DELTA})
+        record["targets"].append(r["target_eps"])
     student_hist.unpersist()
     spark.createDataFrame([(s,) for s in tsv], "value string").coalesce(1).write.mode("append").text(f"{path}/summary_tsv")
-    spark.createDataFrame([(s,) for s in records], "value string").write.mode("append").text(f"{path}/metrics")
+    spark.createDataFrame([(json.dumps(s),) for s in records.values()], "value string").write.mode("append").text(f"{path}/metrics")
     schema = "ensemble_id long, target_eps double, nb_teachers long, sigma double, achieved_eps double, student_accuracy double, status string"
     return spark.createDataFrame(rows, schema)
