@@ -1,10 +1,11 @@
-"""Suffix sorting by induction, in files instead of memory, down to a stated depth.
+"""Suffix sorting by induction, down to a stated depth.
 
 The suffixes that begin at a local minimum of the text (LMS suffixes) are ordered first; the order
 of all others follows from them by scanning queues, one per first letter: whoever leaves a queue
 puts the suffix one position before it into that letter's queue. The queues are the letters'
-ranges of one array on disk, so a shard may be far larger than memory; whole stretches of a queue
-move at a time.
+ranges of one array on disk, and whole stretches of a queue move at a time. Names, types and ranks
+are arrays in memory, about 90 bytes for each byte of text in all, so callers sort a few megabytes
+at a time.
 """
 
 from __future__ import annotations

@@ -7,8 +7,11 @@ segment for about eighty bytes. Segments whose anchor occurs once are done: noth
 
 Equal segments are counted, not gathered, so thousands of copies of a document are one row each
 time. Only segments that share an anchor and yet differ, the edges of repeated passages, need
-sorting: they are dealt by anchor into shards, and each shard's suffixes are sorted by induction in
-files (see ``induced_sort``). Neighbours in that order that agree on ``length`` bytes are matches.
+sorting: they are dealt by anchor into shards of a few megabytes, and each shard's suffixes are
+sorted by induction (see ``induced_sort``). Neighbours in that order that agree on ``length`` bytes
+are matches. An anchor with more text than a shard, such as a line that a large part of all
+documents quote, is dealt further: each of its windows goes where its digest says, and those that
+meet an equal one are matches.
 
 Nulls and repeats: a missing text counts as empty. Repeated rows are documents of their own and so
 repeat each other. An empty table gives an empty result.
@@ -23,6 +26,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from privspark.llm.induced_sort import repeated_starts
 from privspark.llm.tables import read_corpus_table, staged
@@ -31,6 +35,8 @@ from privspark.session import ship_package
 ANCHOR = 32
 #: Bytes hashed at a time; texts are cut into pieces that overlap by a window.
 PIECE = 1 << 20
+#: Bytes sorted at a time, to which one anchor may add as many. Sorting takes about 90 times that in memory.
+SHARD = 1 << 21
 
 with np.errstate(over="ignore"):
     BASE = 0x9E3779B97F4A7C15
@@ -115,31 +121,56 @@ def text_segments(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(cut, "text_key long, start long, size long, anchor long, digest long, times long")
 
 
-def _matched(segments: DataFrame, length: int) -> DataFrame:
+def sorting_shards(batches: Iterator[pa.RecordBatch], shard: int) -> Iterator[tuple[list, list, list]]:
+    """Anchors, digests and pieces in the order of their anchors, ``shard`` bytes at a time but no anchor apart."""
+    held, size = [], 0
+    for batch in batches:
+        for row in zip(*(c.to_pylist() for c in batch.columns)):
+            if size >= shard and row[0] != held[-1][0]:
+                yield tuple(map(list, zip(*held)))
+                held, size = [], 0
+            held.append(row)
+            size += len(row[2])
+    if held:
+        yield tuple(map(list, zip(*held)))
+
+
+def _sorted_matches(segments: DataFrame, length: int, shard: int) -> DataFrame:
     """(anchor, digest, from, to): stretches of windows in ``segments`` that begin elsewhere, too."""
     names = ["anchor", "digest", "from", "to"]
 
-    def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
-        if held is None or not len(held):
-            return
-        pieces = held["piece"].to_pylist()
-        ends = np.cumsum([len(p) for p in pieces])
-        found = repeated_starts(np.frombuffer(b"".join(pieces), np.uint8), ends, length)
-        owner = np.searchsorted(ends, found, "right")
-        first = np.r_[True, (np.diff(found) > 1) | (np.diff(owner) > 0)][: len(found)]
-        a, b = found[first], found[np.r_[first[1:], True][: len(found)]]
-        own = owner[first]
-        begin = np.r_[0, ends[:-1]][own]
-        columns = [held["anchor"].to_numpy()[own], held["digest"].to_numpy()[own], a - begin, b - begin + length]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
-
-    return segments.repartition("anchor").select("anchor", "digest", "piece").mapInArrow(
-        sort_shard, "anchor long, digest long, from long, to long"
+    def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for anchors, digests, pieces in sorting_shards(batches, shard):
+            ends = np.cumsum([len(p) for p in pieces])
+            found = repeated_starts(np.frombuffer(b"".join(pieces), np.uint8), ends, length)
+            owner = np.searchsorted(ends, found, "right")
+            first = np.r_[True, (np.diff(found) > 1) | (np.diff(owner) > 0)][: len(found)]
+            a, b = found[first], found[np.r_[first[1:], True][: len(found)]]
+            own = owner[first]
+            begin = np.r_[0, ends[:-1]][own]
+            columns = [np.array(anchors)[own], np.array(digests)[own], a - begin, b - begin + length]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+
+    return segments.repartition("anchor").sortWithinPartitions("anchor").select("anchor", "digest", "piece").mapInArrow(
+        sort_shards, "anchor long, digest long, from long, to long"
     )
 
 
-def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
+def _counted_matches(segments: DataFrame, length: int) -> DataFrame:
+    """The same as ``_sorted_matches`` for anchors of any size, by the digest of every window."""
+    places = F.explode(F.sequence(F.lit(0), F.length("piece") - length)).alias("at")
+    window = F.xxhash64(F.substring("piece", F.col("at") + 1, F.lit(length))).alias("window")
+    windows = segments.select("anchor", "digest", "piece", places).select("anchor", "digest", "at", window)
+    repeated = windows.groupBy("anchor", "window").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
+    matched = staged(windows.join(repeated, ["anchor", "window"]).select("anchor", "digest", "at"), "repeats")
+    before = F.row_number().over(W.partitionBy("anchor", "digest").orderBy("at"))
+    stretches = matched.withColumn("stretch", F.col("at") - before).groupBy("anchor", "digest", "stretch")
+    return stretches.agg(
+        F.min("at").cast("long").alias("from"), (F.max("at") + length).cast("long").alias("to")
+    ).drop("stretch")
+
+
+def repeated_ranges(docs: DataFrame, length: int = 200, shard: int = SHARD) -> DataFrame:
     """(text_key, ranges): the byte ranges of each text that repeated strings cover, unmerged."""
     ship_package(docs.sparkSession)
     every = staged(text_segments(docs, length), "repeats")
@@ -147,12 +178,16 @@ def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
     hits = staged(every.join(shared, "anchor"), "repeats")
     place = F.min(F.struct("text_key", "start", "size")).alias("place")
     distinct = staged(hits.groupBy("anchor", "digest").agg(F.count("*").alias("n"), place), "repeats")
-    mixed = distinct.groupBy("anchor").agg(F.min("n").alias("fewest")).filter("fewest = 1")
-    edges = distinct.join(mixed.select("anchor"), "anchor").select("anchor", "digest", "place.*")
+    crowded = (F.sum("place.size") > shard).alias("crowded")
+    mixed = distinct.groupBy("anchor").agg(F.min("n").alias("fewest"), crowded).filter("fewest = 1")
+    edges = distinct.join(mixed.select("anchor", "crowded"), "anchor").select("anchor", "crowded", "digest", "place.*")
     piece = F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1, F.col("size").cast("int")).alias("piece")
-    by_text = edges.groupBy("text_key").agg(F.collect_list(F.struct("anchor", "digest", "start", "size")).alias("edges"))
+    by_text = edges.groupBy("text_key").agg(F.collect_list(F.struct("anchor", "crowded", "digest", "start", "size")).alias("edges"))
     one_text = docs.join(by_text, "text_key").select("text", F.explode("edges").alias("e")).select("e.*", "text")
-    matched = staged(_matched(one_text.select("anchor", "digest", piece), length).distinct(), "repeats")
+    pieces = staged(one_text.select("anchor", "crowded", "digest", piece), "repeats")
+    by_order = _sorted_matches(pieces.filter("not crowded"), length, shard)
+    by_digest = _counted_matches(pieces.filter("crowded"), length)
+    matched = staged(by_order.unionByName(by_digest).distinct(), "repeats")
     whole = distinct.filter("n > 1").select("anchor", "digest", F.lit(0).cast("long").alias("from"), F.col("place.size").alias("to"))
     alone = distinct.filter("n = 1").select("anchor", "digest")
     ranges = whole.unionByName(matched.join(alone, ["anchor", "digest"], "left_semi"))
@@ -163,11 +198,11 @@ def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
     )
 
 
-def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 200, shard: int = SHARD) -> DataFrame:
     """``docs`` with a struct column ``_kept``: (n_bytes, n_removed, n_spans, bytes) of each row."""
     text = F.coalesce(docs["text"], F.lit(""))
     keyed = docs.withColumn("_text_key", F.xxhash64(docs["doc_id"], text))
-    ranges = repeated_ranges(keyed.select(F.col("_text_key").alias("text_key"), text.alias("text")), length)
+    ranges = repeated_ranges(keyed.select(F.col("_text_key").alias("text_key"), text.alias("text")), length, shard)
 
     @F.arrow_udf("n_bytes long, n_removed long, n_spans long, bytes binary")
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
