@@ -3,10 +3,11 @@
 E-mail addresses, IP addresses, payment cards and phone numbers are found by format and check
 (ranges, Luhn sum, number of digits) and always reported. Credentials have no fixed format. For
 them, two generators propose every assigned value (``name = value``) and every long token that
-mixes letters and digits; the two may overlap. Gradient-boosted trees score a candidate by its
-format (length, digits, hexadecimal, capitals) and context (assignment, quotes). They learn from
-candidates that say what they are (after a name like password, token, secret or key), and the
-threshold is calibrated so that a stated share of what it selects is right.
+mixes letters and digits; the two may overlap. Candidates that say what they are, by a name like
+password, token, secret or key before them or as an access key id, are always reported.
+Gradient-boosted trees learn from these and score the others by format (length, digits,
+hexadecimal, capitals) and context (assignment, quotes); the threshold is calibrated so that a
+stated share of what it selects is right.
 
 Features are a few classes each, so the whole corpus boils down to at most some hundred weighted
 feature combinations: all candidates of all documents are learned from, and the selected
@@ -36,7 +37,7 @@ PART = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 KINDS = ("email", "ip", "card", "phone")
 
 ASSIGNED = r"""(?<![A-Za-z0-9_])[A-Za-z_]{2,24}+["']?+ {0,2}+[=:] {0,2}+["']?+[A-Za-z0-9_+/-]{8,}+"""
-MIXED = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9]++[A-Za-z])[A-Za-z0-9]{16,}+"
+MIXED = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{16,}+"
 NAMED_BEFORE = r"(?i)(?:password|passwd|pwd|token|secret|key)[\"']?\s*[=:]?\s*[\"']?$"
 #: Access key ids of a large cloud provider announce themselves.
 KEY_ID = "^AKIA[0-9A-Z]{16}$"
@@ -130,13 +131,12 @@ def personal_spans(docs: DataFrame, precision: float = 0.9) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     span = lambda kind: lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
     base = F.concat(*[F.transform(spans, span(kind)) for kind, spans in format_spans(text).items()])
-    rows = docs.select("doc_id", base.alias("base"), (_candidates(text) if codes else F.array()).alias("candidates"))
-    if not codes:
-        return rows.select("doc_id", "base", F.filter("base", lambda s: F.lit(False)).alias("added"))
+    rows = docs.select("doc_id", base.alias("base"), _candidates(text).alias("candidates"))
+    selected = lambda s: F.array_contains(F.array(*map(F.lit, codes)), s["code"]) if codes else F.lit(False)
     overlaps = lambda s, b: (b["start"] < s["end"]) & (s["start"] < b["end"])
     chosen = F.filter(
         "candidates",
-        lambda s: F.array_contains(F.array(*map(F.lit, codes)), s["code"]) & ~F.exists("base", lambda b: overlaps(s, b)),
+        lambda s: (s["named"] | selected(s)) & ~F.exists("base", lambda b: overlaps(s, b)),
     )
     return rows.select("doc_id", "base", F.array_sort(F.array_distinct(F.transform(chosen, span("secret")))).alias("added"))
 
