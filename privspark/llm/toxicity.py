@@ -1,8 +1,9 @@
 """Toxicity: a convolutional text classifier trained on labelled documents, then run over the corpus.
 
-The model sees words only. It is fitted on the driver on a bounded sample of labelled documents
-(``max_rows``, drawn by hash) and scores every whole text on the executors. Part of the sample is
-held back from fitting and calibrates the scores and one threshold per language.
+The model sees words only. One task fits it on a sample of labelled documents, drawn by hash and
+bounded in rows and in words; the driver sees the fitted model alone, about 8 MB. Every whole text is
+scored on the executors. Part of the sample is held back from fitting and calibrates the scores and
+one threshold per language.
 
 Nulls and repeats: a missing or empty text has no words and gets the score of that. Unlabelled
 rows and labels without a document are not learned from; several labels of one document count as
@@ -11,20 +12,36 @@ toxic if one of them says so. Without labelled documents all scores are 0.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
-from privspark.llm.tables import read_corpus_table
+from privspark.llm.tables import read_corpus_table, staged
 from privspark.llm.text_cnn import TextCnn, word_ids
 from privspark.session import ship_package
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 24000) -> TextCnn | None:
-    """Fit and calibrate a classifier on up to ``max_rows`` labelled documents.
+def fitted(words: list[np.ndarray], toxic: np.ndarray, langs: list[str | None]) -> TextCnn:
+    """A classifier fitted on four rows in five and calibrated on the fifth."""
+    held = np.arange(len(words)) % 5 == 4
+    model = TextCnn()
+    model.fit([w for w, h in zip(words, held) if not h], toxic[~held])
+    if held.any():
+        model.calibrate([w for w, h in zip(words, held) if h], toxic[held], [g for g, h in zip(langs, held) if h])
+    return model
+
 
-    ``docs`` has doc_id, text and lang, ``labels`` has doc_id and toxic.
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 24_000, max_words: int = 16_000_000) -> TextCnn | None:
+    """Fit and calibrate a classifier on labelled documents.
+
+    ``docs`` has doc_id, text and lang, ``labels`` has doc_id and toxic. At most ``max_rows``
+    documents with ``max_words`` words in all are learned from. A document that alone holds over a
+    hundredth of these words is not.
     """
     ship_package(docs.sparkSession)
 
@@ -32,26 +49,32 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 24000) ->
     def ids(texts: pa.Array) -> pa.Array:
         return pa.array([word_ids(t.as_py()) for t in texts], pa.list_(pa.int32()))
 
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, toxic, langs = [], [], []
+        for batch in batches:
+            words += [np.array(x.values) for x in batch["ids"]]
+            toxic += batch["toxic"].to_pylist()
+            langs += batch["lang"].to_pylist()
+        if words:
+            model = fitted(words, np.array(toxic, np.float32), langs)
+            yield pa.record_batch([pa.array([pickle.dumps(model)])], ["model"])
+
+    drawn = F.xxhash64("doc_id")
     sample = (
         labels.filter("toxic in (0, 1)")
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .orderBy(drawn, "doc_id")
         .limit(max_rows)
     )
     texts = docs.select("doc_id", "text", "lang").join(F.broadcast(sample), "doc_id")
-    rows = texts.select("doc_id", "lang", "toxic", ids("text").alias("ids")).toArrow().sort_by("doc_id")
-    if not len(rows):
-        return None
-    words = [np.array(x.values) for x in rows["ids"]]
-    toxic = rows["toxic"].to_numpy().astype(np.float32)
-    langs = rows["lang"].to_pylist()
-    held = np.arange(len(words)) % 5 == 4
-    model = TextCnn()
-    model.fit([w for w, h in zip(words, held) if not h], toxic[~held])
-    if held.any():
-        model.calibrate([w for w, h in zip(words, held) if h], toxic[held], [g for g, h in zip(langs, held) if h])
-    return model
+    coded = staged(texts.select("doc_id", "lang", "toxic", ids("text").alias("ids")), "toxicity")
+    sizes = coded.groupBy("doc_id").agg(F.sum(F.size("ids")).alias("words")).filter(F.col("words") <= max_words // 100)
+    upto = F.sum("words").over(W.orderBy(drawn, "doc_id"))
+    chosen = sizes.withColumn("upto", upto).filter(F.col("upto") <= max_words).select("doc_id")
+    ordered = coded.join(F.broadcast(chosen), "doc_id").coalesce(1).sortWithinPartitions("doc_id", F.xxhash64("ids"))
+    model = ordered.mapInArrow(fit, "model binary").first()
+    return None if model is None else pickle.loads(model["model"])
 
 
 def toxicity_score(model: TextCnn | None, text: Column) -> Column:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from privspark.llm.neighbours import nearest_neighbours
-from privspark.llm.toxicity import toxicity_score, train_toxicity, without_toxic
+from privspark.llm.toxicity import toxicity_report, toxicity_score, train_toxicity, without_toxic
 
 
 def test_classifier_finds_unseen_toxic_documents(spark, no_docs):
@@ -33,6 +34,28 @@ def test_classifier_finds_unseen_toxic_documents(spark, no_docs):
     assert without_toxic(no_docs, model).count() == 0
 
 
+def test_classifier_learns_from_bounded_words(spark):
+    """Made-up texts: one document over the bound and those beyond it change nothing."""
+    few = [(i, f"fine words number {i} " + "bad" * (i % 2), "en", i % 2) for i in range(200)]
+    table = lambda rows: spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    known, more = table(few), table([*few, (900, "fine " * 500, "en", 1)])
+    a, b = (train_toxicity(t, t.select("doc_id", "toxic"), max_words=5000) for t in (known, more))
+    assert np.array_equal(a.words, b.words) and a.thresholds == b.thresholds
+    c = train_toxicity(known, known.select("doc_id", "toxic"), max_words=400)
+    assert not np.array_equal(a.words, c.words)
+
+
+def test_report_never_learns_held_out_labels(spark, sf0001, tmp_path):
+    docs, labels = (spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("documents", "labels"))
+    held = (F.crc32(F.col("doc_id").cast("string")) % 4 == 2) & F.col("toxic").isNotNull()
+    for name, other in (("same", F.col("toxic")), ("turned", F.when(held, 1 - F.col("toxic")).otherwise(F.col("toxic")))):
+        docs.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        labels.withColumn("toxic", other).write.parquet(f"{tmp_path}/{name}/labels.parquet")
+    same, turned = (sorted(map(tuple, toxicity_report(spark, f"{tmp_path}/{name}").collect())) for name in ("same", "turned"))
+    assert same == turned and len(same) == docs.count()
+    assert {r[1] for r in same} == {True, False}
+
+
 def test_neighbours_match_exhaustive_search(spark):
     rng = np.random.default_rng(1)
     data = [(i, v.tolist(), "x") for i, v in enumerate(rng.normal(size=(3000, 16)) * rng.uniform(0.5, 2, (3000, 1)))]
