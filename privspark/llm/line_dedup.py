@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from privspark.llm.cuckoo import CuckooFilter
+from privspark.llm.group_join import join_groups
 from privspark.llm.tables import read_corpus_table, staged
 from privspark.session import ship_package
 
@@ -159,11 +160,9 @@ class LineIndex:
 
 def dropped_lines(lines: DataFrame, index: LineIndex, min_docs: int = 3) -> DataFrame:
     """(doc_id, _lost_keys): the keys of the lines that each document loses."""
-    repeated = index.references.filter(F.col("refs") >= min_docs).select("key")
-    keepers = staged(
-        lines.join(repeated, "key").groupBy("key").agg(F.max("doc_id").alias("keeper")), "line-keepers"
-    )
-    losing = lines.join(keepers, "key").filter("doc_id < keeper")
+    repeated = index.references.filter(F.col("refs") >= min_docs).select("key", "refs")
+    keepers = staged(lines.groupBy("key").agg(F.max("doc_id").alias("keeper")).join(repeated, "key"), "line-keepers")
+    losing = join_groups(lines, keepers, ["key"], "refs").filter("doc_id < keeper")
     return losing.groupBy("doc_id").agg(F.collect_list("key").alias("_lost_keys"))
 
 

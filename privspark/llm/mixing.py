@@ -100,7 +100,7 @@ def mixing_plan(
     running = W.partitionBy("_source").orderBy("_slice")
     reached = (
         slices.withColumn("_upto", F.sum("_words").over(running))
-        .join(targets.select("_source", "_rest"), "_source")
+        .join(targets.filter("_rest > 0").select("_source", "_rest"), "_source")
         .filter(F.col("_upto") > F.col("_rest"))
         .groupBy("_source")
         .agg(F.min(F.struct("_slice", (F.col("_upto") - F.col("_words")).alias("_below"), "_rest")).alias("_m"))
