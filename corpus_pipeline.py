@@ -21,16 +21,22 @@ from privspark.llm.toxicity import train_toxicity, without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the classifier does not reject."""
+    """Documents that the classifier does not reject; missing and empty texts are judged like others."""
     return without_toxic(docs, train_toxicity(docs, read_corpus_table(spark, root, "labels")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the lines that many of them share; ``n_chars`` follows the new text."""
-    kept = deduplicated_lines(docs).withColumn("text", F.when(F.col("text").isNotNull(), F.col("_kept.text")))
+    """Documents without the lines that many of them share; ``n_chars`` follows the new text.
+
+    Missing texts stay missing, and rows without a doc_id keep all their lines.
+    """
+    others = [docs[c] for c in docs.columns if c not in ("doc_id", "text")]
+    kept = deduplicated_lines(docs.select("doc_id", "text", F.struct(F.lit(0).alias("-"), *others).alias("others")))
+    text = F.when(F.col("text").isNotNull(), F.col("_kept.text"))
+    new = {"doc_id": F.col("doc_id"), "text": text}
     if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(docs.columns)
+        new["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return kept.select(*[new.get(c, F.col("others")[c]).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -44,12 +50,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The corpus mixed to its source weights; documents taken twice are two rows."""
+    """The corpus mixed to its source weights; documents taken twice are two rows.
+
+    Documents without a source are a source of their own.
+    """
     return mixed_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The pieces of all documents in training sequences."""
+    """The pieces of all documents in training sequences; a missing text counts as empty."""
     return packing_report(pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
 
 
