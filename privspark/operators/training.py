@@ -1,32 +1,41 @@
-"""Distributed training of linear classifiers, private or not, with many models per scan.
-
-A training step is one Spark job: every partition computes NumPy gradient sums for the rows it
-holds (with per-example clipping when private), Spark sums them per model, and only the summed
-gradient (the size of the model) comes back to the driver, which adds the noise and updates the
-weights. Several models (teachers of an ensemble, points of an experiment grid) are trained by
-the same scans: each row contributes to the models of its group. Mini-batches are Poisson
-samples drawn from a keyed hash of (seed, model, step, example id), so a retried task draws the
-same batch.
+"""Training of linear classifiers in mini-batches, private or not, many models side by side.
+
+Which rows take part in which step is drawn before training: every row joins every step with the
+sampling rate's probability, independently, as DP-SGD accounting assumes. Since the steps of a row
+follow each other at geometric distances, this costs one draw per participation. Rows are then dealt
+to their models and sorted by step, so one epoch is one Spark job that reads about as many rows as
+there are, and a step touches its own rows only. A task holds one mini-batch and the weights; it never
+holds a model's data. Draws and noise are keyed by (seed, model, step, row), so a retried task repeats
+them exactly, and a lost executor costs one epoch at most.
+
+Steps depend on each other, so the steps of one sequence run in one task. Non-private models are
+therefore trained as several replicas on disjoint rows, whose weights are averaged after every epoch;
+their number grows with the data. A private model is one sequence, because its accounting is over
+steps that sample all rows.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass, field, replace
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from privspark.session import ship_package
 
-ROWS_PER_PARTITION = 20_000
-# Up to this many input partitions, per-partition partial sums are added without a shuffle.
-DIRECT_SUM_PARTITIONS = 4
+#: Rows that one replica of a non-private model learns from per epoch.
+REPLICA_ROWS = 500_000
+JOB_STEPS = 30
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -50,7 +59,11 @@ def keyed_uniform(seed: int, model: int, step: int, ids: np.ndarray) -> np.ndarr
 
 @dataclass
 class Model:
-    """A softmax-regression model trained on the rows of one group."""
+    """A softmax-regression model trained on the rows of one group.
+
+    ``epoch`` is the number of steps that run in one job, ``replicas`` the number of copies that
+    learn from disjoint rows; ``sample_rate`` is the rate within a copy's rows.
+    """
 
     model_id: int
     group: str
@@ -63,7 +76,8 @@ class Model:
     noise_multiplier: float = 0.0
     expected_batch: float | None = None
     steps: int = 1
-    seed: int = 0
+    epoch: int = 1
+    replicas: int = 1
     weights: np.ndarray = field(default=None)
     velocity: np.ndarray = field(default=None)
 
@@ -74,6 +88,21 @@ class Model:
         if self.velocity is None:
             self.velocity = np.zeros(size)
 
+    @property
+    def rows(self) -> tuple:
+        """What decides which rows a model sees at which step; models that share it share batches."""
+        return self.group, self.sample_rate, self.epoch, self.replicas
+
+
+def schedule(rows: int, batch: int, replica_rows: int = REPLICA_ROWS) -> dict:
+    """Sampling rate, steps per job and replicas of a non-private model with ``rows`` rows.
+
+    A job runs one epoch, or ``JOB_STEPS`` steps if that is more: a job reads few rows then.
+    """
+    replicas = max(1, math.ceil(rows / replica_rows))
+    rate = min(1.0, batch * replicas / max(rows, 1))
+    return {"sample_rate": rate, "epoch": max(JOB_STEPS, math.ceil(1 / rate)), "replicas": replicas}
+
 
 def _softmax(z: np.ndarray) -> np.ndarray:
     z = z - z.max(axis=1, keepdims=True)
@@ -117,59 +146,124 @@ def _frames(batches, group_col: str):
             yield pdf
 
 
-def gradient_step(
-    data: DataFrame, models: list[Model], step: int, group_col: str, partitions: int | None = None
-) -> dict[int, tuple[np.ndarray, float, int]]:
-    """One distributed pass: per model, the summed gradient over its sampled rows.
+def drawn_steps(ids: np.ndarray, rate: float, steps: int, seed: int, epoch: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(positions in ``ids``, steps) of all participations in ``steps`` steps, each with probability ``rate``."""
+    rows, at = np.arange(len(ids)), np.full(len(ids), -1.0)
+    for draw in range(steps):
+        if rate < 1.0:
+            at = at + np.floor(np.log(keyed_uniform(seed, epoch, draw, ids[rows])) / math.log1p(-rate))
+        at = at + 1
+        rows, at = rows[at < steps], at[at < steps]
+        if not len(rows):
+            return
+        yield rows, at.astype(np.int32)
 
-    Each task emits one partial sum per model and pandas batch; Spark adds them per model.
-    """
-    active = [m for m in models if step < m.steps]
-    spec = {m.model_id: (m.group, m.weights, m.classes, m.clip, m.sample_rate, m.seed) for m in active}
 
-    def grads(batches):
-        for pdf in _frames(batches, group_col):
-            for group, part in pdf.groupby(group_col):
-                x = np.stack(part["features"].to_numpy()).astype(np.float64)
-                y = part["label"].to_numpy().astype(np.int64)
-                ids = part["example_id"].to_numpy()
-                for mid, (g, w, k, clip, q, seed) in spec.items():
-                    if g != group:
-                        continue
-                    keep = keyed_uniform(seed, mid, step, ids) < q if q < 1.0 else np.ones(len(ids), bool)
-                    if not keep.any():
-                        continue
-                    gsum, loss, n = batch_gradient(x[keep], y[keep], w, k, clip)
-                    yield pd.DataFrame({"model_id": [mid], "grad": [gsum], "loss": [loss], "n": [n]})
+def participations(data: DataFrame, models: list[Model], group_col: str, seed: int, epoch: int) -> DataFrame:
+    """(cohort, replica, step, features, label): the rows of an epoch, once for each step they join.
+
+    A cohort is a set of models that share group, rate and steps; ``cohort`` is its place in the
+    order in which these first appear in ``models``.
+    """
+    cohorts = list(dict.fromkeys(m.rows for m in models))
+    known = pa.array([c[0] for c in cohorts])
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["example_id"].to_numpy()
+            groups = batch["group"].cast(known.type)
+            for cohort, (group, rate, steps, replicas) in enumerate(cohorts):
+                own = np.flatnonzero(pc.equal(groups, group).fill_null(False).to_numpy(zero_copy_only=False))
+                for rows, at in drawn_steps(ids[own], rate, steps, seed + cohort, epoch):
+                    taken = batch.select(["features", "label"]).take(pa.array(own[rows]))
+                    replica = (keyed_uniform(seed, -1, 0, ids[own[rows]]) * replicas).astype(np.int32)
+                    columns = [pa.array(np.full(len(rows), cohort, np.int32)), pa.array(replica), pa.array(at), *taken.columns]
+                    yield pa.record_batch(columns, ["cohort", "replica", "step", "features", "label"])
 
     ship_package(data.sparkSession)
-    parts = data.mapInPandas(grads, "model_id long, grad array<double>, loss double, n long")
-    if partitions is not None and partitions <= DIRECT_SUM_PARTITIONS:
-        # a handful of partitions yields a handful of model-sized partial sums: add them here
-        # instead of paying a shuffle stage per step
-        out: dict[int, tuple[np.ndarray, float, int]] = {}
-        for r in parts.collect():
-            g, loss, n = out.get(r["model_id"], (0.0, 0.0, 0))
-            out[r["model_id"]] = (np.asarray(r["grad"]) + g, loss + r["loss"], n + r["n"])
-        return out
-    summed = parts.groupBy("model_id").agg(
-        Summarizer.sum(array_to_vector("grad")).alias("g"), F.sum("loss").alias("loss"), F.sum("n").alias("n")
-    )
-    return {r["model_id"]: (r["g"].toArray(), r["loss"], r["n"]) for r in summed.collect()}
+    rows = data.select("example_id", F.col(group_col).alias("group"), "features", F.col("label").cast("int").alias("label"))
+    kind = rows.schema["features"].dataType.simpleString()
+    return rows.mapInArrow(draw, f"cohort int, replica int, step int, features {kind}, label int")
+
 
+def _step_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], int, np.ndarray, np.ndarray]]:
+    """((cohort, replica), step, features, labels) for each stretch of sorted rows that share them."""
+    for batch in batches:
+        keys = np.stack([batch[c].to_numpy() for c in ("cohort", "replica", "step")], axis=1)
+        edges = np.r_[0, np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, len(keys)]
+        for a, b in zip(edges[:-1], edges[1:]) if len(keys) else ():
+            x = batch["features"].slice(a, b - a).flatten().to_numpy(zero_copy_only=False)
+            yield (int(keys[a, 0]), int(keys[a, 1])), int(keys[a, 2]), x.reshape(b - a, -1).astype(float), batch["label"].slice(a, b - a).to_numpy()
 
-def apply_update(m: Model, grad_sum: np.ndarray | None, n: int, rng: np.random.Generator) -> None:
-    """Average (or noise and average) the gradient, then a momentum step: v = mu v + g; w -= lr v."""
-    size = m.weights.shape[0]
-    g = np.zeros(size) if grad_sum is None else grad_sum
-    if m.clip is not None:
-        g = g + rng.normal(0.0, m.noise_multiplier * m.clip, size)
-        denom = m.expected_batch or max(n, 1)
-    else:
-        denom = max(n, 1)
-    g = g / denom
-    m.velocity = m.momentum * m.velocity + g
-    m.weights = m.weights - m.lr * m.velocity
+
+def _noise(m: Model, seed: int, epoch: int, step: int) -> np.ndarray:
+    if m.clip is None:
+        return np.zeros(len(m.weights))
+    return np.random.default_rng([seed, m.model_id, epoch, step]).normal(0.0, m.noise_multiplier * m.clip, len(m.weights))
+
+
+def run_epoch(models: list[Model], rows: Iterator[tuple[int, np.ndarray, np.ndarray]], seed: int, epoch: int) -> list[tuple[Model, float, int]]:
+    """Train ``models`` on (step, features, labels) in the order of steps: new model, summed loss, rows seen.
+
+    Steps without rows count as well: a private model adds its noise in every step.
+    """
+    models, losses, seen = [replace(m) for m in models], np.zeros(len(models)), 0
+    following = next(rows, None)
+    for step in range(max(m.epoch for m in models)):
+        sums, n = [np.zeros(len(m.weights)) for m in models], 0
+        while following is not None and following[0] == step:
+            _, x, y = following
+            for i, m in enumerate(models):
+                gradient, loss, _ = batch_gradient(x, y, m.weights, m.classes, m.clip)
+                sums[i] += gradient
+                losses[i] += loss
+            n += len(y)
+            following = next(rows, None)
+        seen += n
+        for m, g in zip(models, sums):
+            if epoch * m.epoch + step < m.steps:
+                mean = (g + _noise(m, seed, epoch, step)) / (m.expected_batch or max(n, 1))
+                m.velocity = m.momentum * m.velocity + mean
+                m.weights = m.weights - m.lr * m.velocity
+    return [(m, float(loss), seen) for m, loss in zip(models, losses)]
+
+
+def train_epoch(data: DataFrame, models: list[Model], group_col: str, seed: int, epoch: int) -> list[tuple[Model, float, int]]:
+    """One job: every model after ``epoch``, replicas averaged, with the loss and rows of its batches."""
+    cohorts = [[m for m in models if m.rows == rows] for rows in dict.fromkeys(m.rows for m in models)]
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (cohort, _), rows in groupby(_step_rows(batches), lambda r: r[0]):
+            for m, loss, n in run_epoch(cohorts[cohort], (r[1:] for r in rows), seed, epoch):
+                state = np.concatenate([m.weights, m.velocity])
+                yield pa.RecordBatch.from_pylist([{"model_id": m.model_id, "state": state, "loss": loss, "n": n}])
+
+    order = ["cohort", "replica", "step"]
+    rows = participations(data, models, group_col, seed, epoch).repartition("cohort", "replica").sortWithinPartitions(*order)
+    fitted = rows.mapInArrow(fit, "model_id long, state array<double>, loss double, n long").groupBy("model_id")
+    means = fitted.agg(Summarizer.mean(array_to_vector("state")).alias("state"), F.sum("loss").alias("loss"), F.sum("n").alias("n"))
+    found = {r["model_id"]: r for r in means.collect()}
+    out = []
+    for m in models:
+        if m.model_id in found:
+            weights, velocity = np.split(found[m.model_id]["state"].toArray(), 2)
+            out.append((replace(m, weights=weights, velocity=velocity), found[m.model_id]["loss"], found[m.model_id]["n"]))
+        else:
+            out += run_epoch([m], iter(()), seed, epoch)
+    return out
+
+
+def train(data: DataFrame, models: list[Model], group_col: str, seed: int) -> list[list[tuple[Model, float, int]]]:
+    """Train all models for their steps. Updates ``models`` and returns their state after each epoch.
+
+    Every epoch reads ``data`` (example_id, group, features, label) once; persist it.
+    """
+    history = []
+    while active := [m for m in models if len(history) * m.epoch < m.steps]:
+        history.append(train_epoch(data, active, group_col, seed, len(history)))
+        for m, (trained, _, _) in zip(active, history[-1]):
+            m.weights, m.velocity = trained.weights, trained.velocity
+    return history
 
 
 def evaluate(data: DataFrame, models: list[Model], group_col: str) -> dict[int, tuple[int, int]]:
@@ -214,47 +308,6 @@ def predict_proba(data: DataFrame, models: list[Model], group_col: str) -> DataF
     return data.mapInPandas(score, "model_id long, example_id long, probs array<double>")
 
 
-def train(
-    data: DataFrame,
-    models: list[Model],
-    group_col: str,
-    noise_seed: int,
-    test: DataFrame | None = None,
-    steps_per_epoch: dict[int, int] | None = None,
-    on_epoch=None,
-) -> None:
-    """Train all models for their number of steps; optionally evaluate at each epoch end.
-
-    The training rows are persisted once, in partitions of about ``ROWS_PER_PARTITION`` rows
-    (never more partitions than the input had), so every step scans cached data with a task
-    count proportional to the data rather than a fixed fan-out.
-    """
-    rows = data.count()
-    parts = max(1, min(data.rdd.getNumPartitions(), math.ceil(rows / ROWS_PER_PARTITION)))
-    data = data.coalesce(parts).persist()
-    try:
-        _train_loop(data, models, group_col, noise_seed, test, steps_per_epoch, on_epoch, parts)
-    finally:
-        data.unpersist()
-
-
-def _train_loop(data, models, group_col, noise_seed, test, steps_per_epoch, on_epoch, partitions) -> None:
-    rng = np.random.default_rng(noise_seed)
-    horizon = max(m.steps for m in models)
-    for step in range(horizon):
-        sums = gradient_step(data, models, step, group_col, partitions)
-        for m in models:
-            if step < m.steps:
-                g, _, n = sums.get(m.model_id, (None, 0.0, 0))
-                apply_update(m, g, n, rng)
-        if test is not None and steps_per_epoch and on_epoch is not None:
-            ending = [m for m in models if step < m.steps and (step + 1) % steps_per_epoch[m.model_id] == 0]
-            if ending:
-                scores = evaluate(test, ending, group_col)
-                losses = {m.model_id: sums.get(m.model_id, (None, float("nan"), 0)) for m in ending}
-                on_epoch(ending, (step + 1), scores, losses)
-
-
 def logistic_margin(features: Column, weights: list[float]) -> Column:
     w = F.array(*[F.lit(float(v)) for v in weights])
     return F.aggregate(F.zip_with(features, w, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
@@ -292,18 +345,10 @@ def clipped_logistic_gradients(df: DataFrame, weights: list[float], clip: float,
 def sum_positions(grads: DataFrame) -> DataFrame:
     """Sum equal-length arrays position by position: (pos, grad, n).
 
-    Exploded values are summed partially within each partition, so the shuffle carries one
-    row per position per partition.
+    Whole arrays are added within each partition, so the shuffle carries one array per partition.
     """
-    per_pos = grads.select(F.posexplode("g").alias("pos", "v")).groupBy("pos").agg(F.sum("v").alias("grad"), F.count("v").alias("n"))
-    return per_pos.select(F.col("pos").cast("int"), "grad", F.col("n").cast("long"))
-
-
-def logistic_loss(df: DataFrame, weights: list[float]) -> float:
-    """Mean log(1 + exp(-y w.x)) over the rows (stable softplus)."""
-    z = -F.col("y").cast("double") * logistic_margin(F.col("features"), weights)
-    softplus = F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
-    return float(df.agg(F.avg(softplus)).first()[0] or 0.0)
+    sums = grads.groupBy().agg(Summarizer.sum(array_to_vector("g")).alias("g"), F.count("g").alias("n")).filter("n > 0")
+    return sums.select(F.posexplode(vector_to_array("g")).alias("pos", "grad"), "n").select("pos", "grad", "n")
 
 
 @lru_cache(maxsize=64)

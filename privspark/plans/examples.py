@@ -29,16 +29,18 @@ def validity(df: DataFrame) -> tuple[Column, Column]:
     return F.coalesce(ok, F.lit(False)), reason
 
 
-def valid_examples(spark: SparkSession, root: str, wanted: Column | None = None) -> DataFrame:
-    """Valid raw examples, one row per example_id; ``wanted`` picks rows at the scan.
+def valid_examples(
+    spark: SparkSession, root: str, wanted: Column | None = None, table: str = "examples", key: str = "example_id"
+) -> DataFrame:
+    """Valid raw images of ``table``, one row per ``key``; ``wanted`` picks rows at the scan.
 
     Repeated rows are copies, so filtering before the de-duplication keeps the result and lets
     the filters reach Parquet and the shuffle carry wanted rows only.
     """
-    raw = read_table(spark, root, "examples")
+    raw = read_table(spark, root, table)
     raw = raw if wanted is None else raw.where(wanted)
     ok, _ = validity(raw)
-    return raw.where(ok).dropDuplicates(["example_id"])
+    return raw.where(ok).dropDuplicates([key])
 
 
 def scaled(df: DataFrame) -> DataFrame:
@@ -119,10 +121,11 @@ SELECT dataset, channel, count(*)::BIGINT AS pixels, avg(v) AS mean, stddev_pop(
 """
 
 
-def normalize(df: DataFrame, stats: DataFrame) -> DataFrame:
-    """(x - mean) / std per channel, with the training constants of the example's dataset.
+def normalize(df: DataFrame, stats: DataFrame, how: str = "inner") -> DataFrame:
+    """(x - mean) / std per channel, with the constants of the example's dataset.
 
-    A channel that is constant in training carries no information and becomes 0.
+    A channel that is constant where the constants come from is only centred. With ``how="left"``
+    images of a dataset without constants stay as they are.
 
     The constants table has one row per dataset and channel, so it is broadcast; each
     example's features are normalized with an indexed transform.
@@ -130,12 +133,12 @@ def normalize(df: DataFrame, stats: DataFrame) -> DataFrame:
     consts = stats.groupBy("dataset").agg(
         F.array_sort(F.collect_list(F.struct("channel", "mean", "std"))).alias("c")
     )
-    j = df.join(F.broadcast(consts), "dataset")
+    j = df.join(F.broadcast(consts), "dataset", how)
     hw = F.size("features") / F.size("c")
 
     def centred(v: Column, i: Column) -> Column:
         const = F.col("c")[F.floor(i / hw).cast("int")]
-        return F.when(const["std"] > 0, (v - const["mean"]) / const["std"]).otherwise(0.0).cast("float")
+        return ((v - const["mean"]) / F.when(const["std"] > 0, const["std"]).otherwise(1.0)).cast("float")
 
-    feats = F.transform("features", centred)
+    feats = F.when(F.col("c").isNull(), F.col("features")).otherwise(F.transform("features", centred))
     return j.withColumn("features", feats).drop("c")

@@ -9,6 +9,9 @@ import logging
 import math
 import secrets
 import time
+from dataclasses import replace
+from functools import reduce
+from itertools import product, zip_longest
 
 import numpy as np
 from pyspark.errors import AnalysisException
@@ -101,35 +104,83 @@ def train_rdp_gd(
     return spark.createDataFrame(out, schema)
 
 
+def private_models(
+    train: DataFrame, test: DataFrame, target: float, epochs: int, batch: int, lr: float, seed: int
+) -> list[tuple[training.Model, float, float | None]]:
+    """One DP-SGD model per ``group`` of ``train``, each with the epsilon spent and its test accuracy.
+
+    Poisson sampling at rate q = min(1, batch/N), per-example clipping to 1.0, Gaussian noise z*C per
+    coordinate, division by the expected batch; z is the smallest multiplier (to 0.01) whose
+    sampled-Gaussian RDP over ceil(epochs/q) steps gives epsilon <= target.
+    """
+    sizes = train.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.first(F.size("features")).alias("dim")).collect()
+    models, spent = [], {}
+    for i, r in enumerate(sorted(sizes, key=lambda r: r["group"])):
+        q = min(1.0, batch / r["n"])
+        steps = math.ceil(epochs / q)
+        z = training.calibrate_noise(q, steps, target, DELTA, DPSGD_ORDERS)
+        spent[i] = training.dpsgd_epsilon(q, z, steps, DELTA, DPSGD_ORDERS)[0]
+        models.append(
+            training.Model(i, r["group"], r["dim"], lr=lr, sample_rate=q, epoch=math.ceil(1 / q), clip=CLIP, noise_multiplier=z,
+                           expected_batch=q * r["n"], steps=steps)
+        )
+    training.train(train, models, "group", seed)
+    scores = training.evaluate(test, models, "group") if models else {}
+    accuracy = {i: correct / scored for i, (scored, correct) in scores.items() if scored}
+    return [(m, spent[m.model_id], accuracy.get(m.model_id)) for m in models]
+
+
 def dpsgd_training(
     spark: SparkSession,
     root: str,
     target: float = 4.0,
     epochs: int = 5,
     batch: int = 256,
-    lr: float = 0.5,
+    lr: float = 0.1,
     seed: int | None = None,
 ) -> DataFrame:
     """Train a glyph classifier with DP-SGD to a target epsilon at delta 1e-5.
 
-    Poisson sampling at rate q = min(1, batch/N), per-example clipping to 1.0, Gaussian noise z*C per
-    coordinate, division by the expected batch; z is the smallest multiplier (to 0.01) whose
-    sampled-Gaussian RDP over ceil(epochs/q) steps gives epsilon <= target.
+    Pixels are centred by fixed constants, so no statistic of the private images escapes the accounting.
     """
-    seed = _seed() if seed is None else seed
-    train = normalized(spark, root, glyph_rows(spark, root)).select("example_id", F.lit(GLYPHS).alias("group"), "features", "label").persist()
-    test = normalized(spark, root, glyph_rows(spark, root, "test")).select("example_id", F.lit(GLYPHS).alias("group"), "features", "label")
-    n = train.count()
-    q = min(1.0, batch / max(n, 1))
-    steps = math.ceil(epochs / q)
-    z = training.calibrate_noise(q, steps, target, DELTA, DPSGD_ORDERS)
-    eps, _ = training.dpsgd_epsilon(q, z, steps, DELTA, DPSGD_ORDERS)
-    model = training.Model(0, GLYPHS, 256, lr=lr, sample_rate=q, clip=CLIP, noise_multiplier=z, expected_batch=q * max(n, 1), steps=steps, seed=seed)
-    training.train(train, [model], "group", seed + 1)
-    scored, correct = training.evaluate(test, [model], "group").get(0, (0, 0))
+    rows = {split: centred(glyph_rows(spark, root, split)).withColumn("group", F.lit(GLYPHS)) for split in ("train", "test")}
+    train = rows["train"].persist()
+    found = private_models(train, rows["test"], target, epochs, batch, lr, _seed() if seed is None else seed)
     train.unpersist()
-    row = (float(target), float(z), int(steps), float(eps), (correct / scored) if scored else None)
-    return spark.createDataFrame([row], "epsilon_target double, noise_multiplier double, steps long, epsilon_spent double, test_accuracy double")
+    out = [(float(target), m.noise_multiplier, m.steps, eps, accuracy) for m, eps, accuracy in found]
+    return spark.createDataFrame(out, "epsilon_target double, noise_multiplier double, steps long, epsilon_spent double, test_accuracy double")
+
+
+def public_constants(spark: SparkSession, root: str) -> DataFrame:
+    """(dataset, channel, pixels, mean, std) of all valid public images."""
+    return ex.channel_stats_of(ex.valid_examples(spark, root, table="public_images", key="image_id"))
+
+
+def dpsgd_public_normalization(
+    spark: SparkSession, root: str, target: float = 4.0, epochs: int = 5, batch: int = 256, lr: float = 0.1,
+    out_dir: str | None = None, seed: int | None = None,
+) -> DataFrame:
+    """A DP-SGD model per image dataset, its pixels normalized with constants of public images.
+
+    Private images touch nothing but the noisy gradient sums, so epsilon covers all their use.
+    Constants and models are stored as tables for reuse. A dataset without public images is only
+    scaled to [0, 1].
+    """
+    path = out_dir or fresh_output_dir(spark, "dpsgd_public_normalization")
+    public_constants(spark, root).write.mode("errorifexists").parquet(f"{path}/constants")
+    constants = spark.read.parquet(f"{path}/constants")
+    labeled = ex.scaled(ex.valid_examples(spark, root, F.col("label").isNotNull()))
+    rows = ex.normalize(labeled, constants, how="left").withColumn("group", F.col("dataset"))
+    train = rows.where(F.col("split") == "train").persist()
+    found = private_models(train, rows.where(F.col("split") == "test"), target, epochs, batch, lr, _seed() if seed is None else seed)
+    train.unpersist()
+    schema = "dataset string, epsilon_target double, noise_multiplier double, steps long, epsilon_spent double, test_accuracy double, weights array<double>"
+    models = [(m.group, float(target), m.noise_multiplier, m.steps, eps, accuracy, m.weights.tolist()) for m, eps, accuracy in found]
+    spark.createDataFrame(models, schema).write.mode("errorifexists").parquet(f"{path}/models")
+    known = constants.groupBy("dataset").agg(F.array_sort(F.collect_list(F.struct("channel", "mean", "std"))).alias("c"))
+    return spark.read.parquet(f"{path}/models").join(known, "dataset", "left").select(
+        "dataset", F.col("c.mean").alias("mean"), F.col("c.std").alias("std"), *[c.split()[0] for c in schema.split(", ")[1:-1]]
+    )
 
 
 def normalized(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
@@ -138,6 +189,11 @@ def normalized(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
     return ex.normalize(df, ex.channel_stats_of(train))
 
 
+def centred(df: DataFrame) -> DataFrame:
+    """Scaled pixels moved from [0, 1] to [-2, 2] by fixed constants."""
+    return df.withColumn("features", F.transform("features", lambda v: ((v - 0.5) * 4).cast("float")))
+
+
 MODEL_SCHEMA = T.StructType(
     [
         T.StructField("teacher_id", T.IntegerType()),
@@ -148,69 +204,106 @@ MODEL_SCHEMA = T.StructType(
 )
 
 
+def stored_teachers(
+    spark: SparkSession, shards: DataFrame, store: str, seed: int, steps: int = 60, epochs: int = 2, batch: int = 64, lr: float = 0.1
+) -> list:
+    """The teachers of all ``shards`` (dataset, teacher, example_id, features, label), as rows of the store.
+
+    Models are stored one row per teacher, and only teachers without a stored model are trained, side
+    by side. They learn in mini-batches for ``epochs`` passes over their shard, or ``steps`` steps if
+    that is more.
+    """
+    shards = shards.withColumn("group", F.concat_ws("/", "dataset", "teacher")).persist()
+    sizes = shards.groupBy("dataset", "teacher", "group").agg(F.count(F.lit(1)).alias("n"), F.first(F.size("features")).alias("dim"))
+    wanted = {r["group"]: r for r in sizes.collect()}
+
+    def held() -> dict:
+        try:
+            rows = spark.read.schema(MODEL_SCHEMA).parquet(store).dropDuplicates(["dataset", "teacher_id"]).collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            rows = []
+        return {f"{r['dataset']}/{r['teacher_id']}": r for r in rows}
+
+    missing = sorted(set(wanted) - set(held()))
+    plans = {g: training.schedule(wanted[g]["n"], batch) for g in missing}
+    models = [
+        training.Model(i, g, wanted[g]["dim"], lr=lr, steps=max(steps, epochs * plans[g]["epoch"]), **plans[g]) for i, g in enumerate(missing)
+    ]
+    if models:
+        training.train(shards, models, "group", seed)
+        new = [(wanted[m.group]["teacher"], wanted[m.group]["dataset"], wanted[m.group]["n"], m.weights.tolist()) for m in models]
+        spark.createDataFrame(new, MODEL_SCHEMA).write.mode("append").parquet(store)
+    shards.unpersist()
+    return list(held().values())
+
+
 def teacher_ensemble_training(
     spark: SparkSession,
     root: str,
     teachers: int = 50,
     dataset: str = GLYPHS,
-    steps: int = 60,
-    lr: float = 0.1,
     model_dir: str | None = None,
     seed: int | None = None,
     sharding: str = "contiguous",
+    **learning,
 ) -> DataFrame:
     """Train one non-private teacher per contiguous shard and score each on the test split.
 
     ``sharding="hash"`` assigns rows by a keyed hash of example_id instead, so inserting a row
-    does not move every later row to another teacher (all rows are kept).
-
-    Models are stored one row per teacher; a rerun with the same ``model_dir`` trains only the
-    teachers without a stored model (an anti-join on teacher_id). All missing teachers are
-    trained together: each step is one scan in which every row updates its shard's teacher.
+    does not move every later row to another teacher (all rows are kept). A rerun with the same
+    ``model_dir`` trains only the teachers without a stored model; ``learning`` is passed on to
+    ``stored_teachers``.
     """
     seed = _seed() if seed is None else seed
     base = ex.valid_examples(spark, root, (F.col("dataset") == dataset) & F.col("label").isNotNull())
     scaled = normalized(spark, root, ex.scaled(base))
     train = scaled.where(F.col("split") == "train")
     if sharding == "hash":
-        sharded = features.hash_shards(train, "example_id", teachers, str(seed)).persist()
+        sharded = features.hash_shards(train, "example_id", teachers, str(seed))
     elif sharding == "contiguous":
-        sharded = features.contiguous_shards(train, "example_id", teachers).persist()
+        sharded = features.contiguous_shards(train, "example_id", teachers)
     else:
         raise ValueError("sharding must be 'contiguous' or 'hash'")
-    sizes = sharded.groupBy("shard").agg(F.count(F.lit(1)).alias("shard_rows"))
     store = model_dir or fresh_output_dir(spark, "teachers")
-    try:
-        stored = spark.read.schema(MODEL_SCHEMA).parquet(store).where(F.col("dataset") == dataset)
-        done = {r["teacher_id"] for r in stored.select("teacher_id").distinct().collect()}
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        done = set()
-    sizes_d = {r["shard"]: r["shard_rows"] for r in sizes.collect()}
-    missing = [t for t in range(teachers) if t not in done and t in sizes_d]
-    dim = len(sharded.select("features").first()["features"]) if sizes_d else 0
-    models = [training.Model(t, t, dim, lr=lr, steps=steps, seed=seed) for t in missing]
-    if models:
-        training.train(sharded.select("example_id", F.col("shard").alias("group"), "features", "label"), models, "group", seed)
-        new = [(m.model_id, dataset, int(sizes_d[m.model_id]), [float(v) for v in m.weights]) for m in models]
-        spark.createDataFrame(new, MODEL_SCHEMA).write.mode("append").parquet(store)
-    sharded.unpersist()
-    all_models = []
-    if done or models:
-        stored = spark.read.schema(MODEL_SCHEMA).parquet(store).where(F.col("dataset") == dataset)
-        all_models = stored.dropDuplicates(["teacher_id"]).collect()
-    test = scaled.where(F.col("split") == "test").select("example_id", F.lit(0).alias("group"), "features", "label")
-    eval_models = [training.Model(r["teacher_id"], 0, dim, weights=np.array(r["weights"])) for r in all_models]
-    scores = training.evaluate(test, eval_models, "group") if eval_models else {}
-    out = [
-        (r["teacher_id"], r["shard_rows"], (scores[r["teacher_id"]][1] / scores[r["teacher_id"]][0]) if scores.get(r["teacher_id"], (0, 0))[0] else None)
-        for r in all_models
-    ]
-    out += [(t, 0, None) for t in sorted(set(range(teachers)) - {r["teacher_id"] for r in all_models})]
+    found = {r["teacher_id"]: r for r in stored_teachers(spark, sharded.withColumnRenamed("shard", "teacher"), store, seed, **learning) if r["dataset"] == dataset}
+    test = scaled.where(F.col("split") == "test")
+    models = [training.Model(t, dataset, len(r["weights"]) // 10 - 1, weights=np.array(r["weights"])) for t, r in found.items()]
+    scores = {t: correct / n for t, (n, correct) in (training.evaluate(test, models, "dataset") if models else {}).items() if n}
+    out = [(t, found[t]["shard_rows"] if t in found else 0, scores.get(t)) for t in sorted({*range(teachers), *found})]
     return spark.createDataFrame(out, "teacher_id int, shard_rows long, test_accuracy double")
 
 
+def ensemble_public_predictions(
+    spark: SparkSession, root: str, teachers: int = 100, model_dir: str | None = None, seed: int | None = None, **learning
+) -> DataFrame:
+    """Class probabilities that every teacher of every dataset gives to the dataset's public images.
+
+    Normalization constants come from public images, so a teacher depends on its own shard alone.
+    Models are stored, and only missing ones are trained; the predictions are written as a table.
+    """
+    constants = public_constants(spark, root).persist()
+    train = ex.valid_examples(spark, root, (F.col("split") == "train") & F.col("label").isNotNull())
+    train = ex.normalize(ex.scaled(train), constants, how="left").persist()
+    datasets = [r["dataset"] for r in train.select("dataset").distinct().collect()]
+    shards = [features.contiguous_shards(train.where(F.col("dataset") == d), "example_id", teachers) for d in sorted(datasets)]
+    store = model_dir or fresh_output_dir(spark, "public_teachers")
+    found = []
+    if shards:
+        found = stored_teachers(spark, reduce(DataFrame.unionByName, shards).withColumnRenamed("shard", "teacher"), store, _seed() if seed is None else seed, **learning)
+    models = [training.Model(i, r["dataset"], len(r["weights"]) // 10 - 1, weights=np.array(r["weights"])) for i, r in enumerate(found)]
+    names = spark.createDataFrame([(i, r["dataset"], r["teacher_id"]) for i, r in enumerate(found)], "model_id long, dataset string, teacher_id int")
+    public = ex.valid_examples(spark, root, table="public_images", key="image_id").withColumn("split", F.lit("public"))
+    images = ex.normalize(ex.scaled(public.withColumnRenamed("image_id", "example_id")), constants)
+    probs = training.predict_proba(images, models, "dataset").join(F.broadcast(names), "model_id")
+    path = fresh_output_dir(spark, "public_predictions")
+    probs.select("dataset", "teacher_id", F.col("example_id").alias("image_id"), F.col("probs").cast("array<float>").alias("probs")).write.mode("append").parquet(path)
+    train.unpersist()
+    constants.unpersist()
+    return spark.read.schema("dataset string, teacher_id int, image_id long, probs array<float>").parquet(path)
+
+
 def train_students(
     spark: SparkSession, root: str, sigmas: dict[int, list[float]], steps: int = 60, lr: float = 0.1, seed: int | None = None, noise_seed: str | None = None
 ):
@@ -218,7 +311,7 @@ def train_students(
 
     All students train together: each query row is expanded once per configuration of its
     ensemble (a small broadcast table of (ensemble, sigma) pairs), labeled with that sigma's
-    noisy arg-max, and every training step is one scan for all students.
+    noisy arg-max, and an epoch is one job for all students.
     Returns per (ensemble, sigma): (label accuracy, student accuracy, model).
     """
     from privspark.operators import voting
@@ -245,8 +338,9 @@ def train_students(
             F.count(F.lit(1)).alias("n"), F.count_if(F.col("noisy_label") == F.col("truth")).alias("ok")
         ).collect()
     }
-    dims = {r["student"]: len(r["f"]) for r in students.groupBy("student").agg(F.first("features").alias("f")).collect()}
-    models = [training.Model(i, i, dims[i], lr=lr, steps=steps, seed=seed) for i, _, _ in configs if i in dims]
+    sizes = students.groupBy("student").agg(F.count(F.lit(1)).alias("n"), F.first(F.size("features")).alias("dim"))
+    plans = {r["student"]: (r["dim"], training.schedule(r["n"], 128)) for r in sizes.collect()}
+    models = [training.Model(i, i, plans[i][0], lr=lr, steps=max(steps, 2 * plans[i][1]["epoch"]), **plans[i][1]) for i, _, _ in configs if i in plans]
     if models:
         rows = students.select(F.col("query_id").alias("example_id"), F.col("student").alias("group"), "features", F.col("noisy_label").alias("label"))
         training.train(rows, models, "group", seed)
@@ -323,83 +417,64 @@ def _fmt(v) -> str:
 def sgd_dpsgd_grid(
     spark: SparkSession, root: str, out_dir: str | None = None, batch: int = 64, lr: float = 0.01, seed: int | None = None
 ) -> DataFrame:
-    """Train SGD and DP-SGD models over datasets x epochs x target epsilon, sharing scans.
+    """Train SGD and DP-SGD models over datasets x epochs x target epsilon.
 
-    Every run of a dataset is trained by the same per-step scan. Per epoch the job logs loss,
-    test accuracy and epsilon; per run it appends a tab-separated summary row ('-' for missing
-    values) and writes a JSON metrics file. A run that fails to calibrate becomes a FAIL row.
+    All runs of a dataset share their batches, and an epoch of all runs is one job. Per epoch the job
+    logs loss, test accuracy and epsilon; per run it appends a tab-separated summary row ('-' for
+    missing values) and writes a JSON metrics file. A dataset without rows, a run that fails to
+    calibrate and a dataset whose training fails become FAIL rows; the others go on.
     """
     seed = _seed() if seed is None else seed
-    base = ex.valid_examples(spark, root, F.col("label").isNotNull() & F.col("dataset").isin(*GRID_DATASETS))
-    data = normalized(spark, root, ex.scaled(base))
-    train = data.where(F.col("split") == "train").select("example_id", F.col("dataset").alias("group"), "features", "label").persist()
-    test = data.where(F.col("split") == "test").select("example_id", F.col("dataset").alias("group"), "features", "label").persist()
-    counts = {r["group"]: r["n"] for r in train.groupBy("group").agg(F.count(F.lit(1)).alias("n")).collect()}
-    dims = {r["group"]: len(r["features"]) for r in train.groupBy("group").agg(F.first("features").alias("features")).collect()}
-    models, meta, summary = [], {}, []
-    mid = 0
-    for d in GRID_DATASETS:
-        for epochs in GRID_EPOCHS:
-            for target in GRID_TARGETS:
-                mid += 1
-                n = counts.get(d, 0)
-                meta[mid] = {"dataset": d, "private": target is not None, "epochs": epochs, "epsilon_target": target, "status": "OK"}
-                if n == 0:
-                    meta[mid]["status"] = "FAIL"
-                    continue
-                q = min(batch / n, 1.0)
-                per_epoch = max(1, math.ceil(n / batch))
-                steps = epochs * per_epoch
-                m = training.Model(mid, d, dims[d], lr=lr, sample_rate=q, steps=steps, seed=seed)
-                if target is not None:
-                    try:
-                        z = training.calibrate_noise(q, steps, target, DELTA, DPSGD_ORDERS)
-                    except ValueError:
-                        meta[mid]["status"] = "FAIL"
-                        continue
-                    m.clip, m.noise_multiplier, m.expected_batch = CLIP, z, float(batch)
-                    meta[mid]["q"] = q
-                meta[mid]["per_epoch"] = per_epoch
-                meta[mid]["history"] = []
-                models.append(m)
-    path = out_dir or fresh_output_dir(spark, "sgd_dpsgd_grid")
     started = time.time()
-
-    def on_epoch(ending, step, scores, losses):
-        for m in ending:
-            info = meta[m.model_id]
-            epoch = step // info["per_epoch"]
-            scored, correct = scores.get(m.model_id, (0, 0))
-            acc = correct / scored if scored else None
-            eps = None
-            if info["private"]:
-                eps = training.dpsgd_epsilon(info["q"], m.noise_multiplier, step, DELTA, DPSGD_ORDERS)[0]
-            _, loss, n = losses[m.model_id]
-            info["history"].append((m.model_id, epoch, (loss / n) if n else None, acc, eps))
-
-    if models:
-        training.train(train, models, "group", seed + 7, test=test, steps_per_epoch={m.model_id: meta[m.model_id]["per_epoch"] for m in models}, on_epoch=on_epoch)
+    labeled = ex.valid_examples(spark, root, F.col("label").isNotNull() & F.col("dataset").isin(*GRID_DATASETS))
+    data = centred(ex.scaled(labeled)).withColumn("group", F.col("dataset"))
+    train = data.where(F.col("split") == "train").persist()
+    sizes = {r["group"]: r for r in train.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.first(F.size("features")).alias("dim")).collect()}
+    runs = [
+        {"run_id": i, "dataset": d, "private": t is not None, "epochs": e, "epsilon_target": t}
+        for i, (d, e, t) in enumerate(product(GRID_DATASETS, GRID_EPOCHS, GRID_TARGETS), 1)
+    ]
+    models = []
+    for run in runs:
+        if run["dataset"] not in sizes:
+            continue
+        n = sizes[run["dataset"]]["n"]
+        q = min(batch / n, 1.0)
+        per_epoch = math.ceil(1 / q)
+        m = training.Model(run["run_id"], run["dataset"], sizes[run["dataset"]]["dim"], lr=lr, sample_rate=q, epoch=per_epoch, steps=run["epochs"] * per_epoch)
+        if run["private"]:
+            try:
+                m.noise_multiplier = training.calibrate_noise(q, m.steps, run["epsilon_target"], DELTA, DPSGD_ORDERS)
+            except ValueError:
+                continue
+            m.clip, m.expected_batch = CLIP, q * n
+        models.append(m)
+    history = _trained_or_left_out(train, models, seed)
     train.unpersist()
-    test.unpersist()
-    rows, epoch_rows, records = [], [], []
-    for run_id, info in meta.items():
-        hist = info.get("history", [])
-        accs = [h[3] for h in hist if h[3] is not None]
-        ok = info["status"] == "OK" and bool(hist)
-        final = hist[-1][3] if ok else None
-        best = max(accs) if ok and accs else None
-        eps = hist[-1][4] if ok else None
-        status = "OK" if ok else "FAIL"
-        rows.append((info["dataset"], info["private"], info["epochs"], info["epsilon_target"], eps, final, best, status))
-        epoch_rows += hist
-        summary.append("\t".join(_fmt(v) for v in (info["dataset"], info["epochs"], info["epsilon_target"], eps, final, best, round(time.time() - started, 2), status)))
-        record = {"run_id": run_id, **{k: info[k] for k in ("dataset", "private", "epochs", "epsilon_target")}, "epsilon_achieved": eps,
-                  "final_accuracy": final, "best_accuracy": best, "status": status}
-        records.append((run_id, json.dumps(record)))
+    # every epoch's state of every run is scored in one pass over the test images
+    states = [(epoch, m, loss / n if n else None) for epoch, ended in enumerate(history, 1) for m, loss, n in ended]
+    test = data.where(F.col("split") == "test")
+    scores = training.evaluate(test, [replace(m, model_id=i) for i, (_, m, _) in enumerate(states)], "group") if states else {}
+    epochs_of: dict[int, list[tuple]] = {}
+    for i, (epoch, m, loss) in enumerate(states):
+        scored, correct = scores.get(i, (0, 0))
+        eps = training.dpsgd_epsilon(m.sample_rate, m.noise_multiplier, epoch * m.epoch, DELTA, DPSGD_ORDERS)[0] if m.clip else None
+        epochs_of.setdefault(m.model_id, []).append((m.model_id, epoch, loss, correct / scored if scored else None, eps))
+    rows, summary, records = [], [], []
+    for run in runs:
+        logged = epochs_of.get(run["run_id"], [])
+        eps, final = (logged[-1][4], logged[-1][3]) if logged else (None, None)
+        best = max((r[3] for r in logged if r[3] is not None), default=None)
+        status = "OK" if logged else "FAIL"
+        rows.append((run["dataset"], run["private"], run["epochs"], run["epsilon_target"], eps, final, best, status))
+        summary.append("\t".join(_fmt(v) for v in (run["dataset"], run["epochs"], run["epsilon_target"], eps, final, best, round(time.time() - started, 2), status)))
+        records.append((run["run_id"], json.dumps(run | {"epsilon_achieved": eps, "final_accuracy": final, "best_accuracy": best, "status": status})))
+    path = out_dir or fresh_output_dir(spark, "sgd_dpsgd_grid")
     # one JSON metrics file per run, written by a single job
     metrics = spark.createDataFrame(records, "run long, value string").repartition("run")
     metrics.write.mode("append").partitionBy("run").text(f"{path}/metrics")
-    spark.createDataFrame(epoch_rows, "run_id long, epoch int, loss double, accuracy double, epsilon double").write.mode("append").parquet(f"{path}/epochs")
+    every = [r for logged in epochs_of.values() for r in logged]
+    spark.createDataFrame(every, "run_id long, epoch int, loss double, accuracy double, epsilon double").write.mode("append").parquet(f"{path}/epochs")
     spark.createDataFrame([(s,) for s in summary], "value string").coalesce(1).write.mode("append").text(f"{path}/summary_tsv")
     schema = (
         "dataset string, private boolean, epochs int, epsilon_target double, epsilon_achieved double, "
@@ -408,6 +483,20 @@ def sgd_dpsgd_grid(
     return spark.createDataFrame(rows, schema)
 
 
+def _trained_or_left_out(train: DataFrame, models: list[training.Model], seed: int) -> list[list[tuple[training.Model, float, int]]]:
+    """The history of all models; if a job fails, datasets are trained one by one and failing ones left out."""
+    fresh = [replace(m) for m in models]
+    try:
+        return training.train(train, models, "group", seed)
+    except Exception:
+        groups = sorted({m.group for m in fresh})
+        logging.getLogger(__name__).exception("Training failed for %s", ", ".join(groups))
+    if len(groups) < 2:
+        return []
+    parts = [_trained_or_left_out(train, [m for m in fresh if m.group == g], seed) for g in groups]
+    return [sum(ended, []) for ended in zip_longest(*parts, fillvalue=[])]
+
+
 def pate_sigma_sweep(spark: SparkSession, root: str, targets=(1.0, 4.0, 8.0), out_dir: str | None = None, seed: int | None = None) -> DataFrame:
     """Calibrate the vote noise for every ensemble and target, then train one student per sigma.
 

@@ -82,6 +82,8 @@ EXAMPLES = T.StructType(
     ]
 )
 
+PUBLIC_IMAGES = T.StructType([T.StructField("image_id", T.LongType()), *(f for f in EXAMPLES if f.name not in ("example_id", "split", "source_id"))])
+
 TEACHER_PREDICTIONS = T.StructType(
     [
         T.StructField("ensemble_id", T.LongType()),
@@ -156,6 +158,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "labour_survey": LABOUR_SURVEY,
     "ldp_reports": LDP_REPORTS,
     "examples": EXAMPLES,
+    "public_images": PUBLIC_IMAGES,
     "teacher_predictions": TEACHER_PREDICTIONS,
     "secret_shares": SECRET_SHARES,
     "run_log": RUN_LOG,
