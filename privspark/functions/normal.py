@@ -99,9 +99,12 @@ def log_erfc_py(x: float) -> float:
 
 
 def log_erfc_np(x):
-    """The same approximation vectorized over a NumPy array of finite x >= 0."""
+    """The same approximation vectorized over a NumPy array of finite values."""
     import numpy as np
 
+    if np.any(np.asarray(x) < 0):
+        tail = log_erfc_np(np.abs(x))
+        return np.where(np.asarray(x) < 0, np.log(2.0 - np.exp(tail)), tail)
     y = np.abs(np.asarray(x, dtype=np.float64))
     out = np.empty_like(y)
     small = y <= 0.46875

@@ -3,211 +3,221 @@
 The data-dependent epsilon itself depends on the votes, so publishing it has a cost. Its local
 sensitivity at distance d bounds how much the per-query cost can change when d teachers change
 their votes; the smooth sensitivity discounts it by exp(-beta d). Per histogram the local
-sensitivity comes from a short walk over neighbouring histograms, which is sequential; it runs
-in ``mapInPandas`` over the distinct sorted histograms (with their multiplicities), and each
-task sums its histograms' contributions before the shuffle, so the shuffle carries one row per
-(ensemble, order, distance) per task.
+sensitivity comes from a walk over neighbouring histograms: towards the winner while the votes are
+too weak for the data-dependent cost, away from it while they are very clear. All histograms of a
+batch walk together, one vote per turn, as one matrix, and any number of noise levels is evaluated
+in one job. Each task sums over its histograms before the shuffle, which carries one array per
+ensemble, noise level and task.
 """
 
 from __future__ import annotations
 
 import math
-from statistics import NormalDist
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from privspark.functions.normal import log_erfc_py
+from privspark.functions.normal import log_erfc_np
 from privspark.functions.orders import standard_orders
+from privspark.operators.accounting import gnmax_logq_batch
 from privspark.session import ship_package
 
-_ND = NormalDist()
-
-
-def gnmax_logq_py(votes: list[int], sigma: float) -> float:
-    """ln of the GNMax error bound for one histogram (see the column version)."""
-    v = list(votes)
-    w = max(range(len(v)), key=lambda j: (v[j], -j))
-    top = v[w]
-    terms = [log_erfc_py((top - n) / (2 * sigma)) - math.log(2) for j, n in enumerate(v) if j != w]
-    m = max(terms)
-    s = m + math.log(sum(math.exp(t - m) for t in terms)) if m > -math.inf else -math.inf
-    return min(s, math.log(1 - 1 / len(v)))
-
-
-def rdp_np(logq: float, sigma: float, orders: np.ndarray) -> np.ndarray:
-    """Data-dependent GNMax cost for one logq at every order (vectorized over orders)."""
-    a = orders
-    ind = a / sigma**2
-    if logq == -math.inf:
-        return np.zeros_like(a)
-    mu2 = sigma * math.sqrt(-logq)
-    mu1 = mu2 + 1
-    e1, e2 = mu1 / sigma**2, mu2 / sigma**2
-    if not (mu2 > 1 and -logq > e2):
-        return ind
-    if not logq <= (mu2 - 1) * e2 - mu2 * (math.log1p(1 / (mu1 - 1)) + math.log1p(1 / (mu2 - 1))):
-        return ind
-    log1mq = math.log1p(-math.exp(logq))
-    x = (logq + e2) * (1 - 1 / mu2)
-    big_a = (a - 1) * (log1mq - math.log(-math.expm1(x)))
-    big_b = (a - 1) * (e1 - logq / (mu1 - 1))
-    u, v = log1mq + big_a, logq + big_b
-    m = np.maximum(u, v)
-    dep = (m + np.log(np.exp(u - m) + np.exp(v - m))) / (a - 1)
-    return np.where(mu1 > a, np.minimum(ind, dep), ind)
-
-
-def logq0_per_order(sigma: float, orders: np.ndarray) -> np.ndarray:
-    """Per order, the largest logq below which the data-dependent bound beats ind."""
-    out = np.empty(len(orders))
-    for i, a in enumerate(orders):
-        ub = min(-((1 + 1 / sigma) ** 2), -(((a - 0.99) / sigma) ** 2), -1 / sigma**2)
-        ind = a / sigma**2
-
-        def better(lq: float) -> bool:
-            return rdp_np(lq, sigma, np.array([a]))[0] < ind * (1 - 1e-12)
-
-        if better(ub):
-            out[i] = ub
-            continue
-        lo = ub - 1.0
-        while not better(lo) and lo > -1e6:
-            lo = lo * 2 - 1
-        if not better(lo):
-            out[i] = -math.inf
-            continue
-        hi = ub
-        for _ in range(80):
-            mid = (lo + hi) / 2
-            if better(mid):
-                lo = mid
-            else:
-                hi = mid
-        out[i] = lo
-    return out
+CLASSES = 10
+ORDERS = np.array(standard_orders())
+#: Discount per vote of distance times the order; below 0.5, where the release cost is finite.
+BETA = 0.49
+
+
+def cost_terms(logq: np.ndarray, sigma: float) -> np.ndarray:
+    """What the cost needs of each ``logq`` whatever the order, one column per value."""
+    with np.errstate(all="ignore"):
+        mu2 = sigma * np.sqrt(-logq)
+        mu1 = mu2 + 1
+        e1, e2 = mu1 / sigma**2, mu2 / sigma**2
+        holds = (mu2 > 1) & (-logq > e2)
+        holds &= logq <= (mu2 - 1) * e2 - mu2 * (np.log1p(1 / (mu1 - 1)) + np.log1p(1 / (mu2 - 1)))
+        log1mq = np.log1p(-np.exp(logq))
+        a = log1mq - np.log(-np.expm1((logq + e2) * (1 - 1 / mu2)))
+        b = e1 - logq / (mu1 - 1)
+    return np.stack([np.where(holds, mu1, -np.inf), log1mq, a, logq, b])
+
+
+def cost_of(terms: np.ndarray, sigma: float, order: np.ndarray) -> np.ndarray:
+    """The cost at ``order`` from ``cost_terms``, broadcast."""
+    limit, log1mq, a, logq, b = terms
+    independent = order / sigma**2
+    with np.errstate(all="ignore"):
+        dependent = np.logaddexp(log1mq + (order - 1) * a, logq + (order - 1) * b) / (order - 1)
+        cost = np.where(limit > order, np.fmin(independent, dependent), independent)
+    return np.where(logq == -np.inf, 0.0, cost)
+
 
+def gnmax_cost(logq: np.ndarray, sigma: float, order: np.ndarray) -> np.ndarray:
+    """Data-dependent GNMax cost (see the column version), broadcast over ``logq`` and ``order``."""
+    return cost_of(cost_terms(logq, sigma), sigma, order)
 
-def _erfcinv(y: float) -> float:
-    return -_ND.inv_cdf(min(max(y / 2, 1e-300), 1 - 1e-16)) / math.sqrt(2)
 
+def log_erfc_inverse(value: np.ndarray) -> np.ndarray:
+    """x >= 0 with ln(erfc(x)) = ``value`` <= 0, by Newton's method on the logarithm."""
+    x = np.sqrt(np.maximum(-value, 0.0))
+    for _ in range(12):
+        at = log_erfc_np(x)
+        x = np.maximum(x + (at - value) * math.sqrt(math.pi) / 2 * np.exp(x * x + at), 0.0)
+    return x
 
-def _bounds(logq: float, sigma: float, m: int) -> tuple[float, float]:
+
+def neighbour_bounds(logq: np.ndarray, sigma: float) -> tuple[np.ndarray, np.ndarray]:
     """ln of the lower and upper bounds on q after one teacher changes its vote."""
-    q = math.exp(logq)
-    if q <= 0:
-        return logq, logq
-    y = 2 * q / (m - 1)
-    c = _erfcinv(y)
-    lo = math.log((m - 1) / 2) + log_erfc_py(1 / sigma + c)
-    hi = min(math.log((m - 1) / 2) + log_erfc_py(-1 / sigma + c), 0.0)
-    return lo, hi
-
-
-def _ls_at(logq: float, sigma: float, m: int, orders: np.ndarray) -> np.ndarray:
-    lo, hi = _bounds(logq, sigma, m)
-    r = rdp_np(logq, sigma, orders)
-    return np.maximum(rdp_np(hi, sigma, orders) - r, r - rdp_np(lo, sigma, orders))
-
-
-def _walk(votes: list[int], toward_winner: bool, steps: int) -> list[list[int]]:
-    """Histograms after moving 1, 2, ... votes between runner-up and winner (re-sorted)."""
-    h = sorted(votes, reverse=True)
-    out = []
-    for _ in range(steps):
-        if toward_winner:
-            if h[1] <= 0:
-                break
-            h[1] -= 1
-            h[0] += 1
-        else:
-            if h[0] <= 0:
-                break
-            h[0] -= 1
-            h[1] += 1
-        h = sorted(h, reverse=True)
-        out.append(list(h))
+    half = math.log((CLASSES - 1) / 2)
+    at = log_erfc_inverse(logq - half)
+    return half + log_erfc_np(at + 1 / sigma), np.minimum(half + log_erfc_np(at - 1 / sigma), 0.0)
+
+
+def cost_step(near: list[np.ndarray], sigma: float, order: np.ndarray) -> np.ndarray:
+    """How much the cost can change when one teacher changes its vote: ``near`` has the terms of q and its two bounds."""
+    cost, low, high = (cost_of(terms, sigma, order) for terms in near)
+    return np.maximum(high - cost, cost - low)
+
+
+@lru_cache(maxsize=256)
+def plateau(sigma: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per order: ln q0, from which on the votes are too weak to lower the cost, ln q1 one vote below, and the step there."""
+    independent = ORDERS / sigma**2
+    cheaper = lambda logq: gnmax_cost(logq, sigma, ORDERS) < independent * (1 - 1e-12)
+    high = np.minimum(np.minimum(-((1 + 1 / sigma) ** 2), -1 / sigma**2), -(((ORDERS - 0.99) / sigma) ** 2))
+    low = np.where(cheaper(high), high, high - 1)
+    while (more := ~cheaper(low) & (low > -1e6)).any():
+        low = np.where(more, 2 * low - 1, low)
+    reached, found = cheaper(low), cheaper(high)
+    for _ in range(80):
+        middle = (low + high) / 2
+        below = cheaper(middle)
+        low, high = np.where(below, middle, low), np.where(below, high, middle)
+    q0 = np.where(reached, np.where(found, np.maximum(low, high), low), -1.0)
+    q1 = neighbour_bounds(q0, sigma)[0]
+    step = cost_step([cost_terms(q, sigma) for q in (q1, *neighbour_bounds(q1, sigma))], sigma, ORDERS)
+    return np.where(reached, q0, -np.inf), np.where(reached, q1, -np.inf), np.where(reached, step, 0.0)
+
+
+def local_sensitivities(votes: np.ndarray, times: np.ndarray, teachers: int, sigma: float) -> np.ndarray:
+    """Summed local sensitivity at distances 0 to ``teachers`` - 1 (rows) for every order (columns).
+
+    ``votes`` holds one histogram per row, ``times`` how many queries have it.
+    """
+    q0, q1, flat = plateau(sigma)
+    h = -np.sort(-votes.astype(float), axis=1)
+    logq = gnmax_logq_batch(h, np.full(len(h), sigma))
+    weak, clear = logq[:, None] > q0, logq[:, None] < q1
+    out = np.tile(flat * times.sum(), (teachers, 1))
+    for distance in range(teachers):
+        if not (weak.any() or clear.any()):
+            break
+        low, high = neighbour_bounds(logq, sigma)
+        out[distance] -= times @ (weak | clear) * flat
+        # above q0 the cost is the data-independent one, so only a vote that crosses q0 changes it
+        rows, orders = np.nonzero(clear | (weak & (low[:, None] < q0)))
+        steps = cost_step([cost_terms(q, sigma)[:, rows] for q in (logq, low, high)], sigma, ORDERS[orders])
+        out[distance] += np.bincount(orders, steps * times[rows], len(ORDERS))
+        # weak histograms give a vote of the runner-up to the winner, clear ones the other way round
+        towards, away = weak.any(axis=1) & (h[:, 1] > 0), ~weak.any(axis=1) & (h[:, 0] > 0)
+        move = towards.astype(float) - away
+        weak, clear = weak & towards[:, None], clear & away[:, None]
+        h[:, 0] += move
+        h[:, 1] -= move
+        h = -np.sort(-h, axis=1)
+        logq = gnmax_logq_batch(h, np.full(len(h), sigma))
+        weak, clear = weak & (logq[:, None] > q0), clear & (logq[:, None] < q1)
     return out
 
 
-def local_sensitivity(votes: list[int], teachers: int, sigma: float, orders: np.ndarray, lq0: np.ndarray, lq1: np.ndarray, ls_q1: np.ndarray) -> np.ndarray:
-    """LS at distances 0..teachers-1 (rows) for every order (columns) of one histogram."""
-    m = len(votes)
-    ls = np.tile(ls_q1, (teachers, 1))
-    lq = gnmax_logq_py(votes, sigma)
-    above = lq > lq0
-    below = lq < lq1
-    if not (above.any() or below.any()):
-        return ls
-    ls[0, above | below] = _ls_at(lq, sigma, m, orders)[above | below]
-    for direction, mask in ((True, above), (False, below)):
-        if not mask.any():
-            continue
-        active = mask.copy()
-        for d, h in enumerate(_walk(votes, direction, teachers - 1), start=1):
-            lqd = gnmax_logq_py(h, sigma)
-            still = active & ((lqd > lq0) if direction else (lqd < lq1))
-            if not still.any():
-                break
-            ls[d, still] = _ls_at(lqd, sigma, m, orders)[still]
-            active = still
-    return ls
-
-
-def order_constants(sigma: float, orders: np.ndarray, m: int = 10) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(ln q0, ln q1, LS(q1)) per order."""
-    lq0 = logq0_per_order(sigma, orders)
-    lq1 = np.empty(len(orders))
-    ls1 = np.empty(len(orders))
-    for i, a in enumerate(orders):
-        if lq0[i] == -math.inf:
-            lq1[i] = -math.inf
-            ls1[i] = 0.0
-            continue
-        lq1[i] = _bounds(lq0[i], sigma, m)[0]
-        ls1[i] = _ls_at(lq1[i], sigma, m, np.array([a]))[0]
-    return lq0, lq1, ls1
-
-
-def gnmax_local_sensitivity(shapes: DataFrame, sigma: float, orders: list[float] | None = None) -> DataFrame:
-    """Summed local sensitivity per (ensemble, order, distance).
+def vote_sums(shapes: DataFrame, levels: DataFrame) -> DataFrame:
+    """(ensemble_id, sigma, teachers, queries, cost, ls) for every row of ``levels`` (ensemble_id, sigma).
 
-    ``shapes`` holds distinct sorted histograms: ensemble_id, votes, mult, teachers. Orders
-    where the data-independent cost is always optimal have zero sensitivity and are kept
-    with 0 (the cost cannot change).
+    ``shapes`` holds distinct sorted histograms: ensemble_id, votes, mult, teachers. ``cost`` sums
+    the data-dependent cost per order, ``ls`` the local sensitivity per distance and order.
     """
-    grid = np.array(standard_orders() if orders is None else orders)
-    lq0, lq1, ls1 = order_constants(sigma, grid)
     ship_package(shapes.sparkSession)
 
-    def walk(batches):
-        acc: dict[tuple[int, int], np.ndarray] = {}
+    def sums(batches):
         for pdf in batches:
-            for ens, votes, mult, teachers in pdf[["ensemble_id", "votes", "mult", "teachers"]].itertuples(index=False):
-                t = max(int(teachers), 1)
-                ls = local_sensitivity([int(v) for v in votes], t, sigma, grid, lq0, lq1, ls1) * float(mult)
-                key = (int(ens), t)
-                acc[key] = acc.get(key, 0) + ls
-        for (ens, t), ls in acc.items():
-            rows = [(ens, i, float(grid[i]), d, float(ls[d, i])) for i in range(len(grid)) for d in range(t)]
-            yield pd.DataFrame(rows, columns=["ensemble_id", "order_idx", "rdp_order", "distance", "ls"])
-
-    parts = shapes.mapInPandas(walk, "ensemble_id long, order_idx int, rdp_order double, distance int, ls double")
-    return parts.groupBy("ensemble_id", "order_idx", "distance").agg(F.max("rdp_order").alias("rdp_order"), F.sum("ls").alias("ls"))
-
-
-def smooth_sensitivity(ls: DataFrame, beta_of_order) -> DataFrame:
-    """max over distances of exp(-beta d) * LS(d), per ensemble and order."""
-    beta = beta_of_order(F.col("rdp_order"))
-    disc = F.exp(-beta * F.col("distance")) * F.col("ls")
+            for (ensemble, sigma, teachers), own in pdf.groupby(["ensemble_id", "sigma", "teachers"]):
+                votes, times = np.stack(own["votes"].to_numpy()), own["mult"].to_numpy().astype(float)
+                logq = gnmax_logq_batch(votes, np.full(len(votes), sigma))
+                cost = times @ gnmax_cost(logq[:, None], sigma, ORDERS)
+                ls = local_sensitivities(votes, times, max(int(teachers), 1), sigma)
+                yield pd.DataFrame({"ensemble_id": [ensemble], "sigma": [sigma], "teachers": [teachers], "queries": [int(times.sum())],
+                                    "sums": [np.concatenate([cost, ls.ravel()])]})
+
+    spread = shapes.join(F.broadcast(levels), "ensemble_id").select("ensemble_id", "sigma", "teachers", "votes", "mult")
+    # few large batches per noise level walk faster than many small ones
+    spread = spread.repartition(4 * shapes.sparkSession.sparkContext.defaultParallelism, "ensemble_id", "sigma", F.pmod(F.xxhash64("votes"), F.lit(4)))
+    parts = spread.mapInPandas(
+        sums, "ensemble_id long, sigma double, teachers long, queries long, sums array<double>"
+    )
+    total = parts.groupBy("ensemble_id", "sigma", "teachers").agg(
+        F.sum("queries").alias("queries"), vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
+    )
+    n = len(ORDERS)
+    return total.select("ensemble_id", "sigma", "teachers", "queries", F.slice("sums", 1, n).alias("cost"), F.slice("sums", n + 1, F.size("sums") - n).alias("ls"))
+
+
+def gnmax_local_sensitivity(shapes: DataFrame, sigma: float) -> DataFrame:
+    """Summed local sensitivity per (ensemble, order, distance).
+
+    Orders where the data-independent cost is always optimal are kept with 0: the cost cannot change.
+    """
+    levels = shapes.select("ensemble_id").distinct().withColumn("sigma", F.lit(float(sigma)))
+    n = len(ORDERS)
+    rows = vote_sums(shapes, levels).select("ensemble_id", F.posexplode("ls").alias("place", "ls"))
+    order = F.element_at(F.array(*map(F.lit, ORDERS.tolist())), F.col("order_idx") + 1)
+    return rows.select("ensemble_id", (F.col("place") % n).alias("order_idx"), F.floor(F.col("place") / n).cast("int").alias("distance"), "ls").select(
+        "ensemble_id", "order_idx", order.alias("rdp_order"), "distance", "ls"
+    )
+
+
+def smooth_sensitivity(ls: DataFrame) -> DataFrame:
+    """beta and the maximum over distances of exp(-beta d) * LS(d), per ensemble and order."""
+    beta = F.lit(BETA) / F.col("rdp_order")
+    discounted = F.exp(-beta * F.col("distance")) * F.col("ls")
     return ls.groupBy("ensemble_id", "order_idx").agg(
-        F.max("rdp_order").alias("rdp_order"), F.max(disc).alias("smooth_sensitivity"), F.first(beta).alias("beta")
+        F.max("rdp_order").alias("rdp_order"), F.max(beta).alias("beta"), F.max(discounted).alias("smooth_sensitivity")
     )
 
 
-def release_cost(ss: F.Column, beta: F.Column, order: F.Column) -> F.Column:
-    """RDP cost of publishing the data-dependent epsilon with smooth-sensitivity noise."""
-    s = F.pow(order * F.exp(F.lit(2.0) * beta) / ss, F.lit(1.0 / 3.0))
-    return order * F.exp(F.lit(2.0) * beta) / (s * s) + (beta * order - F.lit(0.5) * F.log1p(-F.lit(2.0) * order * beta)) / (order - 1.0)
+def released_epsilon(cost: np.ndarray, ls: np.ndarray, teachers: int, queries: int, sigma: float, delta: float) -> dict[str, float]:
+    """Epsilon of one ensemble with the cost of publishing the data-dependent value, and without.
+
+    Orders where even a unanimous vote costs the data-independent amount carry that cost and need no
+    release; elsewhere noise in proportion to the smooth sensitivity is paid for.
+    """
+    beta = BETA / ORDERS
+    smooth = (np.exp(-beta * np.arange(max(teachers, 1))[:, None]) * ls.reshape(-1, len(ORDERS))).max(axis=0)
+    independent = ORDERS / sigma**2
+    unanimous = gnmax_logq_batch(np.array([[teachers] + [0] * (CLASSES - 1)]), np.array([sigma]))
+    fixed = np.isclose(gnmax_cost(unanimous, sigma, ORDERS), independent, rtol=1e-5, atol=1e-8)
+    with np.errstate(all="ignore"):
+        scale = (ORDERS * np.exp(2 * beta) / smooth) ** (1 / 3)
+        release = ORDERS * np.exp(2 * beta) / scale**2 + (beta * ORDERS - 0.5 * np.log1p(-2 * ORDERS * beta)) / (ORDERS - 1)
+    total = np.where(fixed, queries * independent, cost + np.where(smooth > 0, release, 0.0))
+    curves = np.stack([np.minimum(total, queries * independent), cost, queries * independent]) + math.log(1 / delta) / (ORDERS - 1)
+    names = ("epsilon", "data_dependent_epsilon", "data_independent_epsilon")
+    return dict(zip(names, curves.min(axis=1).tolist())) | {"optimal_order": float(ORDERS[curves[0].argmin()])}
+
+
+def release_epsilons(shapes: DataFrame, levels: DataFrame, delta: float) -> DataFrame:
+    """(ensemble_id, queries, sigma, epsilon, optimal_order, data_dependent_epsilon, data_independent_epsilon) of every level."""
+
+    def finish(batches):
+        for pdf in batches:
+            for r in pdf.itertuples():
+                found = released_epsilon(np.array(r.cost), np.array(r.ls), r.teachers, r.queries, r.sigma, delta)
+                yield pd.DataFrame([{"ensemble_id": r.ensemble_id, "queries": r.queries, "sigma": r.sigma, **found}])[columns]
+
+    columns = ["ensemble_id", "queries", "sigma", "epsilon", "optimal_order", "data_dependent_epsilon", "data_independent_epsilon"]
+    kinds = ["long", "long", *["double"] * 5]
+    return vote_sums(shapes, levels).mapInPandas(finish, ", ".join(map(" ".join, zip(columns, kinds))))

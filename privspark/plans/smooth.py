@@ -5,12 +5,13 @@ of publishing it, and calibration of the vote noise to a target epsilon.
 from __future__ import annotations
 
 import math
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from privspark.functions.orders import best_epsilon, standard_orders
+from privspark.functions.orders import standard_orders
 from privspark.operators import accounting, smooth
 from privspark.plans import ensemble
 
@@ -29,7 +30,7 @@ def _shapes(spark: SparkSession, root: str, hist: DataFrame | None = None) -> Da
 def gnmax_local_sensitivity(spark: SparkSession, root: str, sigma: float = SIGMA) -> DataFrame:
     """Per ensemble, order and distance d, the local sensitivity of the summed GNMax cost."""
     ls = smooth.gnmax_local_sensitivity(_shapes(spark, root), sigma)
-    return ls.select("ensemble_id", F.col("order_idx").cast("int"), "rdp_order", F.col("distance").cast("int"), "ls")
+    return ls.select("ensemble_id", "order_idx", "rdp_order", "distance", "ls")
 
 
 def threshold_local_sensitivity(spark: SparkSession, root: str, sigma_t: float = ensemble.THRESHOLD_SIGMA) -> DataFrame:
@@ -64,67 +65,17 @@ def threshold_local_sensitivity(spark: SparkSession, root: str, sigma_t: float =
     return out.select("ensemble_id", F.col("order_idx").cast("int"), "rdp_order", F.col("distance").cast("int"), "ls")
 
 
-def beta_of(order):
-    return F.lit(0.49) / order
-
-
 def smooth_sensitivity(spark: SparkSession, root: str, sigma: float = SIGMA) -> DataFrame:
     """Per ensemble and order: beta = 0.49/order and max_d exp(-beta d) * LS(d)."""
-    ls = smooth.gnmax_local_sensitivity(_shapes(spark, root), sigma)
-    ss = smooth.smooth_sensitivity(ls, beta_of)
-    return ss.select("ensemble_id", F.col("order_idx").cast("int"), "rdp_order", "beta", "smooth_sensitivity")
-
-
-def _always_independent(sigma: float, orders: list[float], teachers: int) -> list[bool]:
-    """Orders where even a unanimous vote costs the data-independent amount (rtol 1e-5, atol 1e-8)."""
-    votes = [teachers] + [0] * 9
-    lq = smooth.gnmax_logq_py(votes, sigma)
-    dep = smooth.rdp_np(lq, sigma, np.array(orders))
-    ind = np.array(orders) / sigma**2
-    return list(np.isclose(dep, ind, rtol=1e-5, atol=1e-8))
-
-
-def epsilon_with_release_cost_of(spark: SparkSession, root: str, hist: DataFrame, sigma: float, delta: float = DELTA) -> DataFrame:
-    """GNMax epsilon per ensemble plus the RDP cost of releasing the data-dependent value.
-
-    Orders where a unanimous vote already costs the data-independent amount carry that cost
-    and need no release; elsewhere the smooth-sensitivity release cost is added. The minimum
-    over orders is also never above the data-independent epsilon.
-    """
-    orders = standard_orders()
-    curve = ensemble.gnmax_curve(hist, sigma, ["ensemble_id"])
-    shapes = _shapes(spark, root, hist)
-    teachers = {r["ensemble_id"]: r["teachers"] for r in shapes.select("ensemble_id", "teachers").distinct().collect()}
-    flags = [(e, i, bool(f)) for e, t in teachers.items() for i, f in enumerate(_always_independent(sigma, orders, max(int(t), 1)))]
-    flag_df = spark.createDataFrame(flags, "ensemble_id long, order_idx int, independent boolean")
-    ls = smooth.gnmax_local_sensitivity(shapes, sigma)
-    ss = smooth.smooth_sensitivity(ls, beta_of)
-    j = curve.join(flag_df, ["ensemble_id", "order_idx"], "left").join(ss.drop("rdp_order"), ["ensemble_id", "order_idx"], "left")
-    cost = smooth.release_cost(F.col("smooth_sensitivity"), F.col("beta"), F.col("rdp_order"))
-    with_release = F.when(F.coalesce("independent", F.lit(False)), F.col("rdp_ind")).when(
-        F.col("smooth_sensitivity") > 0, F.col("rdp") + cost
-    ).otherwise(F.col("rdp"))
-    total = F.least(with_release, F.col("rdp_ind"))
-    j = j.withColumn("total", total)
-    eps = best_epsilon(j, ["ensemble_id"], delta, "total")
-    dep = best_epsilon(j, ["ensemble_id"], delta, "rdp").select("ensemble_id", F.col("epsilon").alias("data_dependent_epsilon"))
-    ind = best_epsilon(j, ["ensemble_id"], delta, "rdp_ind").select("ensemble_id", F.col("epsilon").alias("data_independent_epsilon"))
-    queries = hist.groupBy("ensemble_id").agg(F.count(F.lit(1)).cast("long").alias("queries"))
-    return queries.join(eps, "ensemble_id").join(dep, "ensemble_id").join(ind, "ensemble_id").select(
-        "ensemble_id",
-        "queries",
-        F.lit(float(sigma)).alias("sigma"),
-        "epsilon",
-        F.col("best_order").alias("optimal_order"),
-        "data_dependent_epsilon",
-        "data_independent_epsilon",
-    )
+    found = smooth.smooth_sensitivity(smooth.gnmax_local_sensitivity(_shapes(spark, root), sigma))
+    return found.select("ensemble_id", "order_idx", "rdp_order", "beta", "smooth_sensitivity")
 
 
 def epsilon_with_release_cost(spark: SparkSession, root: str, sigma: float = SIGMA) -> DataFrame:
     """GNMax epsilon of each ensemble including the cost of publishing its data-dependent value."""
-    hist = ensemble.histograms(ensemble.predictions(spark, root))
-    return epsilon_with_release_cost_of(spark, root, hist, sigma)
+    shapes = _shapes(spark, root)
+    levels = shapes.select("ensemble_id").distinct().withColumn("sigma", F.lit(float(sigma)))
+    return smooth.release_epsilons(shapes, levels, DELTA)
 
 
 def data_independent_epsilon(queries: int, sigma: float, delta: float = DELTA) -> float:
@@ -146,43 +97,48 @@ def data_independent_sigma(queries: int, target: float, delta: float = DELTA) ->
     return hi / 100
 
 
-def calibrate_sigma_of(spark: SparkSession, root: str, hist: DataFrame, targets=TARGETS) -> DataFrame:
-    """Per ensemble and target: the noise level meeting the target with release cost included.
+def calibrate_sigma_of(
+    spark: SparkSession, root: str, hist: DataFrame, targets=TARGETS, low: float = 5.0, high: float = 310.0, probes: int = 12
+) -> DataFrame:
+    """Per ensemble and target: the smallest noise level in [low, high] (to 0.01) that meets the target.
 
-    The data-independent sigma needs no release and always meets the target, however large it has
-    to be. Below it, every grid level whose data-dependent epsilon is within the target is a
-    candidate; a binary search with the full release cost finds the smallest that passes. One job
-    evaluates a level for all ensembles, and targets share the results. A level that meets a target
-    also meets every larger one, so a larger target never gets a larger sigma.
+    The release cost is included. Every pass evaluates ``probes`` levels between the bounds of each
+    ensemble and target, all in one job, and narrows the bounds, so the number of jobs depends on
+    the resolution only. The upper bound always meets its target: first by the data-independent cost,
+    which needs no release. All targets use all levels seen, so a larger target never gets a larger
+    sigma. A target that even ``high`` misses has no sigma.
     """
-    hist = hist.persist()
-    sweep = {(r["ensemble_id"], r["sigma"]): r["epsilon"] for r in ensemble.sigma_sweep_of(hist, ensemble.sigma_grid()).collect()}
-    queries = {r["ensemble_id"]: r["n"] for r in hist.groupBy("ensemble_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-    checked: dict[float, dict[int, float]] = {}
-
-    def total_eps(ens: int, sigma: float) -> float:
-        if sigma not in checked:
-            rows = epsilon_with_release_cost_of(spark, root, hist, sigma).select("ensemble_id", "epsilon").collect()
-            checked[sigma] = {r["ensemble_id"]: r["epsilon"] for r in rows}
-        return checked[sigma].get(ens, math.inf)
-
+    shapes = _shapes(spark, root, hist).persist()
+    queries = {r["ensemble_id"]: r["n"] for r in shapes.groupBy("ensemble_id").agg(F.sum("mult").alias("n")).collect()}
+    seen: dict[int, dict[int, tuple[float, str]]] = {e: {} for e in queries}
+    first, last = round(100 * low), round(100 * high)
+    for (e, n), target in product(queries.items(), targets):
+        enough = max(round(100 * data_independent_sigma(n, target)), first)
+        if enough <= last:
+            seen[e][enough] = (data_independent_epsilon(n, enough / 100), "data_independent")
+
+    def bounds(e: int, target: float) -> tuple[int, int]:
+        """Levels below and at the smallest one known to meet the target."""
+        meets = min((s for s, (eps, _) in seen[e].items() if eps <= target), default=last + 1)
+        return max((s for s in seen[e] if s < meets), default=first - 1), meets
+
+    while True:
+        wanted = set()
+        for e, target in product(queries, targets):
+            below, meets = bounds(e, target)
+            steps = np.linspace(below, meets, probes + 2)[1:-1].round().astype(int).tolist()
+            wanted |= {(e, s) for s in steps if below < s < meets}
+        if not wanted:
+            break
+        levels = spark.createDataFrame([(e, s / 100) for e, s in sorted(wanted)], "ensemble_id long, sigma double")
+        for r in smooth.release_epsilons(shapes, levels, DELTA).collect():
+            method = "data_dependent" if r["epsilon"] < r["data_independent_epsilon"] else "data_independent"
+            seen[r["ensemble_id"]][round(100 * r["sigma"])] = (r["epsilon"], method)
+    shapes.unpersist()
     out = []
-    for ens, nq in sorted(queries.items()):
-        best = (math.inf, math.inf, "")
-        for target in sorted(targets):
-            independent = data_independent_sigma(nq, target)
-            best = min(best, (independent, data_independent_epsilon(nq, independent), "data_independent"))
-            levels = sorted(s for (e, s), v in sweep.items() if e == ens and s < best[0] and v <= target)
-            low, high = 0, len(levels)
-            while low < high:
-                middle = (low + high) // 2
-                if total_eps(ens, levels[middle]) <= target:
-                    high = middle
-                    best = min(best, (levels[middle], total_eps(ens, levels[middle]), "data_dependent"))
-                else:
-                    low = middle + 1
-            out.append((ens, float(target), float(best[0]), float(best[1]), best[2]))
-    hist.unpersist()
+    for e, target in product(sorted(queries), sorted(targets)):
+        level = bounds(e, target)[1]
+        out.append((e, float(target), *((level / 100, *seen[e][level]) if level in seen[e] else (None, None, None))))
     return spark.createDataFrame(out, "ensemble_id long, target_eps double, sigma double, achieved_eps double, method string")
 
 

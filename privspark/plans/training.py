@@ -9,9 +9,11 @@ import logging
 import math
 import secrets
 import time
+from collections.abc import Callable
 from dataclasses import replace
 from functools import reduce
 from itertools import product, zip_longest
+from operator import or_
 
 import numpy as np
 from pyspark.errors import AnalysisException
@@ -497,42 +499,51 @@ def _trained_or_left_out(train: DataFrame, models: list[training.Model], seed: i
     return [sum(ended, []) for ended in zip_longest(*parts, fillvalue=[])]
 
 
+def _by_parts(run: Callable[[list], dict], parts: list) -> dict:
+    """``run(parts)``; if that fails, what it gives for each part alone, without those that fail again."""
+    try:
+        return run(parts)
+    except Exception:
+        logging.getLogger(__name__).exception("Failed for %s", parts)
+    return {} if len(parts) < 2 else reduce(or_, (_by_parts(run, [p]) for p in parts))
+
+
 def pate_sigma_sweep(spark: SparkSession, root: str, targets=(1.0, 4.0, 8.0), out_dir: str | None = None, seed: int | None = None) -> DataFrame:
     """Calibrate the vote noise for every ensemble and target, then train one student per sigma.
 
-    Stored teacher predictions are reused as they are. Configurations sharing a sigma share
-    one student. Each configuration appends a tab-separated summary row and each student
+    Stored teacher predictions are reused as they are. Noise levels lie within [5, 310].
+    Configurations sharing a sigma share one student. Each configuration appends a tab-separated summary row and each student
     writes a JSON metrics record; a configuration that fails becomes a FAIL row.
     """
     from privspark.plans import smooth as smooth_plan
 
     preds = ensemble.predictions(spark, root)
-    hist = ensemble.histograms(preds)
-    split = ensemble.student_split(hist)
+    split = ensemble.student_split(ensemble.histograms(preds))
     student_hist = split.where("student").select("ensemble_id", "query_id", "votes").persist()
     sizes = {r["ensemble_id"]: r["nb_teachers"] for r in ensemble.ensemble_sizes(preds).collect()}
-    chosen = smooth_plan.calibrate_sigma_of(spark, root, student_hist, targets).collect()
-    sigmas: dict[int, list[float]] = {}
-    for r in chosen:
-        sigmas.setdefault(r["ensemble_id"], []).append(r["sigma"])
-    try:
-        students = train_students(spark, root, sigmas, seed=seed)
-    except Exception:
-        logging.getLogger(__name__).exception("No student could be trained; all configurations are reported as FAIL")
-        students = {}
+    levels = dict.fromkeys(product(sorted(sizes), sorted(targets)), (None, None))
+
+    def calibrate(ensembles: list[int]) -> dict:
+        found = smooth_plan.calibrate_sigma_of(spark, root, student_hist.where(F.col("ensemble_id").isin(ensembles)), targets)
+        return {(r["ensemble_id"], r["target_eps"]): (r["sigma"], r["achieved_eps"]) for r in found.collect()}
+
+    def learn(ensembles: list[int]) -> dict:
+        sigmas = {e: [s for (of, _), (s, _) in levels.items() if of == e and s is not None] for e in ensembles}
+        return train_students(spark, root, sigmas, seed=seed)
+
+    levels |= _by_parts(calibrate, sorted(sizes))
+    students = _by_parts(learn, sorted(sizes))
     path = out_dir or fresh_output_dir(spark, "pate_sigma_sweep")
     rows, tsv, records = [], [], {}
-    for r in chosen:
-        ens, sigma = r["ensemble_id"], r["sigma"]
+    for (ens, target), (sigma, achieved) in levels.items():
         label_acc, student_acc, _ = students.get((ens, sigma), (None, None, None))
-        status = "OK" if student_acc is not None and r["achieved_eps"] is not None else "FAIL"
-        acc = student_acc if status == "OK" else None
-        eps = r["achieved_eps"] if status == "OK" else None
-        rows.append((ens, r["target_eps"], sizes.get(ens), sigma, eps, acc, status))
-        tsv.append("\t".join(_fmt(v) for v in (ens, sizes.get(ens), r["target_eps"], sigma, eps, acc, status)))
-        record = records.setdefault((ens, sigma), {"ensemble_id": ens, "nb_teachers": sizes.get(ens), "targets": [], "noise_scale": sigma,
+        status = "OK" if student_acc is not None and achieved is not None else "FAIL"
+        acc, eps = (student_acc, achieved) if status == "OK" else (None, None)
+        rows.append((ens, float(target), sizes[ens], sigma, eps, acc, status))
+        tsv.append("\t".join(_fmt(v) for v in (ens, sizes[ens], target, sigma, eps, acc, status)))
+        record = records.setdefault((ens, sigma), {"ensemble_id": ens, "nb_teachers": sizes[ens], "targets": [], "noise_scale": sigma,
                                                    "epsilon": eps, "label_accuracy": label_acc, "student_accuracy": acc, "delta": DELTA})
-        record["targets"].append(r["target_eps"])
+        record["targets"].append(target)
     student_hist.unpersist()
     spark.createDataFrame([(s,) for s in tsv], "value string").coalesce(1).write.mode("append").text(f"{path}/summary_tsv")
     spark.createDataFrame([(json.dumps(s),) for s in records.values()], "value string").write.mode("append").text(f"{path}/metrics")

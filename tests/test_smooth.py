@@ -10,6 +10,7 @@ from functools import lru_cache
 import pytest
 from pyspark.sql import functions as F
 
+from privspark.operators import smooth as smooth_operators
 from privspark.plans import ensemble, smooth
 from privspark.plans import training as jobs
 from tests import pate_formulas as ref
@@ -129,12 +130,46 @@ def test_students_learn_from_noisy_votes(spark, sf001, tmp_path, votes):
         assert 0 <= r["label_accuracy"] <= 1
 
 
+def test_students_beat_their_labels(spark, sf01):
+    for r in jobs.pate_student(spark, sf01, sigma=20.0, seed=1).collect():
+        assert r["label_accuracy"] > 0.5 and r["student_accuracy"] > 0.5
+
+
+def test_noise_levels_are_the_smallest_that_meet_their_target(spark, sf001):
+    hist = ensemble.histograms(ensemble.predictions(spark, sf001))
+    shapes = smooth._shapes(spark, sf001, hist)
+    for r in smooth.calibrate_sigma_of(spark, sf001, hist, targets=(0.5, 2.0), low=1.0, high=1000.0).collect():
+        levels = spark.createDataFrame([(r["ensemble_id"], r["sigma"]), (r["ensemble_id"], r["sigma"] - 0.01)], "ensemble_id long, sigma double")
+        below, at = (e["epsilon"] for e in smooth_operators.release_epsilons(shapes, levels, 1e-5).orderBy("sigma").collect())
+        assert at == pytest.approx(r["achieved_eps"]) and r["target_eps"] - 0.1 < at <= r["target_eps"] < below
+    low = smooth.calibrate_sigma_of(spark, sf001, hist, targets=(0.2, 1e6), high=50.0).collect()
+    assert {(r["target_eps"], r["sigma"]) for r in low} == {(0.2, None), (1e6, 5.0)}
+
+
 def test_sigma_sweep_keeps_targets_and_one_record_per_student(spark, sf001, tmp_path, votes):
     got = jobs.pate_sigma_sweep(spark, sf001, targets=(1.0, 8.0), out_dir=str(tmp_path), seed=1).orderBy("ensemble_id", "target_eps").collect()
     assert [(r["ensemble_id"], r["target_eps"]) for r in got] == [(e, t) for e in sorted(votes) for t in (1.0, 8.0)]
     assert all(r["achieved_eps"] <= r["target_eps"] for r in got if r["status"] == "OK")
-    assert all(a["sigma"] >= b["sigma"] for a, b in zip(got[::2], got[1::2]))
+    assert all(5 <= b["sigma"] <= a["sigma"] <= 310 for a, b in zip(got[::2], got[1::2]))
     records = spark.read.json(f"{tmp_path}/metrics").select("ensemble_id", "noise_scale", F.explode("targets"))
     assert sorted(map(tuple, records.collect())) == sorted((r["ensemble_id"], r["sigma"], r["target_eps"]) for r in got)
     students = {(r["ensemble_id"], r["sigma"]) for r in got}
     assert spark.read.text(f"{tmp_path}/metrics").count() == len(students)
+
+
+def test_sigma_sweep_survives_a_failing_ensemble(spark, sf0001, tmp_path, monkeypatch):
+    """Two copies of the ensembles; calibration fails for one of them."""
+    table = spark.read.parquet(f"{sf0001}/teacher_predictions.parquet")
+    both = table.unionByName(table.withColumn("ensemble_id", F.col("ensemble_id") + 1))
+    both.write.parquet(f"{tmp_path}/teacher_predictions.parquet")
+    spark.read.parquet(f"{sf0001}/examples.parquet").write.parquet(f"{tmp_path}/examples.parquet")
+    calibrate, bad = smooth.calibrate_sigma_of, both.agg(F.max("ensemble_id")).first()[0]
+
+    def failing(spark, root, hist, targets):
+        if hist.where(F.col("ensemble_id") == bad).count():
+            raise ValueError("made up for the test")
+        return calibrate(spark, root, hist, targets)
+
+    monkeypatch.setattr(smooth, "calibrate_sigma_of", failing)
+    got = jobs.pate_sigma_sweep(spark, str(tmp_path), targets=(8.0,), seed=1).collect()
+    assert {(r["ensemble_id"] == bad, r["status"]) for r in got} == {(True, "FAIL"), (False, "OK")}
