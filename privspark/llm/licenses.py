@@ -1,95 +1,42 @@
 """License scans: ordered signature rules behind a keyword prefilter.
 
-A rule is a regular expression with a label and a rank. Rules come from the families below, each
-in several phrasings: identifier tags first, then grants ("licensed under the ..."), then the name
-with a version, then the bare name. A document is only scanned if it has a word that every rule
-needs, and a rule only runs if the document has the keyword or identifier of its family.
+A rule is a regular expression with a label and a rank. Sentences of license texts and notices rank
+before identifiers, and these before names. Only texts that hold one of a few words are searched, only
+around these words, and a rule only runs if its own keyword is there.
 
 Detections may overlap. One that lies inside a detection of another label with a better rank, or
 with the same rank and more text, is suppressed: "GNU Lesser General Public License" does not also
 report the general one.
 
-Nulls: a missing text counts as empty. An empty table gives an empty result.
+Nulls and repeats: a missing text counts as empty; every row is judged by itself, repeated ones alike.
+An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from privspark.llm.license_signatures import HINTS, signature_rules
 from privspark.llm.spans import match_spans
 from privspark.llm.tables import read_corpus_table
 
-#: Every rule has one of these; rules see so many characters before and after one.
-HINT = "licen|spdx|cc0|cc by"
-BEFORE, AFTER = 130, 60
+#: Rules see so many characters before and after a hint.
+BEFORE, AFTER = 180, 180
 #: What separates words: ASCII characters other than letters and digits.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 LETTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
 
-# Label, keyword, name (a regular expression over words with single spaces), identifier.
-FAMILIES = [
-    ("agpl", "affero", "(?:gnu )?affero general public license", "agpl"),
-    ("lgpl", "lesser", "(?:gnu )?lesser general public license", "lgpl"),
-    ("lgpl", "library", "(?:gnu )?library general public license", "lgpl"),
-    ("gfdl", "documentation", "(?:gnu )?free documentation license", "gfdl"),
-    ("gpl", "general public", "(?:gnu )?general public license", "gpl"),
-    ("apache", "apache", "apache(?: software)? license", "apache"),
-    ("mit", "mit", "(?:mit|expat) license", "mit"),
-    ("bsd-2-clause", "2 clause", "(?:simplified|2 clause) bsd license", "bsd 2 clause"),
-    ("bsd-3-clause", "3 clause", "(?:new|revised|3 clause) bsd license", "bsd 3 clause"),
-    ("bsd", "bsd", "bsd(?: style)? license", "bsd"),
-    ("isc", "isc", "isc license", "isc"),
-    ("mpl", "mozilla", "mozilla public license", "mpl"),
-    ("epl", "eclipse", "eclipse public license", "epl"),
-    ("cddl", "distribution", "common development and distribution license", "cddl"),
-    ("cpl", "common public", "common public license", "cpl"),
-    ("eupl", "european", "european union public license", "eupl"),
-    ("ms-pl", "microsoft", "microsoft public license", "ms pl"),
-    ("ms-rl", "reciprocal", "microsoft reciprocal license", "ms rl"),
-    ("artistic", "artistic", "artistic license", "artistic"),
-    ("boost", "boost", "boost software license", "bsl"),
-    ("zlib", "zlib", "zlib(?: libpng)? license", "zlib"),
-    ("python", "python", "python(?: software foundation)? license", "psf"),
-    ("postgresql", "postgresql", "postgresql license", "postgresql"),
-    ("ofl", "font", "(?:sil )?open font license", "ofl"),
-    ("odbl", "database", "open (?:data commons open )?database license", "odbl"),
-    ("unlicense", "unlicense", "(?:the )?unlicense", "unlicense"),
-    ("wtfpl", "what the", "do what the fuck you want to public license", "wtfpl"),
-    ("cc0", "cc0", "cc0(?: universal)?", "cc0"),
-    ("cc-by-nc-sa", "nc sa", "(?:creative commons )?cc by nc sa", "cc by nc sa"),
-    ("cc-by-nc-nd", "nc nd", "(?:creative commons )?cc by nc nd", "cc by nc nd"),
-    ("cc-by-nc", "by nc", "(?:creative commons )?cc by nc", "cc by nc"),
-    ("cc-by-sa", "by sa", "(?:creative commons )?cc by sa", "cc by sa"),
-    ("cc-by-nd", "by nd", "(?:creative commons )?cc by nd", "cc by nd"),
-    ("cc-by", "cc by", "(?:creative commons )?cc by", "cc by"),
-]
-# Phrasings in order of rank, with the confidence of a detection.
-PHRASINGS = [
-    ("spdx license identifier {id}", 1.0),
-    ("(?:licensed|released|distributed|published|available) under (?:the )?(?:terms of )?(?:the )?{name}", 0.95),
-    ("(?:subject to|governed by|covered by|under) (?:the )?(?:terms of )?(?:the )?{name}", 0.9),
-    ("{name} (?:version |v)?[0-9]+(?: [0-9]+)?", 0.85),
-    ("permission is granted under (?:the )?{name}", 0.85),
-    ("(?:see|read|copy of) (?:the )?{name}", 0.8),
-    ("{name}", 0.7),
-]
-
-
-def signature_rules() -> list[tuple[int, str, str, str, float]]:
-    """(rank, label, keyword, pattern, confidence) of every family in every phrasing."""
-    return [
-        (rank, label, tag if "{id}" in phrasing else keyword, f"(?<= )(?:{phrasing.format(name=name, id=tag)})(?= )", confidence)
-        for rank, (phrasing, confidence) in enumerate(PHRASINGS)
-        for label, keyword, name, tag in FAMILIES
-    ]
-
 
 def excerpts(words: Column) -> Column:
     """The surroundings of every hint, where alone a rule can match."""
     around = lambda s: F.substring(words, F.greatest(s["start"] - BEFORE, F.lit(0)) + 1, s["end"] - s["start"] + BEFORE + AFTER)
-    return F.array_join(F.transform(match_spans(words, F.lit(HINT)), around), " | ")
+    hint = "|".join(dict.fromkeys(h.replace("-", " ") for h in HINTS))
+    return F.array_join(F.transform(match_spans(words, F.lit(hint)), around), " | ")
 
 
 def detections(words: Column) -> Column:
@@ -122,9 +69,8 @@ def license_scan(docs: DataFrame) -> DataFrame:
     phrase = F.lit(f"(?i)(?<!{LETTER})(?:{phrase})(?!{LETTER})")
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     count = lambda text: F.regexp_count(text, F.lit(f"{LETTER}+")).cast("long")
-    rows = rows.withColumn("n_words", count(F.col("text"))).withColumn(
-        "scanned", F.col("text").rlike("(?i)licen|spdx|cc0|cc.by")
-    )
+    rows = rows.withColumn("n_words", count(F.col("text"))).withColumn("lower", F.lower("text"))
+    rows = rows.withColumn("scanned", reduce(or_, [F.contains("lower", F.lit(h)) for h in HINTS])).drop("lower")
     places = F.when(F.col("scanned"), F.regexp_extract_all("text", phrase, F.lit(0))).otherwise(F.expr("array()"))
     gaps = F.when(F.size("places") > 0, F.split("text", phrase, -1))
     words = F.when(F.col("scanned"), F.concat(F.lit(" "), F.lower(F.regexp_replace("text", f"{GAP}+", " ")), F.lit(" ")))

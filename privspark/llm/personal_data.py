@@ -4,7 +4,8 @@ E-mail addresses, IP addresses, payment cards and phone numbers are found by for
 (ranges, Luhn sum, number of digits) and always reported. Credentials have no fixed format. For
 them, two generators propose every assigned value (``name = value``) and every long token that
 mixes letters and digits; the two may overlap. Candidates that say what they are, by a name like
-password, token, secret or key before them or as an access key id, are always reported.
+password, token, secret or key before a value that is no plain word, or as an access key id, are
+always reported.
 Gradient-boosted trees learn from these and score the others by format (length, digits,
 hexadecimal, capitals) and context (assignment, quotes); the threshold is calibrated so that a
 stated share of what it selects is right.
@@ -13,7 +14,8 @@ Features are a few classes each, so the whole corpus boils down to at most some
 feature combinations: all candidates of all documents are learned from, and the selected
 combinations fit in an expression. Everything runs as DataFrame expressions and Spark ML.
 
-Nulls: a missing text counts as empty and has no spans. An empty table gives an empty result.
+Nulls and repeats: a missing text counts as empty and has no spans; repeated rows get the same spans.
+An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -36,9 +38,15 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 PART = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 KINDS = ("email", "ip", "card", "phone")
 
-ASSIGNED = r"""(?<![A-Za-z0-9_])[A-Za-z_]{2,24}+["']?+ {0,2}+[=:] {0,2}+["']?+[A-Za-z0-9_+/-]{8,}+"""
+# Each quantifier is possessive and names have few hyphens, so long runs without a match stay linear.
+NAME = r"""(?<![A-Za-z0-9_])[A-Za-z_][A-Za-z0-9_]*+(?:-[A-Za-z0-9_]++){0,4}+["']?+ {0,2}+[=:] {0,2}+"""
+SIGNS = "A-Za-z0-9_+/!@#$%^&*~-"
+ASSIGNED = rf"""{NAME}(?:"[^"\s]{{8,}}+(?=")|'[^'\s]{{8,}}+(?=')|["']?+(?=[.{SIGNS}]{{8}})[{SIGNS}]++(?:\.[{SIGNS}]++)*+)"""
 MIXED = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{16,}+"
-NAMED_BEFORE = r"(?i)(?:password|passwd|pwd|token|secret|key)[\"']?\s*[=:]?\s*[\"']?$"
+#: Names of credentials: whole words, or parts of names like ``api_key2``.
+NAMED_BEFORE = r"(?i)(?<![a-z])(?:password|passwd|pwd|passphrase|token|secret|(?:[a-z0-9]+[_-])*key)[a-z]{0,2}[0-9]*[\"']?\s*[=:]?\s*[\"']?$"
+#: What a credential holds that a word does not: a digit, a sign inside, or capitals after small letters.
+NOT_A_WORD = r"[0-9]|[A-Za-z0-9][!@#$%^&*~+/=_][A-Za-z0-9]|[a-z][A-Z]"
 #: Access key ids of a large cloud provider announce themselves.
 KEY_ID = "^AKIA[0-9A-Z]{16}$"
 ASSIGNED_BEFORE = r"[=:]\s*[\"']?$"
@@ -78,7 +86,7 @@ def _candidates(text: Column) -> Column:
     """Possible credentials: array<struct<start, end, code, named>>; ``code`` numbers the features."""
 
     def described(span: Column) -> Column:
-        value = F.regexp_extract(span["found"], r"([A-Za-z0-9_+/-]+)$", 1)
+        value = F.regexp_extract(span["found"], r"""(?:^[A-Za-z0-9_-]+["']? {0,2}[=:] {0,2}["']?)?(.+)$""", 1)
         n = F.length(value)
         start = span["end"] - n
         before = F.substring(text, F.greatest(start - CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT)))
@@ -93,7 +101,7 @@ def _candidates(text: Column) -> Column:
             before.rlike("[\"']$"),
         ):
             code = code * 2 + flag.cast("int")
-        named = before.rlike(NAMED_BEFORE) | value.rlike(KEY_ID)
+        named = (before.rlike(NAMED_BEFORE) & value.rlike(NOT_A_WORD)) | value.rlike(KEY_ID)
         return F.struct(start.alias("start"), span["end"].alias("end"), code.alias("code"), named.alias("named"))
 
     return F.concat(*[F.transform(match_spans(text, F.lit(p)), described) for p in (ASSIGNED, MIXED)])
