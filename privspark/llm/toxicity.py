@@ -52,7 +52,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 24_000, m
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, toxic, langs = [], [], []
         for batch in batches:
-            words += [np.array(x.values) for x in batch["ids"]]
+            words += [x.values.to_numpy() for x in batch["ids"]]
             toxic += batch["toxic"].to_pylist()
             langs += batch["lang"].to_pylist()
         if words:
