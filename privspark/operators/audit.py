@@ -146,23 +146,24 @@ def differencing_audit(df: DataFrame, id_col: str, value: str, target_id, predic
     """
     rows = df.where(F.col(value).isNotNull())
     other = F.col(id_col) != F.lit(target_id)
-    v = F.col(value).cast("double")
+    # sums of doubles would lose one person among many billions
+    v = F.col(value).cast("decimal(28,6)")
     agg = rows.agg(
         F.sum(v).alias("s_all"),
         F.sum(F.when(other, v)).alias("s_other"),
         F.count(F.lit(1)).alias("n_all"),
-        F.avg(v).alias("m_all"),
-        F.avg(F.when(other, v)).alias("m_other"),
+        F.avg(F.col(value).cast("double")).alias("m_all"),
+        F.avg(F.when(other, F.col(value).cast("double"))).alias("m_other"),
         F.sum(F.when(predicate, v)).alias("p_all"),
         F.sum(F.when(predicate & other, v)).alias("p_other"),
     )
-    z = F.lit(0.0)
+    z = F.lit(0).cast("decimal(38,6)")
     attacks = F.array(
-        F.struct(F.lit("sum_difference").alias("attack"), (F.col("s_all") - F.coalesce(F.col("s_other"), z)).alias("recovered")),
+        F.struct(F.lit("sum_difference").alias("attack"), (F.col("s_all") - F.coalesce("s_other", z)).cast("double").alias("recovered")),
         F.struct(
             F.lit("mean_difference").alias("attack"),
-            (F.col("n_all") * F.col("m_all") - (F.col("n_all") - 1) * F.coalesce(F.col("m_other"), z)).alias("recovered"),
+            (F.col("n_all") * F.col("m_all") - (F.col("n_all") - 1) * F.coalesce("m_other", F.lit(0.0))).alias("recovered"),
         ),
-        F.struct(F.lit("predicate_difference").alias("attack"), (F.col("p_all") - F.coalesce(F.col("p_other"), z)).alias("recovered")),
+        F.struct(F.lit("predicate_difference").alias("attack"), (F.col("p_all") - F.coalesce("p_other", z)).cast("double").alias("recovered")),
     )
     return agg.select(F.inline(attacks)).select("attack", F.col("recovered").alias(f"recovered_{value}"))

@@ -64,16 +64,31 @@ def collect_points(shares: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     )
 
 
+def with_weights(rows: DataFrame) -> DataFrame:
+    """Adds ``weights``, the Lagrange weights at 0 of the party points ``xs`` modulo ``prime``.
+
+    They depend on the set of parties only, and there are few of these: modular inverses are worked out
+    once per set, and rows look theirs up.
+    """
+    weight = lambda x: field.lagrange_weight(x, F.col("xs"), F.col("prime"))
+    sets = rows.where(F.size("xs") > 0).select("prime", "xs").distinct()
+    return rows.join(sets.withColumn("weights", F.transform("xs", weight)), ["prime", "xs"], "left")
+
+
 def reconstruct(shares: DataFrame, group_cols: Sequence[str] = ("share_set", "key")) -> DataFrame:
     """Secret per group from its first degree+1 shares by x; too few shares give NULL.
 
     ``shares`` must hold one row per (group, x). With consistent shares any degree+1 of them
     give the same value.
     """
-    pts = collect_points(shares, list(group_cols))
     need = F.col("degree") + 1
     enough = F.size("pts") >= need
-    secret = field.lagrange_at_zero(F.slice(F.col("pts"), 1, need), F.col("prime"))
+    used = F.when(enough, F.slice("pts", F.lit(1), need)).otherwise(F.slice("pts", 1, 0))
+    pts = with_weights(collect_points(shares, list(group_cols)).withColumn("used", used).withColumn("xs", F.col("used.x")))
+    parts = F.zip_with(F.zip_with("used", "weights", lambda u, w: F.struct(u["y"].alias("y"), w.alias("w"))), F.array_repeat("prime", F.size("used")),
+                       lambda u, p: field.mulmod(u["y"], u["w"], p).cast("decimal(38,0)"))
+    total = F.aggregate(parts, F.lit(0).cast("decimal(38,0)"), lambda a, v: (a + v).cast("decimal(38,0)"))
+    secret = F.pmod(total, F.col("prime").cast("decimal(38,0)")).cast("long")
     return pts.select(
         *group_cols,
         F.size("pts").cast("long").alias("shares"),
@@ -128,14 +143,14 @@ def multiply(a: DataFrame, b: DataFrame, degree: int, seed: str) -> DataFrame:
     right = b.select("key", "x", F.col("y").alias("yb"))
     h = left.join(right, ["key", "x"]).withColumn("h", field.mulmod(F.col("ya"), F.col("yb"), F.col("prime")))
     parties = h.groupBy("key").agg(F.sort_array(F.collect_list("x")).alias("xs"))
-    senders = h.join(parties, "key").where(F.size("xs") >= 2 * degree + 1)
+    senders = with_weights(h.join(parties, "key").where(F.size("xs") >= 2 * degree + 1))
     p = F.col("prime")
     coeffs = F.array(F.col("h"), *[noise.uniform_int(seed, f"bgw{k}", p, "key", "x") for k in range(1, degree + 1)])
     senders = senders.select(
         "key",
         "xs",
         "prime",
-        field.lagrange_weight(F.col("x"), F.col("xs"), p).alias("lam"),
+        F.element_at("weights", F.array_position("xs", F.col("x")).cast("int")).alias("lam"),
         coeffs.alias("coeffs"),
     )
     messages = senders.select("key", "prime", "lam", "coeffs", F.explode("xs").alias("to"))

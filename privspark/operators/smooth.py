@@ -110,28 +110,26 @@ def local_sensitivities(votes: np.ndarray, times: np.ndarray, teachers: int, sig
     ``votes`` holds one histogram per row, ``times`` how many queries have it.
     """
     q0, q1, flat = plateau(sigma)
-    h = -np.sort(-votes.astype(float), axis=1)
-    logq = gnmax_logq_batch(h, np.full(len(h), sigma))
-    weak, clear = logq[:, None] > q0, logq[:, None] < q1
     out = np.tile(flat * times.sum(), (teachers, 1))
-    for distance in range(teachers):
-        if not (weak.any() or clear.any()):
-            break
-        low, high = neighbour_bounds(logq, sigma)
-        out[distance] -= times @ (weak | clear) * flat
-        # above q0 the cost is the data-independent one, so only a vote that crosses q0 changes it
-        rows, orders = np.nonzero(clear | (weak & (low[:, None] < q0)))
-        steps = cost_step([cost_terms(q, sigma)[:, rows] for q in (logq, low, high)], sigma, ORDERS[orders])
-        out[distance] += np.bincount(orders, steps * times[rows], len(ORDERS))
-        # weak histograms give a vote of the runner-up to the winner, clear ones the other way round
-        towards, away = weak.any(axis=1) & (h[:, 1] > 0), ~weak.any(axis=1) & (h[:, 0] > 0)
-        move = towards.astype(float) - away
-        weak, clear = weak & towards[:, None], clear & away[:, None]
-        h[:, 0] += move
-        h[:, 1] -= move
-        h = -np.sort(-h, axis=1)
-        logq = gnmax_logq_batch(h, np.full(len(h), sigma))
-        weak, clear = weak & (logq[:, None] > q0), clear & (logq[:, None] < q1)
+    # votes too weak for an order's data-dependent cost move to the winner, those clear enough away from it
+    for move in (1, -1):
+        h = -np.sort(-votes.astype(float), axis=1)
+        active = np.ones((len(h), len(ORDERS)), bool)
+        for distance in range(teachers):
+            logq = gnmax_logq_batch(h, np.full(len(h), sigma))
+            active &= logq[:, None] > q0 if move > 0 else logq[:, None] < q1
+            if not active.any():
+                break
+            low, high = neighbour_bounds(logq, sigma)
+            out[distance] -= times @ active * flat
+            # above q0 the cost is the data-independent one, so only a vote that crosses q0 changes it
+            rows, orders = np.nonzero(active & (low[:, None] < q0))
+            steps = cost_step([cost_terms(q, sigma)[:, rows] for q in (logq, low, high)], sigma, ORDERS[orders])
+            out[distance] += np.bincount(orders, steps * times[rows], len(ORDERS))
+            active &= (h[:, 1] > 0 if move > 0 else h[:, 0] > 0)[:, None]
+            h[:, 0] += move
+            h[:, 1] -= move
+            h = -np.sort(-h, axis=1)
     return out
 
 

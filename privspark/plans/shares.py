@@ -58,8 +58,8 @@ def multiply_shares(spark: SparkSession, root: str, seed: str | None = None) ->
     seed = seed or noise.fresh_seed()
     hours = shares_of(spark, root, "hours_week")
     overtime = shares_of(spark, root, "overtime_week")
-    degree = 1
-    parties = hours.agg(F.count_distinct("x").alias("n"), F.max("degree").alias("t")).first()
+    parties = hours.agg(F.count_distinct("x").alias("n"), F.coalesce(F.max("degree"), F.lit(1)).alias("t")).first()
+    degree = parties["t"]
     if parties["n"] is not None and parties["n"] > 0 and 2 * degree + 1 > parties["n"]:
         raise ValueError("BGW multiplication needs at least 2t + 1 parties")
     product = sharing.multiply(hours, overtime, degree, seed)

@@ -98,20 +98,21 @@ def data_independent_sigma(queries: int, target: float, delta: float = DELTA) ->
 
 
 def calibrate_sigma_of(
-    spark: SparkSession, root: str, hist: DataFrame, targets=TARGETS, low: float = 5.0, high: float = 310.0, probes: int = 12
+    spark: SparkSession, root: str, hist: DataFrame, targets=TARGETS, low: float = 5.0, high: float = math.inf, probes: int = 12
 ) -> DataFrame:
     """Per ensemble and target: the smallest noise level in [low, high] (to 0.01) that meets the target.
 
-    The release cost is included. Every pass evaluates ``probes`` levels between the bounds of each
-    ensemble and target, all in one job, and narrows the bounds, so the number of jobs depends on
-    the resolution only. The upper bound always meets its target: first by the data-independent cost,
+    The release cost is included. It can fall and rise again with the noise, so a first pass
+    evaluates the levels of the noise sweep for every ensemble. Each further pass evaluates ``probes``
+    levels between the bounds of each ensemble and target, all in one job, and narrows the bounds, so
+    the number of jobs depends on the resolution only. The upper bound always meets its target: first by the data-independent cost,
     which needs no release. All targets use all levels seen, so a larger target never gets a larger
     sigma. A target that even ``high`` misses has no sigma.
     """
     shapes = _shapes(spark, root, hist).persist()
     queries = {r["ensemble_id"]: r["n"] for r in shapes.groupBy("ensemble_id").agg(F.sum("mult").alias("n")).collect()}
     seen: dict[int, dict[int, tuple[float, str]]] = {e: {} for e in queries}
-    first, last = round(100 * low), round(100 * high)
+    first, last = round(100 * low), 100 * high
     for (e, n), target in product(queries.items(), targets):
         enough = max(round(100 * data_independent_sigma(n, target)), first)
         if enough <= last:
@@ -122,18 +123,19 @@ def calibrate_sigma_of(
         meets = min((s for s, (eps, _) in seen[e].items() if eps <= target), default=last + 1)
         return max((s for s in seen[e] if s < meets), default=first - 1), meets
 
-    while True:
-        wanted = set()
-        for e, target in product(queries, targets):
-            below, meets = bounds(e, target)
-            steps = np.linspace(below, meets, probes + 2)[1:-1].round().astype(int).tolist()
-            wanted |= {(e, s) for s in steps if below < s < meets}
-        if not wanted:
-            break
+    def between(e: int, target: float) -> set[tuple[int, int]]:
+        below, meets = bounds(e, target)
+        steps = np.linspace(below, meets, probes + 2)[1:-1].round().astype(int).tolist()
+        return {(e, s) for s in steps if below < s < meets}
+
+    swept = [round(100 * s) for s in ensemble.sigma_grid()]
+    wanted = {(e, s) for e in queries for s in swept if first <= s < bounds(e, min(targets))[1]}
+    while wanted := wanted or set().union(*(between(e, t) for e, t in product(queries, targets))):
         levels = spark.createDataFrame([(e, s / 100) for e, s in sorted(wanted)], "ensemble_id long, sigma double")
         for r in smooth.release_epsilons(shapes, levels, DELTA).collect():
             method = "data_dependent" if r["epsilon"] < r["data_independent_epsilon"] else "data_independent"
             seen[r["ensemble_id"]][round(100 * r["sigma"])] = (r["epsilon"], method)
+        wanted = set()
     shapes.unpersist()
     out = []
     for e, target in product(sorted(queries), sorted(targets)):

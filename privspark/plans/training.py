@@ -524,7 +524,7 @@ def pate_sigma_sweep(spark: SparkSession, root: str, targets=(1.0, 4.0, 8.0), ou
     levels = dict.fromkeys(product(sorted(sizes), sorted(targets)), (None, None))
 
     def calibrate(ensembles: list[int]) -> dict:
-        found = smooth_plan.calibrate_sigma_of(spark, root, student_hist.where(F.col("ensemble_id").isin(ensembles)), targets)
+        found = smooth_plan.calibrate_sigma_of(spark, root, student_hist.where(F.col("ensemble_id").isin(ensembles)), targets, high=310.0)
         return {(r["ensemble_id"], r["target_eps"]): (r["sigma"], r["achieved_eps"]) for r in found.collect()}
 
     def learn(ensembles: list[int]) -> dict:

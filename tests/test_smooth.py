@@ -7,6 +7,7 @@ import math
 from collections import defaultdict
 from functools import lru_cache
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,6 +108,13 @@ def test_gnmax_sensitivity_and_release_cost(spark, sf001, votes):
         assert totals[e]["epsilon"] == pytest.approx(ref.best_eps(curve)[0], rel=1e-6)
 
 
+def test_walks_of_very_clear_votes():
+    """Unanimous votes are clear for some orders and weak for others, so both walks are needed."""
+    got = smooth_operators.local_sensitivities(np.array([[100] + [0] * 9]), np.array([2.0]), 100, SIGMA)
+    for i in CHECKED:
+        assert got[:, i] == pytest.approx([2 * x for x in walk([100] + [0] * 9, 100, ORDERS[i])], rel=1e-5, abs=1e-9)
+
+
 def test_threshold_sensitivity(spark, sf001, votes):
     got = {(r["ensemble_id"], r["order_idx"], r["distance"]): r["ls"] for r in smooth.threshold_local_sensitivity(spark, sf001).collect()}
     for e, (teachers, queries) in votes.items():
@@ -165,10 +173,10 @@ def test_sigma_sweep_survives_a_failing_ensemble(spark, sf0001, tmp_path, monkey
     spark.read.parquet(f"{sf0001}/examples.parquet").write.parquet(f"{tmp_path}/examples.parquet")
     calibrate, bad = smooth.calibrate_sigma_of, both.agg(F.max("ensemble_id")).first()[0]
 
-    def failing(spark, root, hist, targets):
+    def failing(spark, root, hist, targets, **bounds):
         if hist.where(F.col("ensemble_id") == bad).count():
             raise ValueError("made up for the test")
-        return calibrate(spark, root, hist, targets)
+        return calibrate(spark, root, hist, targets, **bounds)
 
     monkeypatch.setattr(smooth, "calibrate_sigma_of", failing)
     got = jobs.pate_sigma_sweep(spark, str(tmp_path), targets=(8.0,), seed=1).collect()
