@@ -499,13 +499,13 @@ def _trained_or_left_out(train: DataFrame, models: list[training.Model], seed: i
     return [sum(ended, []) for ended in zip_longest(*parts, fillvalue=[])]
 
 
-def _by_parts(run: Callable[[list], dict], parts: list) -> dict:
+def by_parts(run: Callable[[list], dict], parts: list) -> dict:
     """``run(parts)``; if that fails, what it gives for each part alone, without those that fail again."""
     try:
         return run(parts)
     except Exception:
         logging.getLogger(__name__).exception("Failed for %s", parts)
-    return {} if len(parts) < 2 else reduce(or_, (_by_parts(run, [p]) for p in parts))
+    return {} if len(parts) < 2 else reduce(or_, (by_parts(run, [p]) for p in parts))
 
 
 def pate_sigma_sweep(spark: SparkSession, root: str, targets=(1.0, 4.0, 8.0), out_dir: str | None = None, seed: int | None = None) -> DataFrame:
@@ -531,8 +531,8 @@ def pate_sigma_sweep(spark: SparkSession, root: str, targets=(1.0, 4.0, 8.0), ou
         sigmas = {e: [s for (of, _), (s, _) in levels.items() if of == e and s is not None] for e in ensembles}
         return train_students(spark, root, sigmas, seed=seed)
 
-    levels |= _by_parts(calibrate, sorted(sizes))
-    students = _by_parts(learn, sorted(sizes))
+    levels |= by_parts(calibrate, sorted(sizes))
+    students = by_parts(learn, sorted(sizes))
     path = out_dir or fresh_output_dir(spark, "pate_sigma_sweep")
     rows, tsv, records = [], [], {}
     for (ens, target), (sigma, achieved) in levels.items():
