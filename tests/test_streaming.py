@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
+import os
 import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from privspark.functions.orders import standard_orders
 from privspark.streaming import epochs, ldp_daily, ledger_budget
 from tests.frames import assert_same, sql_frame
 
@@ -29,8 +33,6 @@ def test_matches_batch(spark, request, folder, job, sql):
 def test_restart_does_not_double_count(spark, sf0001):
     work = tempfile.mkdtemp(prefix="stream-restart-")
     src = f"{work}/src"
-    import os
-
     os.makedirs(f"{src}/ldp_reports.parquet")
     # first run sees one file; the restart sees it plus a second copy of the same reports
     shutil.copy(f"{sf0001}/ldp_reports.parquet", f"{src}/ldp_reports.parquet/part-0.parquet")
@@ -41,3 +43,36 @@ def test_restart_does_not_double_count(spark, sf0001):
         return (r["campaign"], r["day"], r["slot"])
 
     assert sorted(first, key=key) == sorted(second, key=key)
+
+
+def charges(spark, rows):
+    """Invented ledger rows: (charge_id, run_id, order_idx, rdp, minute)."""
+    df = spark.createDataFrame(rows, "charge_id long, run_id long, order_idx int, rdp double, minute int")
+    at = F.timestamp_seconds(F.col("minute") * 60).alias("charged_at")
+    return df.select("charge_id", "run_id", F.lit(0).cast("long").alias("release_id"), F.lit("gnmax_votes").alias("mechanism"), "order_idx",
+                     F.lit(2.0).alias("rdp_order"), "rdp", at)
+
+
+def test_ledger_batches_write_what_they_changed(spark, sf0001, tmp_path):
+    root, state = tmp_path / "src", tmp_path / "state"
+    root.mkdir()
+    shutil.copy(f"{sf0001}/run_log.parquet", root / "run_log.parquet")
+    ledger = str(root / "rdp_ledger.parquet")
+    first = [(i, i // 10, 100, 0.01, i % 10) for i in range(1000)]
+    charges(spark, first).coalesce(1).write.mode("append").parquet(ledger)
+    before = {r["run_id"]: r["epsilon"] for r in ledger_budget.ledger_budget_stream(spark, str(root), folder=str(state)).collect()}
+    written = spark.read.parquet(str(state / "versions")).count()
+    # one new charge at a known time, and a copy of an old one
+    charges(spark, [(5000, 7, 100, 0.5, 3), first[0]]).coalesce(1).write.mode("append").parquet(ledger)
+    after = {r["run_id"]: r["epsilon"] for r in ledger_budget.ledger_budget_stream(spark, str(root), folder=str(state)).collect()}
+    assert spark.read.parquet(str(state / "versions")).count() - written == 1
+    assert after.pop(7) == pytest.approx(before.pop(7) + 0.5)
+    assert after == before
+
+
+def test_order_without_charges_is_not_free(spark):
+    curve = ledger_budget.running_epsilon(
+        charges(spark, [(1, 1, 100, 0.25, 0), (2, 1, 100, 0.25, 1)]).select("run_id", "order_idx", "charged_at", "rdp")
+    )
+    conversion = math.log(1e5) / (standard_orders()[100] - 1)
+    assert [r["eps"] for r in curve.orderBy("charged_at").collect()] == pytest.approx([0.25 + conversion, 0.5 + conversion])
