@@ -1,6 +1,7 @@
 """Document fingerprints that subtract: invertible Bloom lookup sketches of paragraph digests.
 
-A text is a set of paragraph digests (lines, long ones in blocks of 200 characters). Its sketch has
+A text is a set of paragraph digests. Paragraphs are lines; long ones are cut where the words
+themselves say so, about every 170 characters, so text behind an inserted word is cut as before. A sketch has
 three tables of eight cells; every digest is XORed into one cell of each. Subtracting two sketches
 (again XOR) cancels what both texts share. A cell left with a single digest shows it, since the
 lower part of each digest checks the upper part; taking it out of its other cells uncovers more
@@ -31,11 +32,15 @@ TABLES, CELLS = 3, 8
 ROUNDS = 6
 PART_BITS = 3
 CHECK = (1 << 20) - 1
+#: Long lines are cut between words of which the first ends and the second begins with certain letters, and
+#: behind full stops of scripts without spaces; after 400 characters in any case.
+CUT = "[aeo] (?=[bpm])|[аеои] (?=[бпм])|[。！？]"
+PARAGRAPH = rf"[^\n]{{1,400}}?(?:{CUT})|[^\n]{{1,400}}"
 
 
 def digests(text: Column) -> Column:
     """The distinct paragraph digests of a text; 20 lower bits check the 44 above them."""
-    blocks = F.regexp_extract_all(text, F.lit(r"[^\n]{1,200}"), F.lit(0))
+    blocks = F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0))
 
     def checked(block: Column) -> Column:
         high = F.shiftrightunsigned(F.xxhash64(block), 20)
@@ -159,7 +164,7 @@ def version_fingerprints(docs: DataFrame) -> DataFrame:
         F.min(F.struct(F.substring("text", F.lit(1), F.col("take")).alias("head"), digests(F.col("text")).alias("after"))).alias("next")
     )
     n = F.length("text")
-    edited = F.concat(F.substring("text", F.lit(1), n - F.floor(n / 4).cast("int")), F.coalesce("next.head", F.lit("")))
+    edited = F.concat(F.substring("text", F.lit(1), n - F.floor(n / 4).cast("int")), F.coalesce(F.substring("next.head", F.lit(1), F.floor(n / 4).cast("int")), F.lit("")))
     rows = staged(
         known.join(heads, known["doc_id"] == heads["to"], "left")
         .select("doc_id", "text", "next")
