@@ -76,3 +76,19 @@ def test_order_without_charges_is_not_free(spark):
     )
     conversion = math.log(1e5) / (standard_orders()[100] - 1)
     assert [r["eps"] for r in curve.orderBy("charged_at").collect()] == pytest.approx([0.25 + conversion, 0.5 + conversion])
+
+
+def test_running_epsilon_of_many_charge_times(spark, capsys):
+    """Every charge has a time of its own; the rows must not multiply by the run's orders."""
+    rows = [(i, i % 3, i * 7 % 50, 0.001 * (i % 11), i * 13 % 1009) for i in range(900)]
+    curve = ledger_budget.running_epsilon(charges(spark, rows).select("run_id", "order_idx", "charged_at", "rdp"))
+    curve.explain()
+    assert "Generate" not in capsys.readouterr().out
+    found = {(r["run_id"], int(r["minute"])): r["eps"] for r in curve.withColumn("minute", F.unix_timestamp("charged_at") / 60).collect()}
+    assert len(found) == len(rows)
+    conversion = [math.log(1e5) / (a - 1) for a in standard_orders()]
+    for run, minute in list(found)[::50]:
+        totals = dict.fromkeys((o for _, r, o, _, _ in rows if r == run), 0.0)
+        for _, r, order, rdp, at in rows:
+            totals[order] += rdp * (r == run and at <= minute)
+        assert found[run, minute] == pytest.approx(min(t + conversion[o] for o, t in totals.items()))
