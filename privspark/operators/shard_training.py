@@ -1,15 +1,18 @@
 """Training of one linear classifier per shard, with its state kept after chosen numbers of epochs.
 
-The rows of a shard meet in one task, which holds one mini-batch and the weights, never the shard.
-Spark repeats the rows once per epoch there and sorts them by epoch and a keyed hash, spilling to disk
-where needed. So many epochs of thousands of small shards are one job with one shuffle, and a model
-trained for 150 epochs also gives the models of its 50th and 100th. Large inputs take several jobs of
-fewer epochs each; the weights then travel from job to job as the first row of their shard.
+Every row is shuffled once, to the task of its shard. The task lays the rows of one shard aside, in memory
+up to ``BLOCK`` bytes and in a temporary file beyond, and goes through them once per epoch, in blocks of that
+size. So disk use follows the number of rows and not of epochs, memory is bounded for shards of any size,
+and a model trained for 150 epochs also gives the models of its 50th and 100th. Very long trainings take a
+few jobs; the weights then travel from job to job as the first row of their shard.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from tempfile import SpooledTemporaryFile
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -19,55 +22,79 @@ from pyspark.sql import functions as F
 from privspark.operators.training import batch_gradient
 from privspark.session import ship_package
 
-#: Repeated rows that one job sorts; it runs one epoch at least.
-JOB_ROWS = 4_000_000
+#: Rows that one job goes through, each counted once per epoch, unless that takes over ``JOBS`` jobs.
+JOB_ROWS = 2_000_000_000
+JOBS = 4
+#: Bytes of a shard that are in memory at a time.
+BLOCK = 32 << 20
 CLASSES = 10
 STATES = "shard string, epochs int, weights array<float>, velocity array<float>"
+KINDS = pa.schema([("shard", pa.string()), ("epochs", pa.int32()), ("weights", pa.list_(pa.float32())), ("velocity", pa.list_(pa.float32()))])
 
 
-def _stretches(batch: pa.RecordBatch, size: int) -> Iterator[tuple[str, int, int, int]]:
-    """(shard, epoch, first row, row after the last) of the mini-batches in sorted rows."""
-    shards, epochs = batch["shard"].dictionary_encode(), batch["epoch"].to_numpy()
-    codes = shards.indices.to_numpy()
-    edges = np.r_[0, np.flatnonzero((codes[1:] != codes[:-1]) | (epochs[1:] != epochs[:-1])) + 1, len(codes)]
+def _stretches(shards: pa.Array) -> Iterator[tuple[str, int, int]]:
+    """(shard, first row, row after the last) of the shards in sorted rows."""
+    coded = shards.dictionary_encode()
+    codes = coded.indices.to_numpy()
+    edges = np.r_[0, np.flatnonzero(codes[1:] != codes[:-1]) + 1, len(codes)]
     for first, last in zip(edges[:-1], edges[1:]) if len(codes) else ():
-        for a in range(first, last, size):
-            yield shards.dictionary[int(codes[a])].as_py(), int(epochs[a]), a, min(a + size, last)
+        yield coded.dictionary[int(codes[first])].as_py(), int(first), int(last)
 
 
-def fit_sorted(batches: Iterator[pa.RecordBatch], keep: list[int], size: int, lr: float, momentum: float) -> Iterator[pa.RecordBatch]:
-    """Train on (shard, epoch, features, label, weights, velocity) rows sorted by shard and epoch.
+def mini_batches(rows: BinaryIO, width: int, size: int, rng: np.random.Generator) -> Iterator[np.ndarray]:
+    """All rows of a file of float32 rows in a random order, ``size`` at a time.
 
-    Emits each shard's state after every epoch in ``keep``. A first row with weights resumes a shard.
+    Blocks come in a random order and so do the rows within a block.
     """
-    shard, done, w, v = None, 0, None, None
+    step = max(BLOCK // (4 * width * size), 1) * size
+    for start in rng.permutation(np.arange(0, rows.seek(0, 2) // (4 * width), step)).tolist():
+        rows.seek(4 * width * start)
+        block = np.frombuffer(rows.read(4 * width * step), np.float32).reshape(-1, width)
+        order = rng.permutation(len(block))
+        for a in range(0, len(block), size):
+            yield block[order[a : a + size]]
+
+
+def fit_sorted(
+    batches: Iterator[pa.RecordBatch], epochs: range, keep: list[int], seed: int, size: int, lr: float, momentum: float
+) -> Iterator[pa.RecordBatch]:
+    """Train on (shard, features, label, weights, velocity) rows sorted by shard.
 
-    def state() -> Iterator[pa.RecordBatch]:
-        if w is not None and done in keep:
-            yield pa.RecordBatch.from_pylist([{"shard": shard, "epochs": done, "weights": w, "velocity": v}], kinds)
+    Emits each shard's state after every epoch in ``keep``. A first row with weights resumes a shard.
+    """
 
-    kinds = pa.schema([("shard", pa.string()), ("epochs", pa.int32()), ("weights", pa.list_(pa.float32())), ("velocity", pa.list_(pa.float32()))])
+    def fit() -> Iterator[pa.RecordBatch]:
+        w, v = state or (np.zeros(CLASSES * width), np.zeros(CLASSES * width))
+        for epoch in epochs:
+            rng = np.random.default_rng([abs(seed), zlib.crc32(shard.encode()), epoch])
+            for rows in mini_batches(laid_aside, width, size, rng):
+                gradient, _, n = batch_gradient(rows[:, :-1].astype(float), rows[:, -1].astype(int), w, CLASSES, None)
+                v = momentum * v + gradient / n
+                w = w - lr * v
+            if epoch in keep:
+                yield pa.RecordBatch.from_pylist([{"shard": shard, "epochs": epoch, "weights": w, "velocity": v}], KINDS)
+
+    shard, width, state = None, 0, None
+    laid_aside = SpooledTemporaryFile(BLOCK)
     for batch in batches:
         offsets, flat = batch["features"].offsets.to_numpy(), batch["features"].values.to_numpy(zero_copy_only=False)
         labels = batch["label"].to_numpy(zero_copy_only=False)
-        for own, epoch, a, b in _stretches(batch, size):
-            if (own, epoch) != (shard, done):
-                yield from state()
+        for own, a, b in _stretches(batch["shard"]):
             if own != shard:
-                w = v = None
-            shard, done = own, epoch
+                if width:
+                    yield from fit()
+                laid_aside.close()
+                shard, width, state, laid_aside = own, 0, None, SpooledTemporaryFile(BLOCK)
             if batch["weights"][a].is_valid:
-                w, v = (np.array(batch[c][a].as_py()) for c in ("weights", "velocity"))
-                done = -1
-                continue
-            x = flat[offsets[a] : offsets[b]].reshape(b - a, -1).astype(float)
-            if w is None:
-                w = np.zeros(CLASSES * (x.shape[1] + 1))
-                v = np.zeros(len(w))
-            gradient, _, n = batch_gradient(x, labels[a:b].astype(int), w, CLASSES, None)
-            v = momentum * v + gradient / n
-            w = w - lr * v
-    yield from state()
+                state = tuple(np.array(batch[c][a].as_py()) for c in ("weights", "velocity"))
+                a += 1
+            if a < b:
+                x = flat[offsets[a] : offsets[b]].reshape(b - a, -1)
+                width = x.shape[1] + 1
+                laid_aside.write(np.column_stack([x, labels[a:b]]).astype(np.float32).tobytes())
+    if width:
+        yield from fit()
+    laid_aside.close()
 
 
 def fit_shards(
@@ -84,24 +111,20 @@ def fit_shards(
     n, last, done, written = rows.count(), max(epochs), 0, []
     none = F.lit(None).cast("array<float>")
     rows = rows.select(
-        "shard", "example_id", F.col("features").cast("array<float>").alias("features"), F.col("label").cast("int").alias("label"),
-        none.alias("weights"), none.alias("velocity"),
+        "shard", F.xxhash64(F.lit(seed), "example_id").alias("place"), F.col("features").cast("array<float>").alias("features"),
+        F.col("label").cast("int").alias("label"), none.alias("weights"), none.alias("velocity"),
     )
     while done < last:
-        upto = min(last, done + max(1, JOB_ROWS // max(n, 1)))
+        upto = min(last, done + max(-(-last // JOBS), JOB_ROWS // max(n, 1)))
         dealt = rows
         if done:
             before = spark.read.schema(STATES).parquet(written[-1]).where(F.col("epochs") == done)
-            dealt = rows.unionByName(before.drop("epochs"), allowMissingColumns=True)
-        repeats = F.when(F.col("weights").isNull(), F.sequence(F.lit(done + 1), F.lit(upto))).otherwise(F.array(F.lit(done)))
-        order = F.xxhash64(F.lit(seed), "example_id", "epoch").alias("place")
-        dealt = dealt.repartition(parts, "shard").select("*", F.explode(repeats).alias("epoch")).select("*", order)
-        dealt = dealt.sortWithinPartitions("shard", "epoch", "place").select(
-            "shard", "epoch", F.coalesce("features", F.array().cast("array<float>")).alias("features"), F.coalesce("label", F.lit(0)).alias("label"),
-            "weights", "velocity",
-        )
-        keep = [*epochs, upto]
+            before = before.select("shard", F.array().cast("array<float>").alias("features"), F.lit(0).alias("label"), "weights", "velocity")
+            dealt = rows.unionByName(before, allowMissingColumns=True)
+        dealt = dealt.repartition(parts, "shard").sortWithinPartitions("shard", F.col("place").asc_nulls_first()).drop("place")
+        todo, keep = range(done + 1, upto + 1), [*epochs, upto]
+        fit = lambda batches, todo=todo, keep=keep: fit_sorted(batches, todo, keep, seed, batch, lr, momentum)
         written.append(f"{folder}/to-{upto}")
-        dealt.mapInArrow(lambda batches, keep=keep: fit_sorted(batches, keep, batch, lr, momentum), STATES).write.parquet(written[-1])
+        dealt.mapInArrow(fit, STATES).write.parquet(written[-1])
         done = upto
     return spark.read.schema(STATES).parquet(*written).where(F.col("epochs").isin(*epochs))

@@ -57,12 +57,11 @@ def train_missing_teachers(train: DataFrame, datasets: list[str], teachers: tupl
     held = stored_models(spark, store).where(F.col("epochs").isin(*epochs)).groupBy("dataset", "nb_teachers", F.col("teacher").alias("shard"))
     held = held.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == len(set(epochs))).drop("n")
     rows = reduce(DataFrame.unionByName, parts).join(held, ["dataset", "nb_teachers", "shard"], "left_anti")
-    rows = rows.withColumn("shard", F.to_json(F.struct("dataset", "nb_teachers", F.col("shard").alias("teacher")))).persist()
+    rows = rows.withColumn("shard", F.to_json(F.struct("dataset", "nb_teachers", F.col("shard").alias("teacher"))))
     if not rows.isEmpty():
         fitted = fit_shards(rows, epochs, fresh_output_dir(spark, "teacher_states"), seed)
         named = fitted.select(F.from_json("shard", "dataset string, nb_teachers int, teacher int").alias("s"), "epochs", "weights")
         named.select("s.*", "epochs", "weights").write.mode("append").parquet(store)
-    rows.unpersist()
 
 
 def vote(models: DataFrame, queries: DataFrame) -> DataFrame:

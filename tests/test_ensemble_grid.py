@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from tempfile import TemporaryFile
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +52,27 @@ def test_weights_travel_between_jobs(spark, tmp_path, monkeypatch):
         assert parts[key] == pytest.approx(w, abs=1e-4)
 
 
+def test_epochs_reread_a_shard_instead_of_repeating_its_rows(monkeypatch):
+    """A shard of several blocks: each epoch sees every row once, in another order."""
+    monkeypatch.setattr(shard_training, "BLOCK", 4 * 3 * 8 * 2)
+    rows = np.arange(150, dtype=np.float32).reshape(50, 3)
+    with TemporaryFile() as file:
+        file.write(rows.tobytes())
+        seen = [np.concatenate([*shard_training.mini_batches(file, 3, 8, np.random.default_rng(epoch))]) for epoch in (1, 2)]
+    assert all((epoch[np.argsort(epoch[:, 0])] == rows).all() for epoch in seen)
+    assert (seen[0] != seen[1]).any()
+
+
+def test_disk_use_does_not_follow_epochs(spark, tmp_path):
+    """The rows that reach the tasks of a job are those given, however many epochs it runs."""
+    taken = []
+    dealt = type(points(spark)).mapInArrow
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(points(spark)), "mapInArrow", lambda self, *a, **b: taken.append(self.count()) or dealt(self, *a, **b))
+        assert shard_training.fit_shards(points(spark), (50,), str(tmp_path / "one"), seed=1).count() == 2
+    assert taken == [40]
+
+
 @pytest.mark.parametrize("queries,target", [(1, 8.0), (49, 1.0), (1000, 4.0), (3, 50.0)])
 def test_noise_level_spends_its_target(queries, target):
     levels = grid.noise_levels(queries, target)
