@@ -133,11 +133,12 @@ def local_sensitivities(votes: np.ndarray, times: np.ndarray, teachers: int, sig
     return out
 
 
-def vote_sums(shapes: DataFrame, levels: DataFrame) -> DataFrame:
+def vote_sums(shapes: DataFrame, levels: DataFrame, reach: int | None = None) -> DataFrame:
     """(ensemble_id, sigma, teachers, queries, cost, ls) for every row of ``levels`` (ensemble_id, sigma).
 
     ``shapes`` holds distinct sorted histograms: ensemble_id, votes, mult, teachers. ``cost`` sums
-    the data-dependent cost per order, ``ls`` the local sensitivity per distance and order.
+    the data-dependent cost per order, ``ls`` the local sensitivity per distance and order, for the
+    first ``reach`` distances if given.
     """
     ship_package(shapes.sparkSession)
 
@@ -147,13 +148,16 @@ def vote_sums(shapes: DataFrame, levels: DataFrame) -> DataFrame:
                 votes, times = np.stack(own["votes"].to_numpy()), own["mult"].to_numpy().astype(float)
                 logq = gnmax_logq_batch(votes, np.full(len(votes), sigma))
                 cost = times @ gnmax_cost(logq[:, None], sigma, ORDERS)
-                ls = local_sensitivities(votes, times, max(int(teachers), 1), sigma)
+                distances = max(int(teachers), 1)
+                ls = local_sensitivities(votes, times, distances if reach is None else min(reach, distances), sigma)
                 yield pd.DataFrame({"ensemble_id": [ensemble], "sigma": [sigma], "teachers": [teachers], "queries": [int(times.sum())],
                                     "sums": [np.concatenate([cost, ls.ravel()])]})
 
     spread = shapes.join(F.broadcast(levels), "ensemble_id").select("ensemble_id", "sigma", "teachers", "votes", "mult")
     # few large batches per noise level walk faster than many small ones
     spread = spread.repartition(4 * shapes.sparkSession.sparkContext.defaultParallelism, "ensemble_id", "sigma", F.pmod(F.xxhash64("votes"), F.lit(4)))
+    # sorted, a noise level's histograms arrive in one batch or two instead of a few in each
+    spread = spread.sortWithinPartitions("ensemble_id", "sigma")
     parts = spread.mapInPandas(
         sums, "ensemble_id long, sigma double, teachers long, queries long, sums array<double>"
     )
@@ -191,10 +195,12 @@ def released_epsilon(cost: np.ndarray, ls: np.ndarray, teachers: int, queries: i
     """Epsilon of one ensemble with the cost of publishing the data-dependent value, and without.
 
     Orders where even a unanimous vote costs the data-independent amount carry that cost and need no
-    release; elsewhere noise in proportion to the smooth sensitivity is paid for.
+    release; elsewhere noise in proportion to the smooth sensitivity is paid for. Without the later
+    distances ``ls`` gives a lower bound of the epsilon.
     """
     beta = BETA / ORDERS
-    smooth = (np.exp(-beta * np.arange(max(teachers, 1))[:, None]) * ls.reshape(-1, len(ORDERS))).max(axis=0)
+    ls = ls.reshape(-1, len(ORDERS))
+    smooth = (np.exp(-beta * np.arange(len(ls))[:, None]) * ls).max(axis=0)
     independent = ORDERS / sigma**2
     unanimous = gnmax_logq_batch(np.array([[teachers] + [0] * (CLASSES - 1)]), np.array([sigma]))
     fixed = np.isclose(gnmax_cost(unanimous, sigma, ORDERS), independent, rtol=1e-5, atol=1e-8)
@@ -207,8 +213,11 @@ def released_epsilon(cost: np.ndarray, ls: np.ndarray, teachers: int, queries: i
     return dict(zip(names, curves.min(axis=1).tolist())) | {"optimal_order": float(ORDERS[curves[0].argmin()])}
 
 
-def release_epsilons(shapes: DataFrame, levels: DataFrame, delta: float) -> DataFrame:
-    """(ensemble_id, queries, sigma, epsilon, optimal_order, data_dependent_epsilon, data_independent_epsilon) of every level."""
+def release_epsilons(shapes: DataFrame, levels: DataFrame, delta: float, reach: int | None = None) -> DataFrame:
+    """(ensemble_id, queries, sigma, epsilon, optimal_order, data_dependent_epsilon, data_independent_epsilon) of every level.
+
+    With ``reach``, sensitivities are taken at that many distances only, and ``epsilon`` is a lower bound.
+    """
 
     def finish(batches):
         for pdf in batches:
@@ -218,4 +227,4 @@ def release_epsilons(shapes: DataFrame, levels: DataFrame, delta: float) -> Data
 
     columns = ["ensemble_id", "queries", "sigma", "epsilon", "optimal_order", "data_dependent_epsilon", "data_independent_epsilon"]
     kinds = ["long", "long", *["double"] * 5]
-    return vote_sums(shapes, levels).mapInPandas(finish, ", ".join(map(" ".join, zip(columns, kinds))))
+    return vote_sums(shapes, levels, reach).mapInPandas(finish, ", ".join(map(" ".join, zip(columns, kinds))))

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from privspark.functions import noise
-from privspark.functions.orders import best_epsilon
-from privspark.operators import accounting, voting
+from privspark.functions.orders import best_epsilon, standard_orders
+from privspark.operators import accounting, smooth, voting
 from privspark.session import fresh_output_dir
 from privspark.sources.tables import read_table
 
@@ -283,15 +283,15 @@ def sigma_grid() -> list[float]:
 
 
 def sigma_sweep_of(hist: DataFrame, sigmas: list[float], delta: float = DELTA) -> DataFrame:
-    """GNMax epsilon of each ensemble at each noise level, over distinct sorted histograms."""
-    shapes = accounting.distinct_histograms(hist, ["ensemble_id"])
-    grid = F.explode(F.array(*[F.lit(float(s)) for s in sigmas])).alias("sigma")
-    expanded = shapes.select("ensemble_id", "votes", "mult", grid)
-    expanded = accounting.with_gnmax_logq(expanded, F.col("votes"), F.col("sigma"), "logq").select("ensemble_id", "mult", "sigma", "logq")
-    expanded = accounting.with_gnmax_rdp(accounting.with_orders(expanded), F.col("logq"), F.col("sigma"), "rdp_order", "cost")
-    curve = expanded.groupBy("ensemble_id", "sigma", "order_idx").agg(
-        F.max("rdp_order").alias("rdp_order"), F.sum(F.col("cost") * F.col("mult")).alias("rdp")
-    )
+    """GNMax epsilon of each ensemble at each noise level, over distinct sorted histograms.
+
+    Histograms are costed as matrices, all orders at once, and each task sums over its own, so no row
+    per histogram, level and order is ever made.
+    """
+    shapes = accounting.distinct_histograms(hist, ["ensemble_id"]).withColumn("teachers", F.lit(0).cast("long"))
+    levels = hist.select("ensemble_id").distinct().select("ensemble_id", F.explode(F.array(*map(F.lit, map(float, sigmas)))).alias("sigma"))
+    sums = smooth.vote_sums(shapes, levels, reach=0).select("ensemble_id", "sigma", F.posexplode("cost").alias("order_idx", "rdp"))
+    curve = sums.withColumn("rdp_order", F.array(*map(F.lit, standard_orders()))[F.col("order_idx")])
     eps = best_epsilon(curve, ["ensemble_id", "sigma"], delta)
     finite = F.col("epsilon") < float("inf")
     return eps.where(finite & ~F.isnan("epsilon")).select("ensemble_id", "sigma", "epsilon", F.col("best_order").alias("optimal_order"))

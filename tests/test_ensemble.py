@@ -158,3 +158,10 @@ def test_lnmax_epsilon(spark, sf001):
         assert got[e]["queries"] == len(hs)
         assert got[e]["epsilon"] == pytest.approx(want, rel=1e-9)
         assert got[e]["optimal_order"] == pytest.approx(order)
+
+
+def test_sigma_sweep_makes_no_row_per_histogram_level_and_order(spark, sf001, capsys):
+    found = ensemble.sigma_sweep(spark, sf001)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "MapInPandas" in plan and "ArrowEvalPython" not in plan
