@@ -31,6 +31,10 @@ CLASSES = 10
 ORDERS = np.array(standard_orders())
 #: Discount per vote of distance times the order; below 0.5, where the release cost is finite.
 BETA = 0.49
+#: Votes whose steps are worked out at once, for all orders.
+BLOCK = 2048
+#: Every so many distances give a lower bound of the smooth sensitivity; so many orders are worked out exactly at once.
+SPARSE, WINDOW = 8, 8
 
 
 def cost_terms(logq: np.ndarray, sigma: float) -> np.ndarray:
@@ -104,68 +108,88 @@ def plateau(sigma: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.where(reached, q0, -np.inf), np.where(reached, q1, -np.inf), np.where(reached, step, 0.0)
 
 
-def local_sensitivities(votes: np.ndarray, times: np.ndarray, teachers: int, sigma: float) -> np.ndarray:
-    """Summed local sensitivity at distances 0 to ``teachers`` - 1 (rows) for every order (columns).
+def local_sensitivities(
+    votes: np.ndarray, times: np.ndarray, teachers: int, sigma: float, every: int = 1, orders: slice = slice(None)
+) -> np.ndarray:
+    """Summed local sensitivity at every ``every``-th distance from 0 below ``teachers`` (rows) for ``orders`` (columns).
 
     ``votes`` holds one histogram per row, ``times`` how many queries have it.
     """
-    q0, q1, flat = plateau(sigma)
-    out = np.tile(flat * times.sum(), (teachers, 1))
+    order, (q0, q1, flat) = ORDERS[orders], (x[orders] for x in plateau(sigma))
+    shape = (-(-teachers // every), len(order))
+    walking, steps = np.zeros(shape), np.zeros(shape)
+    # no vote lowers the cost of an order without a plateau
+    clearest, weakest = q0.min(where=q0 > -np.inf, initial=np.inf), q1.max()
+
+    def add(place: np.ndarray, logq: np.ndarray, weight: np.ndarray) -> None:
+        """Add the steps of votes that are ``place`` rows down, each for the orders whose plateau it has not reached."""
+        active = logq[:, None] > q0 if move > 0 else logq[:, None] < q1
+        starts = np.flatnonzero(np.diff(place, prepend=-1))
+        walking[place[starts]] += np.add.reduceat(active * weight[:, None], starts)
+        low, high = neighbour_bounds(logq, sigma)
+        # above q0 the cost is the data-independent one, so only a vote that crosses q0 changes it
+        rows, columns = np.nonzero(active & (low[:, None] < q0))
+        found = cost_step([cost_terms(q, sigma)[:, rows] for q in (logq, low, high)], sigma, order[columns])
+        steps.ravel()[:] += np.bincount(place[rows] * len(order) + columns, found * weight[rows], steps.size)
+
     # votes too weak for an order's data-dependent cost move to the winner, those clear enough away from it
     for move in (1, -1):
-        h = -np.sort(-votes.astype(float), axis=1)
-        active = np.ones((len(h), len(ORDERS)), bool)
+        h, weight, met = -np.sort(-votes.astype(float), axis=1), times, []
         for distance in range(teachers):
-            logq = gnmax_logq_batch(h, np.full(len(h), sigma))
-            active &= logq[:, None] > q0 if move > 0 else logq[:, None] < q1
-            if not active.any():
+            if distance % every == 0:
+                # each move makes a vote clearer (or weaker), so one that has reached every plateau stays there
+                logq = gnmax_logq_batch(h, np.full(len(h), sigma))
+                on = logq > clearest if move > 0 else logq < weakest
+                h, weight = h[on], weight[on]
+                values, same = np.unique(logq[on], return_inverse=True)
+                met.append((np.full(len(values), distance // every), values, np.bincount(same, weight, len(values))))
+            on = h[:, 1] > 0 if move > 0 else h[:, 0] - h[:, 1] > 1
+            h, weight = h[on], weight[on]
+            if not len(h):
                 break
-            low, high = neighbour_bounds(logq, sigma)
-            out[distance] -= times @ active * flat
-            # above q0 the cost is the data-independent one, so only a vote that crosses q0 changes it
-            rows, orders = np.nonzero(active & (low[:, None] < q0))
-            steps = cost_step([cost_terms(q, sigma)[:, rows] for q in (logq, low, high)], sigma, ORDERS[orders])
-            out[distance] += np.bincount(orders, steps * times[rows], len(ORDERS))
-            active &= (h[:, 1] > 0 if move > 0 else h[:, 0] > 0)[:, None]
             h[:, 0] += move
             h[:, 1] -= move
             h = -np.sort(-h, axis=1)
-    return out
+        place, logq, weight = map(np.concatenate, zip(*met))
+        for start in range(0, len(place), BLOCK):
+            add(*(x[start : start + BLOCK] for x in (place, logq, weight)))
+    return flat * (times.sum() - walking) + steps
 
 
-def vote_sums(shapes: DataFrame, levels: DataFrame, reach: int | None = None) -> DataFrame:
-    """(ensemble_id, sigma, teachers, queries, cost, ls) for every row of ``levels`` (ensemble_id, sigma).
+def vote_sums(shapes: DataFrame, levels: DataFrame) -> DataFrame:
+    """(ensemble_id, sigma, every, first, last, teachers, queries, cost, ls) for every row of ``levels`` (ensemble_id, sigma).
 
     ``shapes`` holds distinct sorted histograms: ensemble_id, votes, mult, teachers. ``cost`` sums
-    the data-dependent cost per order, ``ls`` the local sensitivity per distance and order, for the
-    first ``reach`` distances if given.
+    the data-dependent cost per order, ``ls`` the local sensitivity per distance and order. Levels may
+    restrict ``ls`` to every ``every``-th distance (0: none) and to the orders from ``first`` to before ``last``.
     """
     ship_package(shapes.sparkSession)
+    whole = {"every": 1, "first": 0, "last": len(ORDERS)}
+    levels = levels.withColumns({name: F.lit(value) for name, value in whole.items() if name not in levels.columns})
+    keys = ["ensemble_id", "sigma", *whole, "teachers"]
 
     def sums(batches):
         for pdf in batches:
-            for (ensemble, sigma, teachers), own in pdf.groupby(["ensemble_id", "sigma", "teachers"]):
+            for key, own in pdf.groupby(keys):
+                _, sigma, every, first, last, teachers = key
                 votes, times = np.stack(own["votes"].to_numpy()), own["mult"].to_numpy().astype(float)
                 logq = gnmax_logq_batch(votes, np.full(len(votes), sigma))
-                cost = times @ gnmax_cost(logq[:, None], sigma, ORDERS)
-                distances = max(int(teachers), 1)
-                ls = local_sensitivities(votes, times, distances if reach is None else min(reach, distances), sigma)
-                yield pd.DataFrame({"ensemble_id": [ensemble], "sigma": [sigma], "teachers": [teachers], "queries": [int(times.sum())],
-                                    "sums": [np.concatenate([cost, ls.ravel()])]})
+                found = [times @ gnmax_cost(logq[:, None], sigma, ORDERS)]
+                if every:
+                    found.append(local_sensitivities(votes, times, max(int(teachers), 1), sigma, int(every), slice(int(first), int(last))).ravel())
+                yield pd.DataFrame([[*key, int(times.sum()), np.concatenate(found)]], columns=[*keys, "queries", "sums"])
 
-    spread = shapes.join(F.broadcast(levels), "ensemble_id").select("ensemble_id", "sigma", "teachers", "votes", "mult")
+    spread = shapes.join(F.broadcast(levels), "ensemble_id").select(*keys, "votes", "mult")
     # few large batches per noise level walk faster than many small ones
     spread = spread.repartition(4 * shapes.sparkSession.sparkContext.defaultParallelism, "ensemble_id", "sigma", F.pmod(F.xxhash64("votes"), F.lit(4)))
     # sorted, a noise level's histograms arrive in one batch or two instead of a few in each
     spread = spread.sortWithinPartitions("ensemble_id", "sigma")
     parts = spread.mapInPandas(
-        sums, "ensemble_id long, sigma double, teachers long, queries long, sums array<double>"
-    )
-    total = parts.groupBy("ensemble_id", "sigma", "teachers").agg(
-        F.sum("queries").alias("queries"), vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
+        sums, "ensemble_id long, sigma double, every int, first int, last int, teachers long, queries long, sums array<double>"
     )
+    total = parts.groupBy(*keys).agg(F.sum("queries").alias("queries"), vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
     n = len(ORDERS)
-    return total.select("ensemble_id", "sigma", "teachers", "queries", F.slice("sums", 1, n).alias("cost"), F.slice("sums", n + 1, F.size("sums") - n).alias("ls"))
+    return total.select(*keys, "queries", F.slice("sums", 1, n).alias("cost"), F.slice("sums", n + 1, F.size("sums") - n).alias("ls"))
 
 
 def gnmax_local_sensitivity(shapes: DataFrame, sigma: float) -> DataFrame:
@@ -191,40 +215,97 @@ def smooth_sensitivity(ls: DataFrame) -> DataFrame:
     )
 
 
-def released_epsilon(cost: np.ndarray, ls: np.ndarray, teachers: int, queries: int, sigma: float, delta: float) -> dict[str, float]:
-    """Epsilon of one ensemble with the cost of publishing the data-dependent value, and without.
+def release_curves(r, delta: float) -> np.ndarray:
+    """Epsilon per order from ``first`` to before ``last`` of a row of ``vote_sums``: with the cost of publishing the
+    data-dependent value, without it, and data-independent.
 
     Orders where even a unanimous vote costs the data-independent amount carry that cost and need no
-    release; elsewhere noise in proportion to the smooth sensitivity is paid for. Without the later
-    distances ``ls`` gives a lower bound of the epsilon.
+    release; elsewhere noise in proportion to the smooth sensitivity is paid for. Where ``ls`` leaves out
+    distances, the first curve is a lower bound.
     """
-    beta = BETA / ORDERS
-    ls = ls.reshape(-1, len(ORDERS))
-    smooth = (np.exp(-beta * np.arange(len(ls))[:, None]) * ls).max(axis=0)
-    independent = ORDERS / sigma**2
-    unanimous = gnmax_logq_batch(np.array([[teachers] + [0] * (CLASSES - 1)]), np.array([sigma]))
-    fixed = np.isclose(gnmax_cost(unanimous, sigma, ORDERS), independent, rtol=1e-5, atol=1e-8)
+    order, cost = ORDERS[r.first : r.last], np.array(r.cost)[r.first : r.last]
+    beta = BETA / order
+    ls = np.array(r.ls).reshape(-1, len(order))
+    smooth = (np.exp(-beta * r.every * np.arange(len(ls))[:, None]) * ls).max(axis=0, initial=0.0)
+    independent = order / r.sigma**2
+    unanimous = gnmax_logq_batch(np.array([[r.teachers] + [0] * (CLASSES - 1)]), np.array([r.sigma]))
+    fixed = np.isclose(gnmax_cost(unanimous, r.sigma, order), independent, rtol=1e-5, atol=1e-8)
     with np.errstate(all="ignore"):
-        scale = (ORDERS * np.exp(2 * beta) / smooth) ** (1 / 3)
-        release = ORDERS * np.exp(2 * beta) / scale**2 + (beta * ORDERS - 0.5 * np.log1p(-2 * ORDERS * beta)) / (ORDERS - 1)
-    total = np.where(fixed, queries * independent, cost + np.where(smooth > 0, release, 0.0))
-    curves = np.stack([np.minimum(total, queries * independent), cost, queries * independent]) + math.log(1 / delta) / (ORDERS - 1)
-    names = ("epsilon", "data_dependent_epsilon", "data_independent_epsilon")
-    return dict(zip(names, curves.min(axis=1).tolist())) | {"optimal_order": float(ORDERS[curves[0].argmin()])}
+        scale = (order * np.exp(2 * beta) / smooth) ** (1 / 3)
+        release = order * np.exp(2 * beta) / scale**2 + (beta * order - 0.5 * np.log1p(-2 * order * beta)) / (order - 1)
+    total = np.where(fixed, r.queries * independent, cost + np.where(smooth > 0, release, 0.0))
+    return np.stack([np.minimum(total, r.queries * independent), cost, r.queries * independent]) + math.log(1 / delta) / (order - 1)
 
 
-def release_epsilons(shapes: DataFrame, levels: DataFrame, delta: float, reach: int | None = None) -> DataFrame:
-    """(ensemble_id, queries, sigma, epsilon, optimal_order, data_dependent_epsilon, data_independent_epsilon) of every level.
-
-    With ``reach``, sensitivities are taken at that many distances only, and ``epsilon`` is a lower bound.
-    """
+def release_epsilons(shapes: DataFrame, levels: DataFrame, delta: float) -> DataFrame:
+    """(ensemble_id, queries, sigma, epsilon, optimal_order, data_dependent_epsilon, data_independent_epsilon) of every level."""
 
     def finish(batches):
         for pdf in batches:
             for r in pdf.itertuples():
-                found = released_epsilon(np.array(r.cost), np.array(r.ls), r.teachers, r.queries, r.sigma, delta)
-                yield pd.DataFrame([{"ensemble_id": r.ensemble_id, "queries": r.queries, "sigma": r.sigma, **found}])[columns]
+                curves = release_curves(r, delta)
+                found = [r.ensemble_id, r.queries, r.sigma, curves[0].min(), ORDERS[curves[0].argmin()], *curves[1:].min(axis=1)]
+                yield pd.DataFrame([found], columns=columns)
 
     columns = ["ensemble_id", "queries", "sigma", "epsilon", "optimal_order", "data_dependent_epsilon", "data_independent_epsilon"]
     kinds = ["long", "long", *["double"] * 5]
-    return vote_sums(shapes, levels, reach).mapInPandas(finish, ", ".join(map(" ".join, zip(columns, kinds))))
+    return vote_sums(shapes, levels).mapInPandas(finish, ", ".join(map(" ".join, zip(columns, kinds))))
+
+
+def release_bounds(shapes: DataFrame, levels: DataFrame, delta: float) -> DataFrame:
+    """(ensemble_id, sigma, every, first, curve, independent): epsilon with its release at the orders that can matter.
+
+    ``independent`` is the data-independent epsilon, the least over all orders. ``curve`` holds the part of the
+    level's orders, from number ``first``, that goes below it: lower bounds if the level leaves out distances.
+    """
+
+    def finish(batches):
+        for pdf in batches:
+            for r in pdf.itertuples():
+                independent = (r.queries * (ORDERS / r.sigma**2) + math.log(1 / delta) / (ORDERS - 1)).min()
+                curve = release_curves(r, delta)[0]
+                below = np.flatnonzero(curve < independent)
+                start, end = (below[0], below[-1] + 1) if len(below) else (0, 0)
+                yield pd.DataFrame([[r.ensemble_id, r.sigma, r.every, r.first + start, curve[start:end], independent]], columns=columns)
+
+    columns = ["ensemble_id", "sigma", "every", "first", "curve", "independent"]
+    kinds = ["long", "double", "int", "int", "array<double>", "double"]
+    return vote_sums(shapes, levels).mapInPandas(finish, ", ".join(map(" ".join, zip(columns, kinds))))
+
+
+class Level:
+    """What is known of the epsilon of one ensemble at one noise level: it lies from ``low`` to ``high``.
+
+    ``low`` comes from the votes' cost alone first, then from sensitivities at a few distances. These leave
+    few orders that can hold the least epsilon, and only they need the sensitivities at all distances.
+    """
+
+    def __init__(self, exact: float | None = None):
+        self.low, self.high = (0.0, math.inf) if exact is None else (exact, exact)
+        self.independent = self.high
+        #: Lower bounds of the orders from number ``first`` that are still open.
+        self.first, self.bounds, self.every = 0, np.zeros(len(ORDERS)), None
+
+    def step(self) -> tuple[int, int, int]:
+        """The distances (every so many, 0: none) and orders (from, to before) to look at next."""
+        if self.every is None:
+            return 0, 0, len(ORDERS)
+        if self.every == 0:
+            return SPARSE, self.first, self.first + len(self.bounds)
+        start = max(int(self.bounds.argmin()) - WINDOW // 2, 0)
+        return 1, self.first + start, self.first + min(start + WINDOW, len(self.bounds))
+
+    def learn(self, every: int, first: int, last: int, found_first: int, curve: np.ndarray, independent: float) -> None:
+        """Take in what ``release_bounds`` found for a step."""
+        self.independent, self.high = independent, min(self.high, independent)
+        if every == 1:
+            self.high = min(self.high, float(curve.min(initial=math.inf)))
+            self.bounds[first - self.first : last - self.first] = math.inf
+        else:
+            self.first, self.bounds, self.every = found_first, curve.copy(), every
+        open_orders = np.flatnonzero(self.bounds < self.high)
+        if len(open_orders):
+            self.first, self.bounds = self.first + int(open_orders[0]), self.bounds[open_orders[0] : open_orders[-1] + 1]
+        else:
+            self.bounds = self.bounds[:0]
+        self.low = min(self.high, float(self.bounds.min(initial=math.inf)))

@@ -290,7 +290,7 @@ def sigma_sweep_of(hist: DataFrame, sigmas: list[float], delta: float = DELTA) -
     """
     shapes = accounting.distinct_histograms(hist, ["ensemble_id"]).withColumn("teachers", F.lit(0).cast("long"))
     levels = hist.select("ensemble_id").distinct().select("ensemble_id", F.explode(F.array(*map(F.lit, map(float, sigmas)))).alias("sigma"))
-    sums = smooth.vote_sums(shapes, levels, reach=0).select("ensemble_id", "sigma", F.posexplode("cost").alias("order_idx", "rdp"))
+    sums = smooth.vote_sums(shapes, levels.withColumn("every", F.lit(0))).select("ensemble_id", "sigma", F.posexplode("cost").alias("order_idx", "rdp"))
     curve = sums.withColumn("rdp_order", F.array(*map(F.lit, standard_orders()))[F.col("order_idx")])
     eps = best_epsilon(curve, ["ensemble_id", "sigma"], delta)
     finite = F.col("epsilon") < float("inf")

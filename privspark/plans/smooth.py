@@ -18,6 +18,8 @@ from privspark.plans import ensemble
 SIGMA = ensemble.GNMAX_SIGMA
 DELTA = 1e-5
 TARGETS = (1.0, 4.0, 8.0)
+#: Noise levels per ensemble and target whose epsilon is worked out exactly in one job.
+EXACT_AT_ONCE = 4
 
 
 def _shapes(spark: SparkSession, root: str, hist: DataFrame | None = None) -> DataFrame:
@@ -103,44 +105,68 @@ def calibrate_sigma_of(
     """Per ensemble and target: the smallest noise level in [low, high] (to 0.01) that meets the target.
 
     The release cost is included. It can fall and rise again with the noise, so a first pass
-    evaluates the levels of the noise sweep for every ensemble. Each further pass evaluates ``probes``
-    levels between the bounds of each ensemble and target, all in one job, and narrows the bounds, so
-    the number of jobs depends on the resolution only. The upper bound always meets its target: first by the data-independent cost,
+    looks at the levels of the noise sweep for every ensemble. Each further pass looks at ``probes``
+    levels between the bounds of each ensemble and target and narrows the bounds, so
+    the number of passes depends on the resolution only. The upper bound always meets its target: first by the data-independent cost,
     which needs no release. All targets use all levels seen, so a larger target never gets a larger
     sigma. A target that even ``high`` misses has no sigma.
+
+    Most levels clearly miss or meet their targets, so each is worked out only as far as the targets
+    need. A job does the next step of every ensemble, wherever its search is.
     """
     shapes = _shapes(spark, root, hist).persist()
     queries = {r["ensemble_id"]: r["n"] for r in shapes.groupBy("ensemble_id").agg(F.sum("mult").alias("n")).collect()}
-    seen: dict[int, dict[int, tuple[float, str]]] = {e: {} for e in queries}
+    seen: dict[int, dict[int, smooth.Level]] = {e: {} for e in queries}
     first, last = round(100 * low), 100 * high
     for (e, n), target in product(queries.items(), targets):
         enough = max(round(100 * data_independent_sigma(n, target)), first)
         if enough <= last:
-            seen[e][enough] = (data_independent_epsilon(n, enough / 100), "data_independent")
+            seen[e][enough] = smooth.Level(data_independent_epsilon(n, enough / 100))
 
     def bounds(e: int, target: float) -> tuple[int, int]:
         """Levels below and at the smallest one known to meet the target."""
-        meets = min((s for s, (eps, _) in seen[e].items() if eps <= target), default=last + 1)
+        meets = min((s for s, level in seen[e].items() if level.high <= target), default=last + 1)
         return max((s for s in seen[e] if s < meets), default=first - 1), meets
 
-    def between(e: int, target: float) -> set[tuple[int, int]]:
+    def between(e: int, target: float) -> set[int]:
         below, meets = bounds(e, target)
         steps = np.linspace(below, meets, probes + 2)[1:-1].round().astype(int).tolist()
-        return {(e, s) for s in steps if below < s < meets}
+        return {s for s in steps if below < s < meets}
+
+    def undecided(e: int) -> set[int]:
+        """Levels that may meet a target though no smaller one is known to: all for a rough look, or the smallest few."""
+        out = set()
+        for target in targets:
+            meets = bounds(e, target)[1]
+            unsure = sorted(s for s, level in seen[e].items() if s < meets and level.low <= target)
+            out |= {s for s in unsure if seen[e][s].step()[0] != 1} or set(unsure[:EXACT_AT_ONCE])
+        return out
+
+    def next_levels(e: int) -> set[int]:
+        if found := undecided(e):
+            return found
+        if found := set().union(*(between(e, t) for t in targets)):
+            seen[e] |= {s: smooth.Level() for s in found}
+            return found
+        chosen = {bounds(e, t)[1] for t in targets} & set(seen[e])
+        return {s for s in chosen if seen[e][s].low < seen[e][s].high}
 
     swept = [round(100 * s) for s in ensemble.sigma_grid()]
-    wanted = {(e, s) for e in queries for s in swept if first <= s < bounds(e, min(targets))[1]}
-    while wanted := wanted or set().union(*(between(e, t) for e, t in product(queries, targets))):
-        levels = spark.createDataFrame([(e, s / 100) for e, s in sorted(wanted)], "ensemble_id long, sigma double")
-        for r in smooth.release_epsilons(shapes, levels, DELTA).collect():
-            method = "data_dependent" if r["epsilon"] < r["data_independent_epsilon"] else "data_independent"
-            seen[r["ensemble_id"]][round(100 * r["sigma"])] = (r["epsilon"], method)
-        wanted = set()
+    for e in queries:
+        seen[e] |= {s: smooth.Level() for s in swept if first <= s < bounds(e, min(targets))[1]}
+    while steps := {(e, s): seen[e][s].step() for e in queries for s in sorted(next_levels(e))}:
+        rows = [(e, s / 100, *step) for (e, s), step in steps.items()]
+        levels = spark.createDataFrame(rows, "ensemble_id long, sigma double, every int, first int, last int")
+        for r in smooth.release_bounds(shapes, levels, DELTA).collect():
+            key = r["ensemble_id"], round(100 * r["sigma"])
+            seen[key[0]][key[1]].learn(*steps[key], r["first"], np.array(r["curve"]), r["independent"])
     shapes.unpersist()
     out = []
     for e, target in product(sorted(queries), sorted(targets)):
-        level = bounds(e, target)[1]
-        out.append((e, float(target), *((level / 100, *seen[e][level]) if level in seen[e] else (None, None, None))))
+        sigma = bounds(e, target)[1]
+        level = seen[e].get(sigma)
+        method = level and ("data_dependent" if level.high < level.independent else "data_independent")
+        out.append((e, float(target), level and sigma / 100, level and level.high, method))
     return spark.createDataFrame(out, "ensemble_id long, target_eps double, sigma double, achieved_eps double, method string")
 
 

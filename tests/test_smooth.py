@@ -115,6 +115,14 @@ def test_walks_of_very_clear_votes():
         assert got[:, i] == pytest.approx([2 * x for x in walk([100] + [0] * 9, 100, ORDERS[i])], rel=1e-5, abs=1e-9)
 
 
+def test_walks_for_some_distances_and_orders():
+    votes, times = np.array([[60, 20, 9, 5, 2, 2, 1, 1, 0, 0], [97, 3] + [0] * 8, [30, 30, 30, 10] + [0] * 6]), np.array([2.0, 5.0, 1.0])
+    for sigma in (5.0, 12.0, SIGMA):
+        every = smooth_operators.local_sensitivities(votes, times, 100, sigma)
+        some = smooth_operators.local_sensitivities(votes, times, 100, sigma, 7, slice(20, 90))
+        assert some == pytest.approx(every[::7, 20:90], rel=1e-12, abs=1e-15)
+
+
 def test_threshold_sensitivity(spark, sf001, votes):
     got = {(r["ensemble_id"], r["order_idx"], r["distance"]): r["ls"] for r in smooth.threshold_local_sensitivity(spark, sf001).collect()}
     for e, (teachers, queries) in votes.items():
@@ -154,6 +162,19 @@ def test_noise_levels_are_the_smallest_that_meet_their_target(spark, sf001):
     assert {(r["target_eps"], r["sigma"]) for r in low} == {(0.2, None), (1e6, 5.0)}
 
 
+def test_few_noise_levels_need_all_sensitivities(spark, sf001, monkeypatch):
+    """Levels that clearly miss or meet a target are not worked out to the end."""
+    hist, sums, whole = ensemble.histograms(ensemble.predictions(spark, sf001)), smooth_operators.vote_sums, []
+
+    def counted(shapes, levels, *options):
+        whole.append((levels.where("every = 1") if "every" in levels.columns else levels).count())
+        return sums(shapes, levels, *options)
+
+    monkeypatch.setattr(smooth_operators, "vote_sums", counted)
+    found = smooth.calibrate_sigma_of(spark, sf001, hist, targets=(0.5, 2.0), low=1.0, high=1000.0).collect()
+    assert len(found) == 2 and sum(whole) < 20
+
+
 def test_sigma_sweep_keeps_targets_and_one_record_per_student(spark, sf001, tmp_path, votes):
     got = jobs.pate_sigma_sweep(spark, sf001, targets=(1.0, 8.0), out_dir=str(tmp_path), seed=1).orderBy("ensemble_id", "target_eps").collect()
     assert [(r["ensemble_id"], r["target_eps"]) for r in got] == [(e, t) for e in sorted(votes) for t in (1.0, 8.0)]
