@@ -331,7 +331,9 @@ def train_students(
         "votes", lambda n, j: n.cast("double") + noise.gaussian(noise_seed, "student", F.col("sigma"), "ensemble_id", "query_id", "sigma", j)
     )
     labeled = split.select("ensemble_id", "query_id", "is_student", "student", "sigma", voting.argmax(noisy).alias("noisy_label"))
-    images = normalized(spark, root, ex.scaled(ex.valid_examples(spark, root))).select(F.col("example_id").alias("query_id"), "features", F.col("label").alias("truth"))
+    # only images that teachers voted on are scaled and normalized
+    queried = ex.valid_examples(spark, root).join(preds.select(F.col("query_id").alias("example_id")).distinct(), "example_id", "left_semi")
+    images = normalized(spark, root, ex.scaled(queried)).select(F.col("example_id").alias("query_id"), "features", F.col("label").alias("truth"))
     data = labeled.join(images, "query_id").persist()
     students = data.where("is_student")
     label_acc = {

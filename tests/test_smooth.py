@@ -146,6 +146,14 @@ def test_students_learn_from_noisy_votes(spark, sf001, tmp_path, votes):
         assert 0 <= r["label_accuracy"] <= 1
 
 
+def test_students_prepare_only_images_that_teachers_voted_on(spark, sf0001, monkeypatch):
+    scaled, given = jobs.ex.scaled, []
+    monkeypatch.setattr(jobs.ex, "scaled", lambda images: given.append(images) or scaled(images))
+    jobs.pate_student(spark, sf0001, sigma=5.0, seed=1)
+    queried = {r["query_id"] for r in ensemble.predictions(spark, sf0001).select("query_id").distinct().collect()}
+    assert given and {r["example_id"] for images in given for r in images.select("example_id").collect()} <= queried
+
+
 def test_students_beat_their_labels(spark, sf01):
     for r in jobs.pate_student(spark, sf01, sigma=20.0, seed=1).collect():
         assert r["label_accuracy"] > 0.5 and r["student_accuracy"] > 0.5
